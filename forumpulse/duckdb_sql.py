@@ -110,14 +110,16 @@ MESSAGE_FACTS = _with(_records_ctes(_MESSAGE_LINES, _MESSAGE_KEYS), _facts_ctes(
 FILE_FACTS = _with(_records_ctes(_FILE_LINES, _FILE_KEYS), _facts_ctes(_FILE_KEYS))
 
 
-def _windowed(length_s: int, slide_s: int | None = None, source: str = "facts", where: str = "TRUE") -> str:
-    """CTE ``fw``: facts with a ``time`` (window end text) per containing window."""
+def _windowed(
+    length_s: int, slide_s: int | None = None, source: str = "facts", where: str = "TRUE", ts: str = "event_ts"
+) -> str:
+    """CTE ``fw``: facts with a ``time`` (window end text) per containing window of ``ts``."""
     if slide_s is None or slide_s == length_s:
         return f"""
 fw AS (
-  SELECT *, strftime(make_timestamp(CAST((floor(epoch(event_ts) / {length_s}) * {length_s} + {length_s}) * 1000000 AS BIGINT)),
+  SELECT *, strftime(make_timestamp(CAST((floor(epoch({ts}) / {length_s}) * {length_s} + {length_s}) * 1000000 AS BIGINT)),
                      '%Y-%m-%d %H:%M:%S') AS time
-  FROM {source} WHERE event_ts IS NOT NULL AND {where}
+  FROM {source} WHERE {ts} IS NOT NULL AND {where}
 )"""
     copies = -(-length_s // slide_s)
     return f"""
@@ -125,10 +127,10 @@ fw AS (
   SELECT * EXCLUDE (k, last_start),
     strftime(make_timestamp(CAST((last_start - k * {slide_s} + {length_s}) * 1000000 AS BIGINT)), '%Y-%m-%d %H:%M:%S') AS time
   FROM (
-    SELECT *, floor(epoch(event_ts) / {slide_s}) * {slide_s} AS last_start
-    FROM {source} WHERE event_ts IS NOT NULL AND {where}
+    SELECT *, floor(epoch({ts}) / {slide_s}) * {slide_s} AS last_start
+    FROM {source} WHERE {ts} IS NOT NULL AND {where}
   ), range({copies}) AS r(k)
-  WHERE epoch(event_ts) < last_start - k * {slide_s} + {length_s}
+  WHERE epoch({ts}) < last_start - k * {slide_s} + {length_s}
 )"""
 
 
@@ -177,19 +179,29 @@ UNION ALL
 SELECT 'client_ip_access', client_ip, CAST(NULL AS VARCHAR), CAST(sum AS BIGINT), time FROM cli"""
 
 
-def _tagged_reports(length_s: int, slide_s: int | None = None, where: str = "TRUE") -> str:
-    return (
-        MESSAGE_FACTS
+def _tagged_reports(
+    length_s: int,
+    slide_s: int | None = None,
+    where: str = "TRUE",
+    facts_ctes: str | None = None,
+    ts: str = "event_ts",
+    last_end: str | None = None,
+) -> str:
+    """Tagged rows of the three reports; ``last_end`` (SQL timestamp) keeps windows ending by then."""
+    body = (
+        (facts_ctes or MESSAGE_FACTS)
         + ","
-        + _windowed(length_s, slide_s, where=where).strip("\n")
+        + _windowed(length_s, slide_s, where=where, ts=ts).strip("\n")
         + ","
         + _hot_sections_body().strip("\n")
         + ","
         + _hot_articles_body().strip("\n")
         + ","
         + _CLIENT_BODY.strip("\n")
-        + _TAGGED
     )
+    if last_end is None:
+        return body + _TAGGED
+    return body + f"\nSELECT * FROM ({_TAGGED}\n) WHERE strptime(time, '%Y-%m-%d %H:%M:%S') <= {last_end}"
 
 
 _POSITION = '"partition", "offset"'
@@ -404,3 +416,15 @@ SELECT time, count(DISTINCT client_ip) AS distinct_clients, count(*) AS facts FR
 WHERE section_id <> '' OR article_id <> ''
 GROUP BY time"""
 )
+
+# Streams (windows the watermark has closed) and backfills ------------------------------------
+
+_EVENT_CLOSE = "(SELECT max(event_ts) FROM facts) - INTERVAL 10 SECOND"
+
+FORUM_TRAFFIC_STREAM_SQL = _tagged_reports(10, last_end=_EVENT_CLOSE)
+FORUM_TRAFFIC_SLIDING_STREAM_SQL = _tagged_reports(10, 5, last_end=_EVENT_CLOSE)
+FORUM_TRAFFIC_ARRIVAL_STREAM_SQL = _tagged_reports(
+    10, ts="arrival", last_end="(SELECT max(\"timestamp\") FROM log_messages)::TIMESTAMP"
+)
+FORUM_TRAFFIC_FILE_STREAM_SQL = _tagged_reports(10, facts_ctes=FILE_FACTS, last_end=_EVENT_CLOSE)
+FORUM_TRAFFIC_BACKFILL_SQL = _tagged_reports(10, facts_ctes=FILE_FACTS)

@@ -25,7 +25,7 @@ from forumpulse.plans import approx
 from forumpulse.plans import reports as rp
 from forumpulse.sinks.tables import write_table
 from forumpulse.sources.messages import archived_messages, message_log_lines
-from forumpulse.sources.tables import forum_posts, forum_sections, log_files, table_path
+from forumpulse.sources.tables import exact_file_glob, forum_posts, forum_sections, log_files, table_path
 
 POSITION = ("partition", "offset")
 FACT_COLUMNS = ("client_ip", "visit_time", "section_id", "article_id", "event_ts")
@@ -272,3 +272,58 @@ def approx_hot_articles_job(spark: SparkSession, data_dir: str, length: str = "1
     """Hourly top ten articles from a bounded-memory frequent-items sketch."""
     visits = fx.article_visits(facts(spark, data_dir))
     return approx.approx_hot_articles(visits, forum_posts(spark, data_dir), length)
+
+
+# Streams over the message archive ------------------------------------------------------------
+
+
+def _parquet_dimensions(data_dir: str):
+    def load(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        return forum_sections(spark, data_dir), forum_posts(spark, data_dir)
+
+    return load
+
+
+def run_archive_stream(spark: SparkSession, data_dir: str, options) -> DataFrame:
+    """Replay the message archive through the report stream until it is drained; return the history."""
+    from forumpulse.scratch import scratch_path
+    from forumpulse.sinks.history import FolderReportHistory, stored_reports
+    from forumpulse.streaming.jobs import start_report_stream
+
+    stream = archived_messages(spark, exact_file_glob(table_path(data_dir, "log_messages")), streaming=True)
+    history = FolderReportHistory(scratch_path(spark, "report-history"))
+    query = start_report_stream(
+        message_log_lines(stream), _parquet_dimensions(data_dir), history, scratch_path(spark, "stream-checkpoint"), options
+    )
+    query.awaitTermination()
+    return _reports_or_empty(spark, history)
+
+
+def _reports_or_empty(spark: SparkSession, history) -> DataFrame:
+    from forumpulse.sinks.history import stored_reports
+
+    out = stored_reports(history, spark)
+    if out is None:
+        return spark.createDataFrame([], "report STRING, id STRING, title STRING, sum BIGINT, time STRING")
+    return out
+
+
+def forum_traffic_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job over the archived topic: event-time 10 s windows, 10 s watermark."""
+    from forumpulse.streaming.jobs import StreamOptions
+
+    return run_archive_stream(spark, data_dir, StreamOptions(trigger_interval=None))
+
+
+def forum_traffic_sliding_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job with 10 s windows every 5 s."""
+    from forumpulse.streaming.jobs import StreamOptions
+
+    return run_archive_stream(spark, data_dir, StreamOptions(slide="5 seconds", trigger_interval=None))
+
+
+def forum_traffic_arrival_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job on arrival-time windows: no line is late, every fact counts."""
+    from forumpulse.streaming.jobs import StreamOptions
+
+    return run_archive_stream(spark, data_dir, StreamOptions(time_basis="arrival", trigger_interval=None))

@@ -9,6 +9,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def exact_file_glob(path: str) -> str:
+    """A glob matching exactly ``path``, so a file stream source can watch a single file."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
