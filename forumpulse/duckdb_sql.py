@@ -428,3 +428,13 @@ FORUM_TRAFFIC_ARRIVAL_STREAM_SQL = _tagged_reports(
 )
 FORUM_TRAFFIC_FILE_STREAM_SQL = _tagged_reports(10, facts_ctes=FILE_FACTS, last_end=_EVENT_CLOSE)
 FORUM_TRAFFIC_BACKFILL_SQL = _tagged_reports(10, facts_ctes=FILE_FACTS)
+
+# Sources ----------------------------------------------------------------------------------------
+
+JDBC_SECTION_SCAN_SQL = "SELECT fid, name FROM forum_sections"
+JDBC_POST_SCAN_SQL = "SELECT pid, tid, subject FROM forum_posts"
+FILE_LOG_SOURCE_SQL = "SELECT regexp_replace(line, '\\r$', '') AS line FROM log_files"
+JDBC_REPORT_APPEND_SQL = (
+    MESSAGE_FACTS + "," + _windowed(86400).strip("\n") + "," + _hot_articles_body().strip("\n")
+    + "\nSELECT article_id, subject, sum, time FROM hot_art"
+)
