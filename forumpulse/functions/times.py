@@ -26,5 +26,20 @@ def wall_clock_timestamp(text: Column, in_fmt: str = APACHE_TIME_FORMAT) -> Colu
 
 
 def utc_clock_text(ts: Column, fmt: str = VISIT_TIME_FORMAT) -> Column:
-    """Render a TIMESTAMP as wall-clock text on the UTC clock, whatever the session zone."""
-    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), fmt)
+    """Render a TIMESTAMP as wall-clock text on the UTC clock.
+
+    The default 'yyyy-MM-dd HH:mm:ss' layout is built from the epoch seconds, so no
+    session time zone (or its daylight-saving gaps) can shift it. Other layouts are
+    rendered with ``date_format`` in the session zone, which should then be UTC.
+    """
+    if fmt != VISIT_TIME_FORMAT:
+        return F.date_format(ts, fmt)
+    seconds = F.unix_seconds(ts)
+    days = F.floor(seconds / 86400)
+    of_day = seconds - days * 86400
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    clock = F.concat_ws(":", two(F.floor(of_day / 3600)), two(F.floor(of_day / 60) % 60), two(of_day % 60))
+    return F.when(ts.isNotNull(), F.concat(F.date_from_unix_date(days.cast("int")).cast("string"), F.lit(" "), clock))

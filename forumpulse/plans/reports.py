@@ -18,6 +18,7 @@ from forumpulse.operators.counts import ARTICLE, CLIENT, SECTION, window_item_co
 from forumpulse.operators.joins import attach_titles, title_weights
 from forumpulse.operators.ranking import top_k_per_window
 from forumpulse.operators.windows import window_time, with_window
+from forumpulse.scratch import checkpointed
 
 # Names of the report history tables, and the tag each report carries in a combined table.
 HOT_SECTION = "hot_section"
@@ -127,5 +128,11 @@ def client_activity(facts: DataFrame, options: ReportOptions = ReportOptions())
 def forum_reports(
     facts: DataFrame, sections: DataFrame, posts: DataFrame, options: ReportOptions = ReportOptions()
 ) -> DataFrame:
-    """All three reports, tagged, from one pass over ``facts``."""
-    return tagged_reports_from(window_counts(facts, options), sections, posts, options.top_k, options.distinct_titles)
+    """All three reports, tagged, from one pass over ``facts``.
+
+    The shared count table is checkpointed to the session's checkpoint folder: each
+    report filters it by kind, and Catalyst would push those filters below the
+    aggregation, giving three plans that each parse the whole log again.
+    """
+    counts = checkpointed(window_counts(facts, options))
+    return tagged_reports_from(counts, sections, posts, options.top_k, options.distinct_titles)
