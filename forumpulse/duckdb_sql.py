@@ -438,3 +438,4 @@ JDBC_REPORT_APPEND_SQL = (
     MESSAGE_FACTS + "," + _windowed(86400).strip("\n") + "," + _hot_articles_body().strip("\n")
     + "\nSELECT article_id, subject, sum, time FROM hot_art"
 )
+KAFKA_LOG_SOURCE_SQL = 'SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM log_messages'

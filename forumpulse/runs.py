@@ -25,6 +25,7 @@ from forumpulse.plans import approx
 from forumpulse.plans import reports as rp
 from forumpulse.sinks.tables import write_table
 from forumpulse.sources.messages import archived_messages, message_log_lines
+from forumpulse.sources.spread import spread
 from forumpulse.sources.tables import exact_file_glob, forum_posts, forum_sections, log_files, table_path
 
 POSITION = ("partition", "offset")
@@ -32,7 +33,7 @@ FACT_COLUMNS = ("client_ip", "visit_time", "section_id", "article_id", "event_ts
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archived_messages(spark, table_path(data_dir, "log_messages"))
+    return spread(archived_messages(spark, table_path(data_dir, "log_messages")))
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,7 @@ def parse_quality_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_visit_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit facts of every collected log-file line, written as a table and read back."""
-    lines = log_files(spark, data_dir).select("file_path", "line_no", clean_line(F.col("line")).alias("line"))
+    lines = spread(log_files(spark, data_dir)).select("file_path", "line_no", clean_line(F.col("line")).alias("line"))
     out = fx.visit_facts(structure_access_log(lines), ("file_path", "line_no"))
     return write_table(out.select("file_path", "line_no", *FACT_COLUMNS), "file_visit_facts")
 
@@ -277,6 +278,10 @@ def approx_hot_articles_job(spark: SparkSession, data_dir: str, length: str = "1
 # Streams over the message archive ------------------------------------------------------------
 
 
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def _parquet_dimensions(data_dir: str):
     def load(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         return forum_sections(spark, data_dir), forum_posts(spark, data_dir)
@@ -312,18 +317,41 @@ def forum_traffic_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job over the archived topic: event-time 10 s windows, 10 s watermark."""
     from forumpulse.streaming.jobs import StreamOptions
 
-    return run_archive_stream(spark, data_dir, StreamOptions(trigger_interval=None))
+    return run_archive_stream(spark, data_dir, StreamOptions(trigger_interval=None, parse_partitions=_cores(spark)))
 
 
 def forum_traffic_sliding_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job with 10 s windows every 5 s."""
     from forumpulse.streaming.jobs import StreamOptions
 
-    return run_archive_stream(spark, data_dir, StreamOptions(slide="5 seconds", trigger_interval=None))
+    options = StreamOptions(slide="5 seconds", trigger_interval=None, parse_partitions=_cores(spark))
+    return run_archive_stream(spark, data_dir, options)
 
 
 def forum_traffic_arrival_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job on arrival-time windows: no line is late, every fact counts."""
     from forumpulse.streaming.jobs import StreamOptions
 
-    return run_archive_stream(spark, data_dir, StreamOptions(time_basis="arrival", trigger_interval=None))
+    options = StreamOptions(time_basis="arrival", trigger_interval=None, parse_partitions=_cores(spark))
+    return run_archive_stream(spark, data_dir, options)
+
+
+def kafka_log_source_job(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+    """The topic's messages, read as a stream from its archive and stored as received.
+
+    With a live cluster the same stream comes from :func:`~forumpulse.sources.messages.kafka_messages`.
+    ``topic`` is trimmed of outer white space; None keeps every topic of the archive.
+    """
+    from forumpulse.scratch import scratch_path
+
+    stream = archived_messages(spark, exact_file_glob(table_path(data_dir, "log_messages")), topic=topic, streaming=True)
+    target = scratch_path(spark, "topic-messages")
+    query = (
+        stream.writeStream.format("parquet")
+        .option("path", target)
+        .option("checkpointLocation", scratch_path(spark, "topic-checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(stream.schema).parquet(target)

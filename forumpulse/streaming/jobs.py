@@ -45,6 +45,9 @@ class StreamOptions:
     """Window length and slide, watermark delay, ranking depth, time basis and trigger.
 
     ``trigger_interval=None`` processes what is available now and stops.
+    ``parse_partitions`` round-robins incoming lines over that many tasks before
+    parsing, for sources that deliver fewer partitions than there are cores (a
+    Kafka source can use its ``minPartitions`` option instead).
     """
 
     length: str = "10 seconds"
@@ -54,6 +57,7 @@ class StreamOptions:
     time_basis: str = "event"
     trigger_interval: str | None = "5 seconds"
     distinct_titles: bool = False
+    parse_partitions: int | None = None
 
 
 def window_count_stream(lines: DataFrame, options: StreamOptions) -> DataFrame:
@@ -61,6 +65,8 @@ def window_count_stream(lines: DataFrame, options: StreamOptions) -> DataFrame:
 
     ``lines`` needs a ``line`` column, and an ``arrival`` timestamp for the arrival basis.
     """
+    if options.parse_partitions:
+        lines = lines.repartition(options.parse_partitions)
     if options.time_basis == "arrival":
         timed = lines.withWatermark("arrival", "0 seconds")
         facts = visit_facts(structure_access_log(timed), ("arrival",))
@@ -75,10 +81,10 @@ def window_count_stream(lines: DataFrame, options: StreamOptions) -> DataFrame:
 
 def publish_reports(counts: DataFrame, batch_id: int, load_dimensions: DimensionLoader, history, options: StreamOptions) -> None:
     """Rank one micro-batch of closed-window counts and replace those windows in ``history``."""
-    if counts.isEmpty():
-        return
     counts.persist()
     try:
+        if counts.count() == 0:
+            return
         sections, posts = load_dimensions(counts.sparkSession)
         reports = {
             HOT_SECTION: hot_sections_from(counts, sections, options.top_k),
