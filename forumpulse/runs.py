@@ -355,3 +355,11 @@ def kafka_log_source_job(spark: SparkSession, data_dir: str, topic: str | None =
     )
     query.awaitTermination()
     return spark.read.schema(stream.schema).parquet(target)
+
+
+def visits_sql_view_job(spark: SparkSession, data_dir: str, length: str = "1 day") -> DataFrame:
+    """The daily reports written in Spark SQL over temporary views of the facts and dimensions."""
+    from forumpulse.plans.sql_views import register_views, sql_reports
+
+    register_views(spark, facts(spark, data_dir), forum_sections(spark, data_dir), forum_posts(spark, data_dir), length)
+    return sql_reports(spark)

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forumpulse.operators.counts import window_item_counts
@@ -48,6 +49,7 @@ class StreamOptions:
     ``parse_partitions`` round-robins incoming lines over that many tasks before
     parsing, for sources that deliver fewer partitions than there are cores (a
     Kafka source can use its ``minPartitions`` option instead).
+    ``preview`` prints, per micro-batch, the leading section of the latest window.
     """
 
     length: str = "10 seconds"
@@ -58,6 +60,7 @@ class StreamOptions:
     trigger_interval: str | None = "5 seconds"
     distinct_titles: bool = False
     parse_partitions: int | None = None
+    preview: bool = False
 
 
 def window_count_stream(lines: DataFrame, options: StreamOptions) -> DataFrame:
@@ -92,10 +95,17 @@ def publish_reports(counts: DataFrame, batch_id: int, load_dimensions: Dimension
             CLIENT_IP_ACCESS: client_activity_from(counts),
         }
         history.publish(reports, counts.select(window_time().alias("time")), new_version(batch_id))
+        if options.preview:
+            window_preview(reports[HOT_SECTION])
     finally:
         counts.unpersist()
 
 
+def window_preview(hot_sections: DataFrame) -> None:
+    """Print the leading section of the latest window on the console (one row)."""
+    hot_sections.orderBy(F.col("time").desc(), F.col("sum").desc(), "section_id", "name").limit(1).show(truncate=False)
+
+
 def start_report_stream(
     lines: DataFrame,
     load_dimensions: DimensionLoader,

@@ -68,6 +68,11 @@ def test_odd_tables_match_duckdb(spark, data_root, name):
     assert ok, msg
 
 
+def test_sql_views_give_the_dataframe_reports(spark, sf01, con01):
+    ok, msg = compare(runs.visits_sql_view_job(spark, sf01), con01, duckdb_sql.DAILY_FORUM_REPORTS_SQL)
+    assert ok, msg
+
+
 def test_client_sums_equal_fact_counts(spark, sf01):
     from pyspark.sql import functions as F
 

@@ -82,7 +82,7 @@ def test_stream_equals_batch_on_closed_windows_and_survives_restart(spark, sf001
 def test_one_trigger_stream_equals_batch(spark, sf001):
     history = FolderReportHistory(tempfile.mkdtemp(prefix="forumpulse-hist-"))
     source = os.path.join(sf001, "log_messages.parque[t]")
-    run_once(spark, source, sf001, history, tempfile.mkdtemp(prefix="forumpulse-ckpt-"))
+    run_once(spark, source, sf001, history, tempfile.mkdtemp(prefix="forumpulse-ckpt-"), preview=True)
     got = Counter(tuple(r) for r in stored_reports(history, spark).collect())
     max_ts = runs.facts(spark, sf001).agg(F.max("event_ts")).first()[0]
     from forumpulse.functions.times import utc_clock_text
