@@ -107,3 +107,21 @@ def test_jdbc_history_retry_leaves_each_window_once(spark):
     history.publish({"hot_article": report}, report.select("time"))
     got = Counter(tuple(r) for r in history.read(spark, "hot_article").collect())
     assert got == Counter([("9", "old", 4, "2026-03-01 00:00:00"), ("7", "A", 6, "2026-03-02 00:00:00"), ("7", "", 3, "2026-03-02 00:00:00")])
+
+
+def test_app_settings_take_passwords_from_the_environment():
+    from forumpulse.streaming.app import ForumTrafficSettings
+
+    doc = {
+        "topic": {"brokers": "k1:9092", "topic": " forum-access "},
+        "windows": {"length": "10 seconds", "slide": "5 seconds", "delay": "30 seconds"},
+        "forum_db": {"url": "jdbc:mysql://db/forum", "user": "reader", "password_env": "FORUM_PW"},
+        "report_folder": "/tmp/reports",
+        "checkpoint": "/tmp/ckpt",
+    }
+    # The password value is made up for the test.
+    settings = ForumTrafficSettings.from_mapping(doc, {"FORUM_PW": "made-up-pw"})
+    assert settings.topic.topic_name == "forum-access"
+    assert settings.options.slide == "5 seconds" and settings.options.delay == "30 seconds"
+    assert settings.forum_db.properties()["password"] == "made-up-pw"
+    assert "made-up-pw" not in repr(settings) and "made-up-pw" not in str(settings.forum_db)
