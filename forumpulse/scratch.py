@@ -7,7 +7,6 @@ mode does this module make a private folder, as tests do.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -44,9 +43,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def ensure_folder(path: str) -> str:
-    """Create a local folder path (used only for ``file:`` scratch paths)."""
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
