@@ -40,6 +40,10 @@ from forumpulse.plans.reports import (
 
 DimensionLoader = Callable[[SparkSession], tuple[DataFrame, DataFrame]]
 
+# Name of the per-batch metrics on facts: how many, and how many lack a logged time
+# (those fall in no event-time window).
+FACT_METRICS = "fact_metrics"
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -75,7 +79,12 @@ def window_count_stream(lines: DataFrame, options: StreamOptions) -> DataFrame:
         facts = visit_facts(structure_access_log(timed), ("arrival",))
         windowed = with_window(facts, options.length, options.slide, "arrival")
     elif options.time_basis == "event":
-        facts = visit_facts(structure_access_log(lines)).withWatermark("event_ts", options.delay)
+        facts = visit_facts(structure_access_log(lines)).observe(
+            FACT_METRICS,
+            F.count(F.lit(1)).alias("facts"),
+            F.count_if(F.col("event_ts").isNull()).alias("untimed_facts"),
+        )
+        facts = facts.withWatermark("event_ts", options.delay)
         windowed = with_window(facts, options.length, options.slide, "event_ts")
     else:
         raise ValueError(f"unknown time basis {options.time_basis!r}")
@@ -142,3 +151,17 @@ def rows_dropped_as_late(query: StreamingQuery) -> int:
             value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
             total += int(value or 0)
     return total
+
+
+def fact_metrics(query: StreamingQuery) -> dict[str, int]:
+    """Facts read and facts without a logged time, summed over the query's recent progress."""
+    totals = {"facts": 0, "untimed_facts": 0}
+    for progress in query.recentProgress:
+        observed = (progress.get("observedMetrics") if isinstance(progress, dict) else progress.observedMetrics) or {}
+        row = observed.get(FACT_METRICS)
+        if row is None:
+            continue
+        values = row if isinstance(row, dict) else row.asDict()
+        for key in totals:
+            totals[key] += int(values.get(key) or 0)
+    return totals

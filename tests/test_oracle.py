@@ -90,3 +90,10 @@ def test_reports_do_not_depend_on_partitioning(spark, sf01):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert first == again
+
+
+def test_no_window_ranks_more_than_k_rows(spark, sf01):
+    from pyspark.sql import functions as F
+
+    reports = runs.sliding_forum_reports_job(spark, sf01).where("report <> 'client_ip_access'")
+    assert reports.groupBy("report", "time").count().agg(F.max("count")).first()[0] <= 10

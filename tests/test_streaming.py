@@ -13,7 +13,7 @@ from forumpulse.plans import reports as rp
 from forumpulse.sinks.history import FolderReportHistory, stored_reports
 from forumpulse.sources.messages import archived_messages, message_log_lines
 from forumpulse.sources.tables import forum_posts, forum_sections
-from forumpulse.streaming.jobs import StreamOptions, rows_dropped_as_late, start_report_stream
+from forumpulse.streaming.jobs import StreamOptions, fact_metrics, rows_dropped_as_late, start_report_stream
 
 
 def split_archive(src, folder, parts):
@@ -82,7 +82,12 @@ def test_stream_equals_batch_on_closed_windows_and_survives_restart(spark, sf001
 def test_one_trigger_stream_equals_batch(spark, sf001):
     history = FolderReportHistory(tempfile.mkdtemp(prefix="forumpulse-hist-"))
     source = os.path.join(sf001, "log_messages.parque[t]")
-    run_once(spark, source, sf001, history, tempfile.mkdtemp(prefix="forumpulse-ckpt-"), preview=True)
+    query = run_once(spark, source, sf001, history, tempfile.mkdtemp(prefix="forumpulse-ckpt-"), preview=True)
+    all_facts = runs.facts(spark, sf001)
+    assert fact_metrics(query) == {
+        "facts": all_facts.count(),
+        "untimed_facts": all_facts.where("event_ts IS NULL").count(),
+    }
     got = Counter(tuple(r) for r in stored_reports(history, spark).collect())
     max_ts = runs.facts(spark, sf001).agg(F.max("event_ts")).first()[0]
     from forumpulse.functions.times import utc_clock_text
@@ -105,3 +110,10 @@ def test_republishing_a_window_replaces_it(spark, sf001):
     once = Counter(tuple(r) for r in stored_reports(history, spark).collect())
     history.publish(reports, times, "000000000000002-000000000001")
     assert Counter(tuple(r) for r in stored_reports(history, spark).collect()) == once
+
+
+def test_empty_folder_publishes_nothing(spark, sf001):
+    empty = tempfile.mkdtemp(prefix="forumpulse-empty-")
+    history = FolderReportHistory(tempfile.mkdtemp(prefix="forumpulse-hist-"))
+    run_once(spark, empty, sf001, history, tempfile.mkdtemp(prefix="forumpulse-ckpt-"))
+    assert stored_reports(history, spark) is None
