@@ -439,3 +439,24 @@ JDBC_REPORT_APPEND_SQL = (
     + "\nSELECT article_id, subject, sum, time FROM hot_art"
 )
 KAFKA_LOG_SOURCE_SQL = 'SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM log_messages'
+
+SECTION_GROUP_VISITS_SQL = (
+    MESSAGE_FACTS
+    + ","
+    + _windowed(86400).strip("\n")
+    + """,
+tree AS (
+  WITH RECURSIVE up(fid, node, parent, depth) AS (
+    SELECT fid, fid, fup, 0 FROM forum_sections
+    UNION ALL
+    SELECT up.fid, s.fid, s.fup, depth + 1 FROM up JOIN forum_sections s ON up.parent = s.fid
+    WHERE up.parent <> 0 AND depth < 7
+  )
+  SELECT up.fid, up.node AS root_fid, s.name AS root_name
+  FROM up JOIN forum_sections s ON s.fid = up.node WHERE up.parent = 0
+)
+SELECT fw.time, t.root_fid AS group_id, t.root_name AS group_name, CAST(count(*) AS BIGINT) AS sum
+FROM fw JOIN tree t ON try_cast(fw.section_id AS BIGINT) = t.fid
+WHERE fw.section_id <> ''
+GROUP BY fw.time, t.root_fid, t.root_name"""
+)

@@ -363,3 +363,24 @@ def visits_sql_view_job(spark: SparkSession, data_dir: str, length: str = "1 day
 
     register_views(spark, facts(spark, data_dir), forum_sections(spark, data_dir), forum_posts(spark, data_dir), length)
     return sql_reports(spark)
+
+
+def section_group_visits_job(spark: SparkSession, data_dir: str, length: str = "1 day") -> DataFrame:
+    """Per window, section visits rolled up to each top-level section group: (time, group_id, group_name, sum).
+
+    Section visits are counted per window and section id first, then joined to the
+    section tree, so the roll-up touches one row per window and section.
+    """
+    from forumpulse.operators.hierarchy import section_roots
+    from forumpulse.operators.joins import attach_titles, title_weights
+
+    counts = _counts(spark, data_dir, length, (SECTION,)).select("window", F.col("item").alias("section_id"), "sum")
+    roots = section_roots(forum_sections(spark, data_dir))
+    weights = title_weights(roots.withColumn("group", F.struct("root_fid", "root_name")), "fid", "group")
+    rolled = attach_titles(counts, "section_id", weights, "group")
+    return rolled.groupBy("window", "group").agg(F.sum("sum").alias("sum")).select(
+        window_time().alias("time"),
+        F.col("group.root_fid").alias("group_id"),
+        F.col("group.root_name").alias("group_name"),
+        F.col("sum").cast("bigint").alias("sum"),
+    )

@@ -43,6 +43,7 @@ EXACT = [
     "daily_forum_reports",
     "sliding_forum_reports",
     "reports_without_placeholder",
+    "section_group_visits",
 ]
 
 REPORTS = ["visit_facts", "parse_quality_counts", "daily_forum_reports", "order_clients", "file_visit_facts"]

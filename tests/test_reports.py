@@ -118,3 +118,20 @@ def test_numbering_spans_partitions(spark):
         for pos, r in enumerate(ranked, start=1):
             expected[(r[0], r[1])] = pos
     assert {(r.time, r.client_ip): r.position for r in got} == expected
+
+
+def test_section_roots_follow_parents_to_the_top(spark):
+    from forumpulse.operators.hierarchy import section_roots
+
+    rows = [
+        (1, 0, "Group A"),
+        (2, 1, "Forum"),
+        (3, 2, "Sub"),
+        (4, 0, "Group B"),
+        (5, 99, "Orphan"),
+        (6, 7, "Loop one"),
+        (7, 6, "Loop two"),
+    ]
+    sections = spark.createDataFrame(rows, "fid BIGINT, fup BIGINT, name STRING")
+    got = {(r.fid, r.root_fid, r.root_name) for r in section_roots(sections, max_depth=5).collect()}
+    assert got == {(1, 1, "Group A"), (2, 1, "Group A"), (3, 1, "Group A"), (4, 4, "Group B")}
