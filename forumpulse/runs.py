@@ -15,18 +15,29 @@ from pyspark.sql import functions as F
 from forumpulse.functions.logline import clean_line
 from forumpulse.operators import facts as fx
 from forumpulse.operators.counts import ARTICLE, CLIENT, SECTION, window_item_counts
-from forumpulse.operators.joins import join_article_titles, join_section_names
+from forumpulse.operators.hierarchy import section_roots
+from forumpulse.operators.joins import attach_titles, join_article_titles, join_section_names, title_weights
 from forumpulse.operators.quality import parse_quality_counts as quality_counts
 from forumpulse.operators.ranking import number_within_groups, top_k_per_window
 from forumpulse.operators.structure import RECORD_FIELDS, drop_malformed, structure_access_log, successful_requests
-from forumpulse.operators.windows import gapped_windows, sliding_windows, stamp_reports, tumbling_windows, window_time
-from forumpulse.operators.windows import with_window
+from forumpulse.operators.windows import (
+    gapped_windows,
+    sliding_windows,
+    stamp_reports,
+    tumbling_windows,
+    window_time,
+    with_window,
+)
 from forumpulse.plans import approx
 from forumpulse.plans import reports as rp
+from forumpulse.plans.sql_views import register_views, sql_reports
+from forumpulse.scratch import scratch_path
+from forumpulse.sinks.history import FolderReportHistory, stored_reports
 from forumpulse.sinks.tables import write_table
 from forumpulse.sources.messages import archived_messages, message_log_lines
 from forumpulse.sources.spread import spread
 from forumpulse.sources.tables import exact_file_glob, forum_posts, forum_sections, log_files, table_path
+from forumpulse.streaming.jobs import StreamOptions, start_report_stream
 
 POSITION = ("partition", "offset")
 FACT_COLUMNS = ("client_ip", "visit_time", "section_id", "article_id", "event_ts")
@@ -291,10 +302,6 @@ def _parquet_dimensions(data_dir: str):
 
 def run_archive_stream(spark: SparkSession, data_dir: str, options) -> DataFrame:
     """Replay the message archive through the report stream until it is drained; return the history."""
-    from forumpulse.scratch import scratch_path
-    from forumpulse.sinks.history import FolderReportHistory, stored_reports
-    from forumpulse.streaming.jobs import start_report_stream
-
     stream = archived_messages(spark, exact_file_glob(table_path(data_dir, "log_messages")), streaming=True)
     history = FolderReportHistory(scratch_path(spark, "report-history"))
     query = start_report_stream(
@@ -305,8 +312,6 @@ def run_archive_stream(spark: SparkSession, data_dir: str, options) -> DataFrame
 
 
 def _reports_or_empty(spark: SparkSession, history) -> DataFrame:
-    from forumpulse.sinks.history import stored_reports
-
     out = stored_reports(history, spark)
     if out is None:
         return spark.createDataFrame([], "report STRING, id STRING, title STRING, sum BIGINT, time STRING")
@@ -315,23 +320,17 @@ def _reports_or_empty(spark: SparkSession, history) -> DataFrame:
 
 def forum_traffic_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job over the archived topic: event-time 10 s windows, 10 s watermark."""
-    from forumpulse.streaming.jobs import StreamOptions
-
     return run_archive_stream(spark, data_dir, StreamOptions(trigger_interval=None, parse_partitions=_cores(spark)))
 
 
 def forum_traffic_sliding_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job with 10 s windows every 5 s."""
-    from forumpulse.streaming.jobs import StreamOptions
-
     options = StreamOptions(slide="5 seconds", trigger_interval=None, parse_partitions=_cores(spark))
     return run_archive_stream(spark, data_dir, options)
 
 
 def forum_traffic_arrival_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job on arrival-time windows: no line is late, every fact counts."""
-    from forumpulse.streaming.jobs import StreamOptions
-
     options = StreamOptions(time_basis="arrival", trigger_interval=None, parse_partitions=_cores(spark))
     return run_archive_stream(spark, data_dir, options)
 
@@ -342,8 +341,6 @@ def kafka_log_source_job(spark: SparkSession, data_dir: str, topic: str | None =
     With a live cluster the same stream comes from :func:`~forumpulse.sources.messages.kafka_messages`.
     ``topic`` is trimmed of outer white space; None keeps every topic of the archive.
     """
-    from forumpulse.scratch import scratch_path
-
     stream = archived_messages(spark, exact_file_glob(table_path(data_dir, "log_messages")), topic=topic, streaming=True)
     target = scratch_path(spark, "topic-messages")
     query = (
@@ -359,8 +356,6 @@ def kafka_log_source_job(spark: SparkSession, data_dir: str, topic: str | None =
 
 def visits_sql_view_job(spark: SparkSession, data_dir: str, length: str = "1 day") -> DataFrame:
     """The daily reports written in Spark SQL over temporary views of the facts and dimensions."""
-    from forumpulse.plans.sql_views import register_views, sql_reports
-
     register_views(spark, facts(spark, data_dir), forum_sections(spark, data_dir), forum_posts(spark, data_dir), length)
     return sql_reports(spark)
 
@@ -371,9 +366,6 @@ def section_group_visits_job(spark: SparkSession, data_dir: str, length: str = "
     Section visits are counted per window and section id first, then joined to the
     section tree, so the roll-up touches one row per window and section.
     """
-    from forumpulse.operators.hierarchy import section_roots
-    from forumpulse.operators.joins import attach_titles, title_weights
-
     counts = _counts(spark, data_dir, length, (SECTION,)).select("window", F.col("item").alias("section_id"), "sum")
     roots = section_roots(forum_sections(spark, data_dir))
     weights = title_weights(roots.withColumn("group", F.struct("root_fid", "root_name")), "fid", "group")
