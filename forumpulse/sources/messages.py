@@ -32,13 +32,18 @@ MESSAGE_COLUMNS = tuple(f.name for f in MESSAGE_SCHEMA.fields)
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """Where the log topic lives. The topic name is trimmed of outer white space."""
+    """Where the log topic lives. The topic name is trimmed of outer white space.
+
+    ``min_partitions`` splits the topic's partitions into more Spark tasks, so the
+    regex parse uses every core even when the topic has few partitions.
+    """
 
     brokers: str
     topic: str
     group_id: str = "log"
     starting_offsets: str = "earliest"
     max_offsets_per_trigger: int | None = None
+    min_partitions: int | None = None
     extra_options: dict[str, str] = field(default_factory=dict, repr=False)
 
     @property
@@ -61,6 +66,8 @@ def kafka_messages(spark: SparkSession, settings: TopicSettings, streaming: bool
     )
     if streaming and settings.max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(settings.max_offsets_per_trigger))
+    if settings.min_partitions:
+        reader = reader.option("minPartitions", str(settings.min_partitions))
     for key, value in settings.extra_options.items():
         reader = reader.option(key, value)
     return reader.load().select(*MESSAGE_COLUMNS)
