@@ -34,16 +34,15 @@ def number_within_groups(
     """Number every row 1, 2, … within its group by ``order``, with no group held by one task.
 
     The rows are range-partitioned on (group, order) and sorted within partitions, so
-    a large group spreads over consecutive partitions. That layout is checkpointed to
+    a large group spreads over consecutive partitions; adaptive execution sizes the
+    partitions from the data. That layout is checkpointed to
     the session's checkpoint folder, so both passes below see the same partitions. One
     pass numbers rows per (partition, group) in Arrow batches; the other counts rows
     per (partition, group), and a running sum over those small counts gives each
     partition's offset within the group.
     """
-    spark = rows.sparkSession
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = checkpointed(
-        rows.repartitionByRange(width, F.col(group), *order)
+        rows.repartitionByRange(F.col(group), *order)
         .sortWithinPartitions(F.col(group), *order)
         .withColumn("_part", F.spark_partition_id())
     )

@@ -293,6 +293,12 @@ def _cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def _replay_options(spark: SparkSession, **overrides) -> StreamOptions:
+    """Drain the archive in one trigger, parsing and keeping window state on every core."""
+    cores = _cores(spark)
+    return StreamOptions(trigger_interval=None, parse_partitions=cores, shuffle_partitions=cores, **overrides)
+
+
 def _parquet_dimensions(data_dir: str):
     def load(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         return forum_sections(spark, data_dir), forum_posts(spark, data_dir)
@@ -320,19 +326,17 @@ def _reports_or_empty(spark: SparkSession, history) -> DataFrame:
 
 def forum_traffic_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job over the archived topic: event-time 10 s windows, 10 s watermark."""
-    return run_archive_stream(spark, data_dir, StreamOptions(trigger_interval=None, parse_partitions=_cores(spark)))
+    return run_archive_stream(spark, data_dir, _replay_options(spark))
 
 
 def forum_traffic_sliding_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job with 10 s windows every 5 s."""
-    options = StreamOptions(slide="5 seconds", trigger_interval=None, parse_partitions=_cores(spark))
-    return run_archive_stream(spark, data_dir, options)
+    return run_archive_stream(spark, data_dir, _replay_options(spark, slide="5 seconds"))
 
 
 def forum_traffic_arrival_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job on arrival-time windows: no line is late, every fact counts."""
-    options = StreamOptions(time_basis="arrival", trigger_interval=None, parse_partitions=_cores(spark))
-    return run_archive_stream(spark, data_dir, options)
+    return run_archive_stream(spark, data_dir, _replay_options(spark, time_basis="arrival"))
 
 
 def kafka_log_source_job(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:

@@ -54,6 +54,9 @@ class StreamOptions:
     parsing, for sources that deliver fewer partitions than there are cores (a
     Kafka source can use its ``minPartitions`` option instead).
     ``preview`` prints, per micro-batch, the leading section of the latest window.
+    ``shuffle_partitions`` fixes the width of the window state (and of each batch's
+    report joins) for this query only; it is recorded in the checkpoint at the first
+    start and cannot change later.
     """
 
     length: str = "10 seconds"
@@ -65,6 +68,7 @@ class StreamOptions:
     distinct_titles: bool = False
     parse_partitions: int | None = None
     preview: bool = False
+    shuffle_partitions: int | None = None
 
 
 def window_count_stream(lines: DataFrame, options: StreamOptions) -> DataFrame:
@@ -136,7 +140,20 @@ def start_report_stream(
         writer = writer.trigger(processingTime=options.trigger_interval)
     else:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start_with_width(writer, counts.sparkSession, options.shuffle_partitions)
+
+
+def _start_with_width(writer, spark: SparkSession, shuffle_partitions: int | None) -> StreamingQuery:
+    """Start a query whose cloned session uses ``shuffle_partitions``; the caller's session is unchanged."""
+    if not shuffle_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(shuffle_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def _publish(counts: DataFrame, batch_id: int, load_dimensions: DimensionLoader, history, options: StreamOptions) -> None:
