@@ -140,10 +140,10 @@ def start_report_stream(
         writer = writer.trigger(processingTime=options.trigger_interval)
     else:
         writer = writer.trigger(availableNow=True)
-    return _start_with_width(writer, counts.sparkSession, options.shuffle_partitions)
+    return start_with_width(writer, counts.sparkSession, options.shuffle_partitions)
 
 
-def _start_with_width(writer, spark: SparkSession, shuffle_partitions: int | None) -> StreamingQuery:
+def start_with_width(writer, spark: SparkSession, shuffle_partitions: int | None) -> StreamingQuery:
     """Start a query whose cloned session uses ``shuffle_partitions``; the caller's session is unchanged."""
     if not shuffle_partitions:
         return writer.start()

@@ -6,8 +6,10 @@ earlier micro-batches, minus the delay). This job applies that rule to every
 micro-batch of facts and appends, per window, how many facts were behind it, so
 the cost of a given delay can be measured on real traffic.
 
-The running maximum is the job's only state: one row per micro-batch, written under
-the output folder and keyed by batch id, so a retried batch sees the same watermark.
+The running maximum is the job's only state. Batch ``b`` writes it to slot ``b % 2``
+under the output folder and reads batch ``b - 1``'s value from the other slot, so
+every batch reads one tiny file, and a retried batch still finds its predecessor's
+value untouched.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forumpulse.operators.facts import visit_facts
 from forumpulse.operators.structure import structure_access_log
 from forumpulse.operators.windows import interval, window_time, with_window
+from forumpulse.streaming.jobs import start_with_width
 
 LATE_SCHEMA = "time STRING, late_facts BIGINT, batch_id BIGINT"
 MARK_SCHEMA = "batch_id BIGINT, max_event_ts TIMESTAMP"
@@ -34,12 +37,12 @@ class LateAuditOptions:
     delay: str = "10 seconds"
     trigger_interval: str | None = "5 seconds"
     max_files_per_trigger: int | None = None
+    shuffle_partitions: int | None = None
 
 
 def _audit_batch(facts: DataFrame, batch_id: int, root: str, options: LateAuditOptions) -> None:
     spark = facts.sparkSession
-    marks_path = f"{root}/watermarks"
-    previous = _running_max_before(spark, marks_path, batch_id)
+    previous = _running_max_before(spark, root, batch_id)
     facts.persist()
     try:
         batch_max = facts.agg(F.max("event_ts")).first()[0]
@@ -51,23 +54,28 @@ def _audit_batch(facts: DataFrame, batch_id: int, root: str, options: LateAuditO
             late.select(window_time().alias("time"), "late_facts", F.lit(batch_id).alias("batch_id")).write.mode(
                 "overwrite"
             ).parquet(f"{root}/late/batch={batch_id}")
-        running = max(v for v in (previous, batch_max) if v is not None) if (previous or batch_max) else None
+        known = [v for v in (previous, batch_max) if v is not None]
+        running = max(known) if known else None
         spark.createDataFrame([(batch_id, running)], MARK_SCHEMA).write.mode("overwrite").parquet(
-            f"{marks_path}/batch={batch_id}"
+            f"{root}/watermark/slot={batch_id % 2}"
         )
     finally:
         facts.unpersist()
 
 
-def _running_max_before(spark: SparkSession, marks_path: str, batch_id: int):
+def _running_max_before(spark: SparkSession, root: str, batch_id: int):
+    """The running maximum event time through batch ``batch_id - 1`` (None before any)."""
+    if batch_id == 0:
+        return None
     try:
-        marks = spark.read.schema(MARK_SCHEMA).parquet(marks_path)
-        row = marks.where(F.col("batch_id") < batch_id).agg(F.max("max_event_ts")).first()
+        row = spark.read.schema(MARK_SCHEMA).parquet(f"{root}/watermark/slot={(batch_id - 1) % 2}").first()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
-    return row[0] if row else None
+    if row is None or row["batch_id"] != batch_id - 1:
+        raise RuntimeError(f"late-fact audit state for batch {batch_id - 1} is missing under {root}")
+    return row["max_event_ts"]
 
 
 def start_late_fact_audit(lines: DataFrame, root: str, checkpoint: str, options: LateAuditOptions = LateAuditOptions()) -> StreamingQuery:
@@ -81,7 +89,7 @@ def start_late_fact_audit(lines: DataFrame, root: str, checkpoint: str, options:
         writer = writer.trigger(processingTime=options.trigger_interval)
     else:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_width(writer, lines.sparkSession, options.shuffle_partitions)
 
 
 def _audit(facts: DataFrame, batch_id: int, root: str, options: LateAuditOptions) -> None:
