@@ -11,7 +11,8 @@ Example settings (JSON)::
       "checkpoint": "hdfs:///jobs/forum-traffic/checkpoint"
     }
 
-Passwords are never written in the settings: ``password_env`` names an environment
+Dimensions are re-read every micro-batch unless ``dimension_refresh_seconds`` asks for
+a persisted copy refreshed at that interval. Passwords are never written in the settings: ``password_env`` names an environment
 variable that holds it. Instead of ``report_db`` a ``report_folder`` keeps the report
 history as Parquet. Run with ``python -m forumpulse.streaming.app settings.json``.
 """
@@ -32,6 +33,7 @@ from forumpulse.settings import JdbcSettings
 from forumpulse.sinks.history import FolderReportHistory, JdbcReportHistory
 from forumpulse.sources import jdbc
 from forumpulse.sources.messages import TopicSettings, kafka_messages, message_log_lines
+from forumpulse.streaming.dimensions import RefreshingDimensions
 from forumpulse.streaming.jobs import StreamOptions, start_report_stream
 
 log = logging.getLogger(__name__)
@@ -52,6 +54,7 @@ class ForumTrafficSettings:
     checkpoint: str
     report_db: JdbcSettings | None = None
     report_folder: str | None = None
+    dimension_refresh_seconds: float | None = None
 
     @staticmethod
     def from_mapping(doc: Mapping, environ: Mapping[str, str] = os.environ) -> ForumTrafficSettings:
@@ -73,6 +76,7 @@ class ForumTrafficSettings:
             checkpoint=doc["checkpoint"],
             report_db=_db(doc["report_db"], environ) if "report_db" in doc else None,
             report_folder=doc.get("report_folder"),
+            dimension_refresh_seconds=doc.get("dimension_refresh_seconds"),
         )
 
 
@@ -94,6 +98,9 @@ def start_forum_traffic(spark: SparkSession, settings: ForumTrafficSettings) ->
     def dimensions(session: SparkSession):
         return jdbc.read_sections(session, forum_db), jdbc.read_posts(session, forum_db)
 
+    if settings.dimension_refresh_seconds:
+        dimensions = RefreshingDimensions(dimensions, settings.dimension_refresh_seconds)
+
     log.info("starting forum traffic reports: topic=%s forum_db=%s", settings.topic.topic_name, forum_db)
     lines = message_log_lines(kafka_messages(spark, settings.topic))
     return start_report_stream(lines, dimensions, history, settings.checkpoint, settings.options, "forum_traffic")

@@ -117,3 +117,25 @@ def test_empty_folder_publishes_nothing(spark, sf001):
     history = FolderReportHistory(tempfile.mkdtemp(prefix="forumpulse-hist-"))
     run_once(spark, empty, sf001, history, tempfile.mkdtemp(prefix="forumpulse-ckpt-"))
     assert stored_reports(history, spark) is None
+
+
+def test_refreshing_dimensions_reread_only_after_the_interval(spark):
+    from forumpulse.streaming.dimensions import RefreshingDimensions
+
+    reads = []
+    now = [0.0]
+
+    def load(session):
+        reads.append(now[0])
+        sections = session.createDataFrame([(len(reads), "s")], "fid BIGINT, name STRING")
+        posts = session.createDataFrame([(1, "p")], "tid BIGINT, subject STRING")
+        return sections, posts
+
+    loader = RefreshingDimensions(load, refresh_seconds=60, clock=lambda: now[0])
+    first = loader(spark)
+    now[0] = 30.0
+    assert loader(spark) is first and len(reads) == 1
+    now[0] = 61.0
+    second = loader(spark)
+    assert second is not first and len(reads) == 2
+    assert second[0].first().fid == 2
