@@ -40,8 +40,8 @@ log = logging.getLogger(__name__)
 
 # Column types of the report tables when the job creates them, so windows can be deleted by time.
 REPORT_COLUMN_TYPES = {
-    "hot_section": "section_id VARCHAR(64), name VARCHAR(255), time VARCHAR(19)",
-    "hot_article": "article_id VARCHAR(64), subject VARCHAR(1024), time VARCHAR(19)",
+    "hot_section": "section_id VARCHAR(255), name VARCHAR(1000), time VARCHAR(19)",
+    "hot_article": "article_id VARCHAR(255), subject VARCHAR(4000), time VARCHAR(19)",
     "client_ip_access": "time VARCHAR(19)",
 }
 
