@@ -16,21 +16,17 @@ from forumpulse.functions.request import numeric_id
 def join_section_names(visits: DataFrame, sections: DataFrame) -> DataFrame:
     """Inner join of ``section_id`` to ``fid``: adds ``name``; unknown sections drop out."""
     dim = sections.select(F.col("fid").alias("_fid"), F.col("name"))
-    return (
-        visits.withColumn("_key", numeric_id(F.col("section_id")))
-        .join(dim, F.col("_key") == F.col("_fid"), "inner")
-        .drop("_key", "_fid")
-    )
+    keyed = visits.select("*", numeric_id(F.col("section_id")).alias("_key"))
+    joined = keyed.join(dim, F.col("_key") == F.col("_fid"), "inner")
+    return joined.select(*visits.columns, "name")
 
 
 def join_article_titles(visits: DataFrame, posts: DataFrame) -> DataFrame:
     """Inner join of ``article_id`` to ``tid``: one row per matching post, adding ``pid`` and ``subject``."""
     dim = posts.select(F.col("tid").alias("_tid"), F.col("pid"), F.col("subject"))
-    return (
-        visits.withColumn("_key", numeric_id(F.col("article_id")))
-        .join(dim, F.col("_key") == F.col("_tid"), "inner")
-        .drop("_key", "_tid")
-    )
+    keyed = visits.select("*", numeric_id(F.col("article_id")).alias("_key"))
+    joined = keyed.join(dim, F.col("_key") == F.col("_tid"), "inner")
+    return joined.select(*visits.columns, "pid", "subject")
 
 
 def title_weights(dim: DataFrame, key: str, title: str, distinct: bool = False) -> DataFrame:
@@ -43,16 +39,13 @@ def title_weights(dim: DataFrame, key: str, title: str, distinct: bool = False)
     """
     pairs = dim.select(F.col(key).alias("_dim_key"), F.col(title).alias("_title"))
     if distinct:
-        return pairs.distinct().withColumn("_weight", F.lit(1).cast("bigint"))
+        return pairs.distinct().select("*", F.lit(1).cast("bigint").alias("_weight"))
     return pairs.groupBy("_dim_key", "_title").agg(F.count(F.lit(1)).alias("_weight"))
 
 
 def attach_titles(counts: DataFrame, id_col: str, weights: DataFrame, title_col: str) -> DataFrame:
     """Join (…, id, sum) counts to (key, title, weight); ``sum`` becomes sum × weight."""
-    return (
-        counts.withColumn("_key", numeric_id(F.col(id_col)))
-        .join(weights, F.col("_key") == F.col("_dim_key"), "inner")
-        .withColumn("sum", F.col("sum") * F.col("_weight"))
-        .withColumnRenamed("_title", title_col)
-        .drop("_key", "_dim_key", "_weight")
-    )
+    keyed = counts.select("*", numeric_id(F.col(id_col)).alias("_key"))
+    joined = keyed.join(weights, F.col("_key") == F.col("_dim_key"), "inner")
+    kept = [F.col(c) for c in counts.columns if c != "sum"]
+    return joined.select(*kept, F.col("_title").alias(title_col), (F.col("sum") * F.col("_weight")).alias("sum"))

@@ -22,10 +22,9 @@ def top_k_per_window(
     sees at most ``k`` rows per input partition however large the window is.
     """
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    ranked = counts.withColumn("_rank", rank).where(F.col("_rank") <= k)
-    if rank_col:
-        return ranked.withColumnRenamed("_rank", rank_col)
-    return ranked.drop("_rank")
+    ranked = counts.select("*", rank.alias("_rank")).where(F.col("_rank") <= k)
+    extra = [F.col("_rank").alias(rank_col)] if rank_col else []
+    return ranked.select(*[F.col(c) for c in counts.columns], *extra)
 
 
 def number_within_groups(

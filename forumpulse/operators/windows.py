@@ -26,9 +26,9 @@ def with_window(facts: DataFrame, length: str, slide: str | None = None, ts_col:
     """
     timed = facts.where(F.col(ts_col).isNotNull())
     if slide is None or slide == length:
-        return timed.withColumn("window", F.window(ts_col, length))
+        return timed.select("*", F.window(ts_col, length).alias("window"))
     if _seconds(slide) < _seconds(length):
-        return timed.withColumn("window", F.window(ts_col, length, slide))
+        return timed.select("*", F.window(ts_col, length, slide).alias("window"))
     period = F.window(ts_col, slide)
     kept = timed.withColumn("_period", period).where(F.col(ts_col) >= F.col("_period.end") - interval(length))
     window = F.struct((F.col("_period.end") - interval(length)).alias("start"), F.col("_period.end").alias("end"))
@@ -75,9 +75,8 @@ def stamp_reports(windowed: DataFrame) -> DataFrame:
 
 
 def _flatten(windowed: DataFrame) -> DataFrame:
-    return windowed.withColumn("window_start", F.col("window.start")).withColumn(
-        "window_end", F.col("window.end")
-    ).drop("window")
+    kept = [F.col(c) for c in windowed.columns if c != "window"]
+    return windowed.select(*kept, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
 
 
 _UNIT_SECONDS = {

@@ -50,7 +50,7 @@ def _items(counts: DataFrame, kind: str, id_col: str) -> DataFrame:
 def ranked(rows: DataFrame, id_col: str, title_col: str, k: int) -> DataFrame:
     """Top ``k`` per window by sum, then id, then title (code-point order), with ``time``."""
     order = [F.col("sum").desc(), F.col(id_col).asc(), F.col(title_col).asc()]
-    top = top_k_per_window(rows.withColumn("time", window_time()), k, "time", order)
+    top = top_k_per_window(rows.select("*", window_time().alias("time")), k, "time", order)
     return top.select(id_col, title_col, "sum", "time")
 
 

@@ -37,3 +37,15 @@ def test_reports_share_one_aggregation(spark, sf01):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "log_messages" not in plan
+
+
+def test_parse_to_partial_aggregate_is_one_codegen_stage(spark, sf01):
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(runs.client_activity_job(spark, sf01))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    lines = [line for line in plan.splitlines() if "Generate inline" in line or "partial_count" in line]
+    stages = {line.split("*(")[1].split(")")[0] for line in lines if "*(" in line}
+    assert len(lines) >= 4 and all("*(" in line for line in lines) and len(stages) == 1
