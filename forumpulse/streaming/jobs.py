@@ -28,7 +28,6 @@ from forumpulse.operators.counts import window_item_counts
 from forumpulse.operators.facts import visit_facts
 from forumpulse.operators.structure import structure_access_log
 from forumpulse.operators.windows import window_time, with_window
-from forumpulse.sinks.history import new_version
 from forumpulse.plans.reports import (
     CLIENT_IP_ACCESS,
     HOT_ARTICLE,
@@ -37,6 +36,7 @@ from forumpulse.plans.reports import (
     hot_articles_from,
     hot_sections_from,
 )
+from forumpulse.sinks.history import new_version
 
 DimensionLoader = Callable[[SparkSession], tuple[DataFrame, DataFrame]]
 
@@ -57,6 +57,9 @@ class StreamOptions:
     ``shuffle_partitions`` fixes the width of the window state (and of each batch's
     report joins) for this query only; it is recorded in the checkpoint at the first
     start and cannot change later.
+    ``arrival_delay`` is the watermark delay of the arrival basis. Broker-stamped
+    arrival times only grow, so the default of zero loses nothing; with producer
+    time stamps, which can go backwards across producers, allow a few seconds.
     """
 
     length: str = "10 seconds"
@@ -69,6 +72,7 @@ class StreamOptions:
     parse_partitions: int | None = None
     preview: bool = False
     shuffle_partitions: int | None = None
+    arrival_delay: str = "0 seconds"
 
 
 def window_count_stream(lines: DataFrame, options: StreamOptions) -> DataFrame:
@@ -79,7 +83,7 @@ def window_count_stream(lines: DataFrame, options: StreamOptions) -> DataFrame:
     if options.parse_partitions:
         lines = lines.repartition(options.parse_partitions)
     if options.time_basis == "arrival":
-        timed = lines.withWatermark("arrival", "0 seconds")
+        timed = lines.withWatermark("arrival", options.arrival_delay)
         facts = visit_facts(structure_access_log(timed), ("arrival",))
         windowed = with_window(facts, options.length, options.slide, "arrival")
     elif options.time_basis == "event":
@@ -161,7 +165,12 @@ def _publish(counts: DataFrame, batch_id: int, load_dimensions: DimensionLoader,
 
 
 def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """Input rows the query's stateful operators dropped behind the watermark, over its recent progress."""
+    """Rows the window aggregation dropped behind the watermark, over the query's recent progress.
+
+    These are rows reaching the stateful step, which are already partially counted
+    per task, so one dropped row can stand for several late facts; the late-fact
+    audit (:mod:`forumpulse.streaming.late`) counts facts per window.
+    """
     total = 0
     for progress in query.recentProgress:
         for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
