@@ -67,6 +67,7 @@ class ForumTrafficSettings:
             delay=windows.get("delay", "10 seconds"),
             trigger_interval=windows.get("trigger", "5 seconds"),
             time_basis=windows.get("time_basis", "event"),
+            arrival_delay=windows.get("arrival_delay", "0 seconds"),
             top_k=int(windows.get("top_k", 10)),
         )
         return ForumTrafficSettings(
