@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from forumpulse.scratch import checkpointed
 
@@ -34,44 +32,22 @@ def number_within_groups(
 
     The rows are range-partitioned on (group, order) and sorted within partitions, so
     a large group spreads over consecutive partitions; adaptive execution sizes the
-    partitions from the data. That layout is checkpointed to
-    the session's checkpoint folder, so both passes below see the same partitions. One
-    pass numbers rows per (partition, group) in Arrow batches; the other counts rows
-    per (partition, group), and a running sum over those small counts gives each
-    partition's offset within the group.
+    partitions from the data. In that layout ``monotonically_increasing_id`` grows by
+    one per row inside a partition, so a row's position is its id minus the first id
+    of its (partition, group), plus the group's rows in earlier partitions. The layout
+    and ids are checkpointed to the session's checkpoint folder first, so the counts
+    and the rows they are applied to are the same stored rows.
     """
     laid_out = checkpointed(
         rows.repartitionByRange(F.col(group), *order)
         .sortWithinPartitions(F.col(group), *order)
-        .withColumn("_part", F.spark_partition_id())
+        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id"))
     )
-    schema = T.StructType(laid_out.schema.fields + [T.StructField("_local", T.LongType(), False)])
-    numbered = laid_out.mapInPandas(_numbering(group), schema)
-    sizes = laid_out.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
+    runs = laid_out.groupBy("_part", group).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (
-        numbered.join(offsets, ["_part", group], "inner")
-        .withColumn(position_col, (F.col("_local") + F.col("_offset")).cast("int"))
-        .drop("_part", "_local", "_offset")
+    shifts = runs.select(
+        "_part", group, (F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1 - F.col("_first")).alias("_shift")
     )
-
-
-def _numbering(group: str):
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_group = None
-        seen = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[group]
-            starts = keys.ne(keys.shift())
-            run = starts.cumsum()
-            local = pdf.groupby(run).cumcount().to_numpy() + 1
-            if last_group is not None and keys.iloc[0] == last_group:
-                local[(run == 1).to_numpy()] += seen
-            last_group = keys.iloc[-1]
-            seen = int(local[-1])
-            yield pdf.assign(_local=local.astype("int64"))
-
-    return number
+    numbered = laid_out.join(shifts, ["_part", group], "inner")
+    kept = [F.col(c) for c in rows.columns]
+    return numbered.select(*kept, (F.col("_id") + F.col("_shift")).cast("int").alias(position_col))

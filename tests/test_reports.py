@@ -107,11 +107,22 @@ def test_facts_without_time_fall_in_no_window(spark):
     assert rp.client_activity(f, DAY).count() == 0
 
 
-def test_numbering_spans_partitions(spark):
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_numbering_spans_partitions(spark, coalesce):
     rows = [("w1", f"c{i:04d}", i % 7) for i in range(3000)] + [("w2", None, 5), ("w2", "a", 5)]
     df = spark.createDataFrame(rows, "time STRING, client_ip STRING, sum BIGINT")
     order = [F.col("sum").desc(), F.col("client_ip").asc_nulls_last()]
-    got = number_within_groups(df, "time", order).collect()
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, coalesce)
+    try:
+        numbered = number_within_groups(df, "time", order)
+        got = numbered.collect()
+        parts = numbered.select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set(key, previous)
+    if coalesce == "false":
+        assert parts > 1
     expected = {}
     for t in ("w1", "w2"):
         ranked = sorted((r for r in rows if r[0] == t), key=lambda r: (-r[2], r[1] is None, r[1] or ""))
