@@ -6,14 +6,15 @@ earlier micro-batches, minus the delay). This job applies that rule to every
 micro-batch of facts and appends, per window, how many facts were behind it, so
 the cost of a given delay can be measured on real traffic.
 
-The running maximum is the job's only state. Batch ``b`` writes it to slot ``b % 2``
-under the output folder and reads batch ``b - 1``'s value from the other slot, so
-every batch reads one tiny file, and a retried batch still finds its predecessor's
-value untouched.
+The running maximum is the job's only state: batch ``b`` writes it under
+``watermark/batch=b`` and reads batch ``b - 1``'s folder, so every batch reads one
+tiny file. Every attempt of a batch writes a new ``attempt=`` folder and nothing is
+overwritten; attempts of one batch hold the same values, and readers take one.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,7 +27,7 @@ from forumpulse.operators.structure import structure_access_log
 from forumpulse.operators.windows import interval, window_time, with_window
 from forumpulse.streaming.jobs import start_with_width
 
-LATE_SCHEMA = "time STRING, late_facts BIGINT, batch_id BIGINT"
+LATE_SCHEMA = "time STRING, late_facts BIGINT, batch_id BIGINT, attempt STRING"
 MARK_SCHEMA = "batch_id BIGINT, max_event_ts TIMESTAMP"
 
 
@@ -42,6 +43,7 @@ class LateAuditOptions:
 
 def _audit_batch(facts: DataFrame, batch_id: int, root: str, options: LateAuditOptions) -> None:
     spark = facts.sparkSession
+    attempt = uuid.uuid4().hex[:12]
     previous = _running_max_before(spark, root, batch_id)
     facts.persist()
     try:
@@ -52,12 +54,12 @@ def _audit_batch(facts: DataFrame, batch_id: int, root: str, options: LateAuditO
             )
             late = closed.groupBy("window").agg(F.count(F.lit(1)).alias("late_facts"))
             late.select(window_time().alias("time"), "late_facts", F.lit(batch_id).alias("batch_id")).write.mode(
-                "overwrite"
-            ).parquet(f"{root}/late/batch={batch_id}")
+                "errorifexists"
+            ).parquet(f"{root}/late/batch={batch_id}/attempt={attempt}")
         known = [v for v in (previous, batch_max) if v is not None]
         running = max(known) if known else None
-        spark.createDataFrame([(batch_id, running)], MARK_SCHEMA).write.mode("overwrite").parquet(
-            f"{root}/watermark/slot={batch_id % 2}"
+        spark.createDataFrame([(batch_id, running)], MARK_SCHEMA).write.mode("errorifexists").parquet(
+            f"{root}/watermark/batch={batch_id}/attempt={attempt}"
         )
     finally:
         facts.unpersist()
@@ -68,7 +70,7 @@ def _running_max_before(spark: SparkSession, root: str, batch_id: int):
     if batch_id == 0:
         return None
     try:
-        row = spark.read.schema(MARK_SCHEMA).parquet(f"{root}/watermark/slot={(batch_id - 1) % 2}").first()
+        row = spark.read.schema(MARK_SCHEMA).parquet(f"{root}/watermark/batch={batch_id - 1}").first()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
@@ -105,4 +107,6 @@ def late_facts_per_window(spark: SparkSession, root: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return spark.createDataFrame([], "time STRING, late_facts BIGINT")
         raise
-    return late.groupBy("time").agg(F.sum("late_facts").cast("bigint").alias("late_facts"))
+    one_attempt = late.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    kept = late.join(one_attempt, ["batch_id", "attempt"], "left_semi")
+    return kept.groupBy("time").agg(F.sum("late_facts").cast("bigint").alias("late_facts"))
