@@ -17,22 +17,30 @@ def interval(duration: str) -> Column:
     return F.expr(f"INTERVAL {duration}")
 
 
-def with_window(facts: DataFrame, length: str, slide: str | None = None, ts_col: str = "event_ts") -> DataFrame:
+def with_window(
+    facts: DataFrame, length: str, slide: str | None = None, ts_col: str = "event_ts", keep_period: bool = False
+) -> DataFrame:
     """Add a ``window`` struct per containing window; facts without a time are left out.
 
     With ``slide`` shorter than ``length`` a fact appears once per overlapping window.
     A ``slide`` longer than ``length`` keeps, of each slide period, only the last
-    ``length`` (see :func:`gapped_windows`).
+    ``length`` (see :func:`gapped_windows`). Streams need the window to come straight
+    from ``window()`` for the watermark to apply, so with ``keep_period`` such a
+    window keeps the whole period's start; its end, which names the window in the
+    reports, is the same.
     """
     timed = facts.where(F.col(ts_col).isNotNull())
     if slide is None or slide == length:
         return timed.select("*", F.window(ts_col, length).alias("window"))
     if _seconds(slide) < _seconds(length):
         return timed.select("*", F.window(ts_col, length, slide).alias("window"))
-    period = F.window(ts_col, slide)
-    kept = timed.withColumn("_period", period).where(F.col(ts_col) >= F.col("_period.end") - interval(length))
+    kept = timed.select("*", F.window(ts_col, slide).alias("_period")).where(
+        F.col(ts_col) >= F.col("_period.end") - interval(length)
+    )
+    if keep_period:
+        return kept.withColumnRenamed("_period", "window")
     window = F.struct((F.col("_period.end") - interval(length)).alias("start"), F.col("_period.end").alias("end"))
-    return kept.withColumn("window", window).drop("_period")
+    return kept.select(*[F.col(c) for c in kept.columns if c != "_period"], window.alias("window"))
 
 
 def tumbling_windows(facts: DataFrame, length: str = "10 seconds", ts_col: str = "event_ts") -> DataFrame:

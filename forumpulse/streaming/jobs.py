@@ -85,7 +85,7 @@ def window_count_stream(lines: DataFrame, options: StreamOptions) -> DataFrame:
     if options.time_basis == "arrival":
         timed = lines.withWatermark("arrival", options.arrival_delay)
         facts = visit_facts(structure_access_log(timed), ("arrival",))
-        windowed = with_window(facts, options.length, options.slide, "arrival")
+        windowed = with_window(facts, options.length, options.slide, "arrival", keep_period=True)
     elif options.time_basis == "event":
         facts = visit_facts(structure_access_log(lines)).observe(
             FACT_METRICS,
@@ -93,7 +93,7 @@ def window_count_stream(lines: DataFrame, options: StreamOptions) -> DataFrame:
             F.count_if(F.col("event_ts").isNull()).alias("untimed_facts"),
         )
         facts = facts.withWatermark("event_ts", options.delay)
-        windowed = with_window(facts, options.length, options.slide, "event_ts")
+        windowed = with_window(facts, options.length, options.slide, "event_ts", keep_period=True)
     else:
         raise ValueError(f"unknown time basis {options.time_basis!r}")
     return window_item_counts(windowed)

@@ -139,3 +139,15 @@ def test_refreshing_dimensions_reread_only_after_the_interval(spark):
     second = loader(spark)
     assert second is not first and len(reads) == 2
     assert second[0].first().fid == 2
+
+
+def test_gapped_stream_equals_batch(spark, sf001):
+    history = FolderReportHistory(tempfile.mkdtemp(prefix="forumpulse-hist-"))
+    source = os.path.join(sf001, "log_messages.parque[t]")
+    run_once(spark, source, sf001, history, tempfile.mkdtemp(prefix="forumpulse-ckpt-"), length="5 seconds", slide="10 seconds")
+    got = Counter(tuple(r) for r in stored_reports(history, spark).collect())
+    opts = rp.ReportOptions(length="5 seconds", slide="10 seconds")
+    batch = rp.forum_reports(runs.facts(spark, sf001), *dims(sf001)(spark), opts)
+    last_end = max(r[4] for r in got)
+    want = Counter(tuple(r) for r in batch.where(F.col("time") <= last_end).collect())
+    assert got == want and len(got) > 0
