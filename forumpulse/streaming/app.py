@@ -13,7 +13,8 @@ Example settings (JSON)::
 
 Dimensions are re-read every micro-batch unless ``dimension_refresh_seconds`` asks for
 a persisted copy refreshed at that interval. Passwords are never written in the settings: ``password_env`` names an environment
-variable that holds it. Instead of ``report_db`` a ``report_folder`` keeps the report
+variable that holds it. A ``"archive"`` path in ``topic`` replays a Parquet archive of
+the topic instead of subscribing to the brokers. Instead of ``report_db`` a ``report_folder`` keeps the report
 history as Parquet. Run with ``python -m forumpulse.streaming.app settings.json``.
 """
 
@@ -32,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forumpulse.settings import JdbcSettings
 from forumpulse.sinks.history import FolderReportHistory, JdbcReportHistory
 from forumpulse.sources import jdbc
-from forumpulse.sources.messages import TopicSettings, kafka_messages, message_log_lines
+from forumpulse.sources.messages import TopicSettings, archived_messages, kafka_messages, message_log_lines
 from forumpulse.streaming.dimensions import RefreshingDimensions
 from forumpulse.streaming.jobs import StreamOptions, start_report_stream
 
@@ -55,6 +56,7 @@ class ForumTrafficSettings:
     report_db: JdbcSettings | None = None
     report_folder: str | None = None
     dimension_refresh_seconds: float | None = None
+    archive: str | None = None
 
     @staticmethod
     def from_mapping(doc: Mapping, environ: Mapping[str, str] = os.environ) -> ForumTrafficSettings:
@@ -65,19 +67,20 @@ class ForumTrafficSettings:
             length=length,
             slide=None if slide == length else slide,
             delay=windows.get("delay", "10 seconds"),
-            trigger_interval=windows.get("trigger", "5 seconds"),
+            trigger_interval=windows.get("trigger", "5 seconds") or None,
             time_basis=windows.get("time_basis", "event"),
             arrival_delay=windows.get("arrival_delay", "0 seconds"),
             top_k=int(windows.get("top_k", 10)),
         )
         return ForumTrafficSettings(
-            topic=TopicSettings(brokers=doc["topic"]["brokers"], topic=doc["topic"]["topic"]),
+            topic=TopicSettings(brokers=doc["topic"].get("brokers", ""), topic=doc["topic"]["topic"]),
             options=options,
             forum_db=_db(doc["forum_db"], environ),
             checkpoint=doc["checkpoint"],
             report_db=_db(doc["report_db"], environ) if "report_db" in doc else None,
             report_folder=doc.get("report_folder"),
             dimension_refresh_seconds=doc.get("dimension_refresh_seconds"),
+            archive=doc["topic"].get("archive"),
         )
 
 
@@ -103,7 +106,11 @@ def start_forum_traffic(spark: SparkSession, settings: ForumTrafficSettings) ->
         dimensions = RefreshingDimensions(dimensions, settings.dimension_refresh_seconds)
 
     log.info("starting forum traffic reports: topic=%s forum_db=%s", settings.topic.topic_name, forum_db)
-    lines = message_log_lines(kafka_messages(spark, settings.topic))
+    if settings.archive:
+        messages = archived_messages(spark, settings.archive, topic=settings.topic.topic, streaming=True)
+    else:
+        messages = kafka_messages(spark, settings.topic)
+    lines = message_log_lines(messages)
     return start_report_stream(lines, dimensions, history, settings.checkpoint, settings.options, "forum_traffic")
 
 

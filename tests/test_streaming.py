@@ -151,3 +151,32 @@ def test_gapped_stream_equals_batch(spark, sf001):
     last_end = max(r[4] for r in got)
     want = Counter(tuple(r) for r in batch.where(F.col("time") <= last_end).collect())
     assert got == want and len(got) > 0
+
+
+def test_settings_driven_job_replays_an_archive_into_a_database(spark, sf001):
+    import uuid
+
+    from forumpulse.sinks.history import JdbcReportHistory
+    from forumpulse.sources import jdbc
+    from forumpulse.streaming.app import REPORT_COLUMN_TYPES, ForumTrafficSettings, start_forum_traffic
+
+    forum_url = f"jdbc:derby:memory:forum_{uuid.uuid4().hex[:8]};create=true"
+    stats_url = f"jdbc:derby:memory:stats_{uuid.uuid4().hex[:8]};create=true"
+    spark.read.parquet(os.path.join(sf001, "forum_sections.parquet")).write.jdbc(forum_url, jdbc.SECTION_TABLE)
+    spark.read.parquet(os.path.join(sf001, "forum_posts.parquet")).write.jdbc(forum_url, jdbc.POST_TABLE)
+    topic = spark.read.parquet(os.path.join(sf001, "log_messages.parquet")).select("topic").first()[0]
+    doc = {
+        "topic": {"archive": os.path.join(sf001, "log_messages.parque[t]"), "topic": f" {topic} "},
+        "windows": {"length": "10 seconds", "delay": "10 seconds", "trigger": None},
+        "forum_db": {"url": forum_url},
+        "report_db": {"url": stats_url},
+        "checkpoint": tempfile.mkdtemp(prefix="forumpulse-app-ckpt-"),
+    }
+    start_forum_traffic(spark, ForumTrafficSettings.from_mapping(doc, {})).awaitTermination()
+    history = JdbcReportHistory(ForumTrafficSettings.from_mapping(doc, {}).report_db, REPORT_COLUMN_TYPES)
+    got = Counter(tuple(r) for r in stored_reports(history, spark).collect())
+    max_ts = runs.facts(spark, sf001).agg(F.max("event_ts")).first()[0]
+    from forumpulse.functions.times import utc_clock_text
+
+    last_end = spark.range(1).select(utc_clock_text(F.lit(max_ts) - F.expr("INTERVAL 10 SECONDS"))).first()[0]
+    assert got == batch_reports(spark, sf001, last_end)
