@@ -38,10 +38,12 @@ RAW_FIELDS = (
 QUOTED_FIELD = r'"([^"\\]*+(?:\\++(?:"|[^"\\])[^"\\]*+)*+)"'
 
 # The combined-format line, for the JVM regex engine behind Spark's regexp functions.
+# Every token is possessive: each is followed by a space or a bracket it cannot
+# contain, so giving characters back could never help a match.
 LINE_PATTERN = (
-    r"(?s)^.*?(\S*) (\S+) (\S+) (\[[^\]]+\]) "
+    r"(?s)^.*?(\S*+) (\S++) (\S++) (\[[^\]]++\]) "
     + QUOTED_FIELD
-    + r" ([0-9]{3}) (\S+) "
+    + r" ([0-9]{3}) (\S++) "
     + QUOTED_FIELD
     + " "
     + QUOTED_FIELD
@@ -56,8 +58,11 @@ DOTTED_QUAD_AT_END = r"([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})$"
 
 
 def clean_line(text: Column) -> Column:
-    """Remove every carriage return and line feed, so a message is one line."""
-    return F.regexp_replace(text, r"[\r\n]", "")
+    """Remove every carriage return and line feed, so a message is one line.
+
+    Plain byte replacement: cheaper than a regex or ``translate`` on UTF-8 text.
+    """
+    return F.replace(F.replace(text, F.lit("\r"), F.lit("")), F.lit("\n"), F.lit(""))
 
 
 def decode_message_value(value: Column) -> Column:

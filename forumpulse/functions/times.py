@@ -11,7 +11,8 @@ VISIT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 def bracketed_time_text(time_raw: Column) -> Column:
     """Text after '[' up to the first space; NULL when the brackets hold no space."""
-    return F.nullif(F.regexp_extract(time_raw, r"^\[([^ ]*) ", 1), F.lit(""))
+    inside = F.substring(time_raw, 2, 1 << 30)
+    return F.when(F.instr(inside, " ") > 1, F.substring_index(inside, " ", 1))
 
 
 def wall_clock_timestamp(text: Column, in_fmt: str = APACHE_TIME_FORMAT) -> Column:
