@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forumpulse.functions.logline import clean_line
 from forumpulse.operators.counts import window_item_counts
@@ -20,12 +21,15 @@ from forumpulse.plans.reports import (
     tagged_reports_from,
 )
 from forumpulse.scratch import checkpointed
-from forumpulse.sinks.history import new_version
-from pyspark.sql import functions as F
+from forumpulse.sinks.history import ReportHistory, new_version
 
 
 def backfill_reports(
-    lines: DataFrame, sections: DataFrame, posts: DataFrame, history, options: ReportOptions = ReportOptions()
+    lines: DataFrame,
+    sections: DataFrame,
+    posts: DataFrame,
+    history: ReportHistory,
+    options: ReportOptions = ReportOptions(),
 ) -> DataFrame:
     """Rebuild every window the ``lines`` cover and publish it to ``history``, replacing older rows.
 

@@ -32,7 +32,7 @@ from forumpulse.plans import approx
 from forumpulse.plans import reports as rp
 from forumpulse.plans.sql_views import register_views, sql_reports
 from forumpulse.scratch import scratch_path
-from forumpulse.sinks.history import FolderReportHistory, stored_reports
+from forumpulse.sinks.history import FolderReportHistory, ReportHistory, stored_reports
 from forumpulse.sinks.tables import write_table
 from forumpulse.sources.messages import archived_messages, message_log_lines
 from forumpulse.sources.spread import spread
@@ -317,7 +317,7 @@ def run_archive_stream(spark: SparkSession, data_dir: str, options) -> DataFrame
     return _reports_or_empty(spark, history)
 
 
-def _reports_or_empty(spark: SparkSession, history) -> DataFrame:
+def _reports_or_empty(spark: SparkSession, history: ReportHistory) -> DataFrame:
     out = stored_reports(history, spark)
     if out is None:
         return spark.createDataFrame([], "report STRING, id STRING, title STRING, sum BIGINT, time STRING")

@@ -36,7 +36,7 @@ from forumpulse.plans.reports import (
     hot_articles_from,
     hot_sections_from,
 )
-from forumpulse.sinks.history import new_version
+from forumpulse.sinks.history import ReportHistory, new_version
 
 DimensionLoader = Callable[[SparkSession], tuple[DataFrame, DataFrame]]
 
@@ -99,7 +99,9 @@ def window_count_stream(lines: DataFrame, options: StreamOptions) -> DataFrame:
     return window_item_counts(windowed)
 
 
-def publish_reports(counts: DataFrame, batch_id: int, load_dimensions: DimensionLoader, history, options: StreamOptions) -> None:
+def publish_reports(
+    counts: DataFrame, batch_id: int, load_dimensions: DimensionLoader, history: ReportHistory, options: StreamOptions
+) -> None:
     """Rank one micro-batch of closed-window counts and replace those windows in ``history``."""
     counts.persist()
     try:
@@ -126,7 +128,7 @@ def window_preview(hot_sections: DataFrame) -> None:
 def start_report_stream(
     lines: DataFrame,
     load_dimensions: DimensionLoader,
-    history,
+    history: ReportHistory,
     checkpoint: str,
     options: StreamOptions = StreamOptions(),
     query_name: str | None = None,
@@ -160,7 +162,9 @@ def start_with_width(writer, spark: SparkSession, shuffle_partitions: int | None
         spark.conf.set(key, previous)
 
 
-def _publish(counts: DataFrame, batch_id: int, load_dimensions: DimensionLoader, history, options: StreamOptions) -> None:
+def _publish(
+    counts: DataFrame, batch_id: int, load_dimensions: DimensionLoader, history: ReportHistory, options: StreamOptions
+) -> None:
     publish_reports(counts, batch_id, load_dimensions, history, options)
 
 
