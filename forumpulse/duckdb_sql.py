@@ -460,3 +460,16 @@ FROM fw JOIN tree t ON try_cast(fw.section_id AS BIGINT) = t.fid
 WHERE fw.section_id <> ''
 GROUP BY fw.time, t.root_fid, t.root_name"""
 )
+
+CRAWLER_SHARE_SQL = (
+    MESSAGE_FACTS + "," + _windowed(3600).strip("\n") + "," + _CLIENT_BODY.strip("\n")
+    + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY time ORDER BY sum DESC, client_ip ASC NULLS LAST) AS rn,
+         sum(sum) OVER (PARTITION BY time) AS facts
+  FROM cli
+)
+SELECT time, client_ip AS top_client, CAST(sum AS BIGINT) AS top_visits, CAST(facts AS BIGINT) AS facts,
+       round(sum / facts, 6) AS share
+FROM ranked WHERE rn = 1"""
+)

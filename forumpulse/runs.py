@@ -380,3 +380,25 @@ def section_group_visits_job(spark: SparkSession, data_dir: str, length: str = "
         F.col("group.root_name").alias("group_name"),
         F.col("sum").cast("bigint").alias("sum"),
     )
+
+
+def crawler_share_job(spark: SparkSession, data_dir: str, length: str = "1 hour") -> DataFrame:
+    """Per window, the busiest client address and its share of the window's content visits.
+
+    A crawler-dominated window is one where a single address makes most visits; such
+    windows distort the hot lists. Ties for the busiest address go to the smallest
+    address (NULL last). Columns: time, top_client, top_visits, facts, share.
+    """
+    counts = _counts(spark, data_dir, length, (CLIENT,)).select(
+        window_time().alias("time"), F.col("item").alias("client_ip"), "sum"
+    )
+    totals = counts.groupBy("time").agg(F.sum("sum").alias("facts"))
+    order = [F.col("sum").desc(), F.col("client_ip").asc_nulls_last()]
+    top = top_k_per_window(counts, 1, "time", order)
+    return top.join(totals, "time").select(
+        "time",
+        F.col("client_ip").alias("top_client"),
+        F.col("sum").alias("top_visits"),
+        F.col("facts").cast("bigint").alias("facts"),
+        F.round(F.col("sum") / F.col("facts"), 6).alias("share"),
+    )

@@ -44,6 +44,7 @@ EXACT = [
     "sliding_forum_reports",
     "reports_without_placeholder",
     "section_group_visits",
+    "crawler_share",
 ]
 
 REPORTS = ["visit_facts", "parse_quality_counts", "daily_forum_reports", "order_clients", "file_visit_facts"]
