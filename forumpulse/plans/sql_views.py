@@ -1,9 +1,10 @@
 """The three reports as Spark SQL over temporary views, for analysts who query in SQL.
 
-:func:`register_views` names a table of windowed visit facts ``user_access_log`` and
-the dimensions ``pre_forum_forum`` and ``pre_forum_post``; the statements below then
-give the same rows as the DataFrame reports. Inside ``foreachBatch`` pass the
-micro-batch's own session, so the views stay local to that batch.
+:func:`register_views` names a table of windowed visit facts ``window_visits`` and
+the dimensions ``pre_forum_forum`` and ``pre_forum_post`` (the forum database's own
+table names); the statements below then give the same rows as the DataFrame reports.
+Inside ``foreachBatch`` pass the micro-batch's own session, so the views stay local
+to that batch.
 """
 
 from __future__ import annotations
@@ -13,39 +14,50 @@ from pyspark.sql import functions as F
 
 from forumpulse.operators.windows import window_time, with_window
 
-FACTS_VIEW = "user_access_log"
+FACTS_VIEW = "window_visits"
 SECTIONS_VIEW = "pre_forum_forum"
 POSTS_VIEW = "pre_forum_post"
 
-# Top ten sections per window; ids join as 64-bit integers and keep their text.
+# Ten most-visited sections per window; ids join as 64-bit integers and keep their text.
 HOT_SECTIONS_SPARK_SQL = f"""
-SELECT section_id, name, sum, time FROM (
-  SELECT a.section_id, b.name, count(1) AS sum, a.time,
-         row_number() OVER (PARTITION BY a.time ORDER BY count(1) DESC, a.section_id, b.name) AS rank
-  FROM {FACTS_VIEW} a JOIN {SECTIONS_VIEW} b
-    ON CASE WHEN a.section_id RLIKE '^[0-9]+$' THEN try_cast(a.section_id AS BIGINT) END = b.fid
-  WHERE a.section_id <> ''
-  GROUP BY a.section_id, b.name, a.time
-) WHERE rank <= 10
+WITH joined AS (
+  SELECT v.time, v.section_id, s.name
+  FROM {FACTS_VIEW} v
+  JOIN {SECTIONS_VIEW} s ON s.fid = IF(v.section_id RLIKE '^[0-9]+$', try_cast(v.section_id AS BIGINT), NULL)
+  WHERE v.section_id != ''
+),
+counted AS (
+  SELECT time, section_id, name, count(*) AS sum FROM joined GROUP BY time, section_id, name
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY time ORDER BY sum DESC, section_id, name) AS position FROM counted
+)
+SELECT section_id, name, sum, time FROM ranked WHERE position <= 10
 """
 
-# Top ten articles per window; every post row of a thread counts.
+# Ten most-visited articles per window; every post row of a thread counts.
 HOT_ARTICLES_SPARK_SQL = f"""
-SELECT article_id, subject, sum, time FROM (
-  SELECT a.article_id, b.subject, count(1) AS sum, a.time,
-         row_number() OVER (PARTITION BY a.time ORDER BY count(1) DESC, a.article_id, b.subject) AS rank
-  FROM {FACTS_VIEW} a JOIN {POSTS_VIEW} b
-    ON CASE WHEN a.article_id RLIKE '^[0-9]+$' THEN try_cast(a.article_id AS BIGINT) END = b.tid
-  WHERE a.article_id <> ''
-  GROUP BY a.article_id, b.subject, a.time
-) WHERE rank <= 10
+WITH joined AS (
+  SELECT v.time, v.article_id, p.subject
+  FROM {FACTS_VIEW} v
+  JOIN {POSTS_VIEW} p ON p.tid = IF(v.article_id RLIKE '^[0-9]+$', try_cast(v.article_id AS BIGINT), NULL)
+  WHERE v.article_id != ''
+),
+counted AS (
+  SELECT time, article_id, subject, count(*) AS sum FROM joined GROUP BY time, article_id, subject
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY time ORDER BY sum DESC, article_id, subject) AS position FROM counted
+)
+SELECT article_id, subject, sum, time FROM ranked WHERE position <= 10
 """
 
-# Content visits of every client per window.
+# Content visits of every client per window (NULL addresses form one group).
 CLIENT_ACTIVITY_SPARK_SQL = f"""
-SELECT client_ip, count(1) AS sum, time FROM {FACTS_VIEW}
-WHERE article_id <> '' OR section_id <> ''
-GROUP BY client_ip, time
+SELECT client_ip, count(*) AS sum, time
+FROM {FACTS_VIEW}
+WHERE section_id != '' OR article_id != ''
+GROUP BY time, client_ip
 """
 
 
