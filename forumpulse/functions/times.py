@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 APACHE_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 VISIT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+
 def bracketed_time_text(time_raw: Column) -> Column:
     """Text after '[' up to the first space; NULL when the brackets hold no space."""
     inside = F.substring(time_raw, 2, 1 << 30)

@@ -82,6 +82,10 @@ def sql_reports(spark: SparkSession) -> DataFrame:
         F.lit("hot_article").alias("report"), F.col("article_id").alias("id"), F.col("subject").alias("title"), "sum", "time"
     )
     cli = spark.sql(CLIENT_ACTIVITY_SPARK_SQL).select(
-        F.lit("client_ip_access").alias("report"), F.col("client_ip").alias("id"), F.lit(None).cast("string").alias("title"), "sum", "time"
+        F.lit("client_ip_access").alias("report"),
+        F.col("client_ip").alias("id"),
+        F.lit(None).cast("string").alias("title"),
+        "sum",
+        "time",
     )
     return sec.unionByName(art).unionByName(cli)

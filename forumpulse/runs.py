@@ -174,7 +174,9 @@ def sliding_windows_job(
     return sliding_windows(facts(spark, data_dir), length, slide).select(*WINDOW_COLUMNS)
 
 
-def gapped_windows_job(spark: SparkSession, data_dir: str, length: str = "5 seconds", slide: str = "10 seconds") -> DataFrame:
+def gapped_windows_job(
+    spark: SparkSession, data_dir: str, length: str = "5 seconds", slide: str = "10 seconds"
+) -> DataFrame:
     return gapped_windows(facts(spark, data_dir), length, slide).select(*WINDOW_COLUMNS)
 
 

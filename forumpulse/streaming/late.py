@@ -80,7 +80,9 @@ def _running_max_before(spark: SparkSession, root: str, batch_id: int):
     return row["max_event_ts"]
 
 
-def start_late_fact_audit(lines: DataFrame, root: str, checkpoint: str, options: LateAuditOptions = LateAuditOptions()) -> StreamingQuery:
+def start_late_fact_audit(
+    lines: DataFrame, root: str, checkpoint: str, options: LateAuditOptions = LateAuditOptions()
+) -> StreamingQuery:
     """Start the audit over a stream of ``line`` rows; results go under ``root/late``."""
     facts = visit_facts(structure_access_log(lines)).where(F.col("event_ts").isNotNull()).select("event_ts")
     writer = (
