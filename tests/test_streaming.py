@@ -180,3 +180,32 @@ def test_settings_driven_job_replays_an_archive_into_a_database(spark, sf001):
 
     last_end = spark.range(1).select(utc_clock_text(F.lit(max_ts) - F.expr("INTERVAL 10 SECONDS"))).first()[0]
     assert got == batch_reports(spark, sf001, last_end)
+
+
+def test_each_micro_batch_reads_the_dimensions_again(spark, sf001, staged):
+    _, _, parts = staged
+    incoming = tempfile.mkdtemp(prefix="forumpulse-incoming-")
+    history = FolderReportHistory(tempfile.mkdtemp(prefix="forumpulse-hist-"))
+    checkpoint = tempfile.mkdtemp(prefix="forumpulse-ckpt-")
+    calls = []
+
+    def load(session):
+        calls.append(1)
+        sections = forum_sections(session, sf001)
+        if len(calls) > 1:
+            sections = sections.withColumn("name", F.concat(F.lit("renamed "), F.col("name")))
+        return sections, forum_posts(session, sf001)
+
+    def run():
+        stream = message_log_lines(archived_messages(spark, incoming, streaming=True))
+        start_report_stream(stream, load, history, checkpoint, StreamOptions(trigger_interval=None)).awaitTermination()
+
+    os.link(parts[0], os.path.join(incoming, "a.parquet"))
+    run()
+    first = {r.time for r in history.read(spark, "hot_section").collect()}
+    os.link(parts[3], os.path.join(incoming, "b.parquet"))
+    run()
+    rows = history.read(spark, "hot_section").collect()
+    assert len(calls) >= 2
+    assert any(r.name.startswith("renamed ") for r in rows if r.time not in first)
+    assert all(not r.name.startswith("renamed ") for r in rows if r.time in first)
