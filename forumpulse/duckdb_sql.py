@@ -473,3 +473,11 @@ SELECT time, client_ip AS top_client, CAST(sum AS BIGINT) AS top_visits, CAST(fa
        round(sum / facts, 6) AS share
 FROM ranked WHERE rn = 1"""
 )
+
+HOURLY_FAILED_REQUESTS_SQL = (
+    MESSAGE_FACTS
+    + """,
+failed AS (SELECT event_ts, substr(status, 1, 1) || 'xx' AS status_class FROM derived WHERE status <> '200'),"""
+    + _windowed(3600, source="failed").strip("\n")
+    + "\nSELECT time, status_class, count(*) AS requests FROM fw GROUP BY time, status_class"
+)

@@ -404,3 +404,17 @@ def crawler_share_job(spark: SparkSession, data_dir: str, length: str = "1 hour"
         F.col("facts").cast("bigint").alias("facts"),
         F.round(F.col("sum") / F.col("facts"), 6).alias("share"),
     )
+
+
+def hourly_failed_requests_job(spark: SparkSession, data_dir: str, length: str = "1 hour") -> DataFrame:
+    """Per window and status class ('2xx' … '5xx'), parsed requests whose status is not 200.
+
+    These are the requests the visit reports leave out (partial content, not-modified,
+    missing pages, server errors). Requests whose logged time does not parse fall in
+    no window. Columns: time, status_class, requests.
+    """
+    failed = fx.normalize_log_times(parsed_records(spark, data_dir).where(F.col("status") != "200"))
+    status_class = F.concat(F.substring("status", 1, 1), F.lit("xx"))
+    windowed = with_window(failed.select("event_ts", status_class.alias("status_class")), length)
+    counts = windowed.groupBy("window", "status_class").agg(F.count(F.lit(1)).alias("requests"))
+    return counts.select(window_time().alias("time"), "status_class", "requests")

@@ -45,6 +45,7 @@ EXACT = [
     "reports_without_placeholder",
     "section_group_visits",
     "crawler_share",
+    "hourly_failed_requests",
 ]
 
 REPORTS = ["visit_facts", "parse_quality_counts", "daily_forum_reports", "order_clients", "file_visit_facts"]
