@@ -125,3 +125,16 @@ def test_app_settings_take_passwords_from_the_environment():
     assert settings.options.slide == "5 seconds" and settings.options.delay == "30 seconds"
     assert settings.forum_db.properties()["password"] == "made-up-pw"
     assert "made-up-pw" not in repr(settings) and "made-up-pw" not in str(settings.forum_db)
+
+
+def test_command_line_writes_a_job_result(spark, sf001):
+    from forumpulse.__main__ import available_jobs, main
+
+    assert "daily_forum_reports" in available_jobs()
+    out = os.path.join(tempfile.mkdtemp(prefix="forumpulse-cli-"), "hot")
+    assert main(["hot_articles", sf001, out, "--length", "1 day"], spark=spark) == 0
+    from forumpulse import runs
+
+    want = Counter(tuple(r) for r in runs.hot_articles_job(spark, sf001, length="1 day").collect())
+    assert Counter(tuple(r) for r in spark.read.parquet(out).collect()) == want
+    assert main(["no_such_job", sf001, out], spark=spark) == 2
