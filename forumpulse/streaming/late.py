@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,10 +40,26 @@ class LateAuditOptions:
     shuffle_partitions: int | None = None
 
 
-def _audit_batch(facts: DataFrame, batch_id: int, root: str, options: LateAuditOptions) -> None:
+class _Audit:
+    """The foreachBatch function; remembers the last running maximum to skip re-reading it."""
+
+    def __init__(self, root: str, options: LateAuditOptions):
+        self.root = root
+        self.options = options
+        self.last: tuple[int, object] | None = None
+
+    def __call__(self, facts: DataFrame, batch_id: int) -> None:
+        if self.last is not None and self.last[0] == batch_id - 1:
+            previous = self.last[1]
+        else:
+            previous = _running_max_before(facts.sparkSession, self.root, batch_id)
+        running = _audit_batch(facts, batch_id, self.root, self.options, previous)
+        self.last = (batch_id, running)
+
+
+def _audit_batch(facts: DataFrame, batch_id: int, root: str, options: LateAuditOptions, previous):
     spark = facts.sparkSession
     attempt = uuid.uuid4().hex[:12]
-    previous = _running_max_before(spark, root, batch_id)
     facts.persist()
     try:
         batch_max = facts.agg(F.max("event_ts")).first()[0]
@@ -61,6 +76,7 @@ def _audit_batch(facts: DataFrame, batch_id: int, root: str, options: LateAuditO
         spark.createDataFrame([(batch_id, running)], MARK_SCHEMA).write.mode("errorifexists").parquet(
             f"{root}/watermark/batch={batch_id}/attempt={attempt}"
         )
+        return running
     finally:
         facts.unpersist()
 
@@ -87,7 +103,7 @@ def start_late_fact_audit(
     facts = visit_facts(structure_access_log(lines)).where(F.col("event_ts").isNotNull()).select("event_ts")
     writer = (
         facts.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(partial(_audit, root=root, options=options))
+        .foreachBatch(_Audit(root, options))
     )
     if options.trigger_interval:
         writer = writer.trigger(processingTime=options.trigger_interval)
@@ -96,10 +112,6 @@ def start_late_fact_audit(
     return start_with_width(writer, lines.sparkSession, options.shuffle_partitions)
 
 
-def _audit(facts: DataFrame, batch_id: int, root: str, options: LateAuditOptions) -> None:
-    _audit_batch(facts, batch_id, root, options)
-
-
 def late_facts_per_window(spark: SparkSession, root: str) -> DataFrame:
     """Late facts per window over all audited batches: (time, late_facts)."""
     try:
