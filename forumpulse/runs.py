@@ -44,6 +44,7 @@ FACT_COLUMNS = ("client_ip", "visit_time", "section_id", "article_id", "event_ts
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message archive of the log topic (Parquet, message-queue layout), spread over the cores when small."""
     return spread(archived_messages(spark, table_path(data_dir, "log_messages")))
 
 
@@ -53,10 +54,12 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facts(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = POSITION) -> DataFrame:
+    """Visit facts of every message, carrying the ``keep`` columns (partition and offset by default)."""
     return fx.visit_facts(records(spark, data_dir), keep)
 
 
 def parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access records of the messages whose line parses."""
     return records(spark, data_dir).where(F.col("is_parsed"))
 
 
@@ -136,24 +139,29 @@ VISIT_COLUMNS = (*POSITION, "client_ip", "section_id", "article_id", "event_ts")
 
 
 def section_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts whose section id is not '' (placeholders, with id '0', included)."""
     return fx.section_visits(facts(spark, data_dir)).select(*VISIT_COLUMNS)
 
 
 def article_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts whose article id is not '' (placeholders included)."""
     return fx.article_visits(facts(spark, data_dir)).select(*VISIT_COLUMNS)
 
 
 def content_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts that carry a section id or an article id, each once."""
     return fx.content_visits(facts(spark, data_dir)).select(*VISIT_COLUMNS)
 
 
 def join_section_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Section visits with the section name; visits to unknown sections drop out."""
     visits = fx.section_visits(facts(spark, data_dir))
     joined = join_section_names(visits, forum_sections(spark, data_dir))
     return joined.select(*POSITION, "client_ip", "section_id", "event_ts", "name")
 
 
 def join_article_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article visits joined to every post of their thread, with pid and subject."""
     visits = fx.article_visits(facts(spark, data_dir))
     joined = join_article_titles(visits, forum_posts(spark, data_dir))
     return joined.select(*POSITION, "pid", "client_ip", "article_id", "event_ts", "subject")
@@ -165,22 +173,26 @@ WINDOW_COLUMNS = (*POSITION, "event_ts", "window_start", "window_end")
 
 
 def tumbling_windows_job(spark: SparkSession, data_dir: str, length: str = "10 seconds") -> DataFrame:
+    """The one fixed-length window holding each timed fact."""
     return tumbling_windows(facts(spark, data_dir), length).select(*WINDOW_COLUMNS)
 
 
 def sliding_windows_job(
     spark: SparkSession, data_dir: str, length: str = "10 seconds", slide: str = "5 seconds"
 ) -> DataFrame:
+    """Every overlapping window holding each timed fact."""
     return sliding_windows(facts(spark, data_dir), length, slide).select(*WINDOW_COLUMNS)
 
 
 def gapped_windows_job(
     spark: SparkSession, data_dir: str, length: str = "5 seconds", slide: str = "10 seconds"
 ) -> DataFrame:
+    """Facts in the last ``length`` of each ``slide`` period, with that window."""
     return gapped_windows(facts(spark, data_dir), length, slide).select(*WINDOW_COLUMNS)
 
 
 def stamp_reports_job(spark: SparkSession, data_dir: str, length: str = "10 seconds") -> DataFrame:
+    """Each window with facts, with the time text all its report rows carry."""
     return stamp_reports(with_window(facts(spark, data_dir), length))
 
 
@@ -198,18 +210,21 @@ def window_visit_counts_job(spark: SparkSession, data_dir: str, length: str = "1
 
 
 def section_counts_job(spark: SparkSession, data_dir: str, length: str = "10 seconds") -> DataFrame:
+    """Joined section visits per window, section id and name, unranked."""
     counts = _counts(spark, data_dir, length, (SECTION,))
     out = rp.section_counts_from(counts, forum_sections(spark, data_dir))
     return out.select(window_time().alias("time"), "section_id", "name", "sum")
 
 
 def article_counts_job(spark: SparkSession, data_dir: str, length: str = "10 seconds") -> DataFrame:
+    """Joined article visits per window, article id and subject, unranked; post rows multiply visits."""
     counts = _counts(spark, data_dir, length, (ARTICLE,))
     out = rp.article_counts_from(counts, forum_posts(spark, data_dir))
     return out.select(window_time().alias("time"), "article_id", "subject", "sum")
 
 
 def client_counts_job(spark: SparkSession, data_dir: str, length: str = "10 seconds") -> DataFrame:
+    """Content visits per window and client address (NULL is one group)."""
     counts = _counts(spark, data_dir, length, (CLIENT,))
     return rp.client_counts_from(counts).select(window_time().alias("time"), "client_ip", "sum")
 
@@ -238,21 +253,25 @@ def _dims(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def hot_sections_job(spark: SparkSession, data_dir: str, length: str = "10 seconds") -> DataFrame:
+    """Per window, the ten most-visited sections with their names."""
     opts = rp.ReportOptions(length=length)
     return rp.hot_sections(facts(spark, data_dir), forum_sections(spark, data_dir), opts)
 
 
 def hot_articles_job(spark: SparkSession, data_dir: str, length: str = "10 seconds") -> DataFrame:
+    """Per window, the ten most-visited articles with their titles, counting every post row."""
     opts = rp.ReportOptions(length=length)
     return rp.hot_articles(facts(spark, data_dir), forum_posts(spark, data_dir), opts)
 
 
 def hot_articles_distinct_titles_job(spark: SparkSession, data_dir: str, length: str = "10 seconds") -> DataFrame:
+    """Per window, the ten most-visited articles counting each distinct title once per visit."""
     opts = rp.ReportOptions(length=length, distinct_titles=True)
     return rp.hot_articles(facts(spark, data_dir), forum_posts(spark, data_dir), opts)
 
 
 def client_activity_job(spark: SparkSession, data_dir: str, length: str = "10 seconds") -> DataFrame:
+    """Per window, the content visits of every client address."""
     return rp.client_activity(facts(spark, data_dir), rp.ReportOptions(length=length))
 
 
