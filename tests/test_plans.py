@@ -10,8 +10,10 @@ def plan_text(df):
 
 
 def test_line_regex_is_evaluated_once(spark, sf01):
-    plan = plan_text(runs.hot_sections_job(spark, sf01))
-    assert plan.count("regexp_replace(line") + plan.count("regexp_replace(regexp_replace(cast(value") <= 1
+    marker = "(?s)^.*?"
+    for job in (runs.hot_sections_job, runs.visit_facts_job, runs.parse_quality_counts_job):
+        optimized = job(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.count(marker) == 1
 
 
 def test_scan_reads_only_needed_columns(spark, sf01):
