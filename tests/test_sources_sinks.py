@@ -138,3 +138,17 @@ def test_command_line_writes_a_job_result(spark, sf001):
     want = Counter(tuple(r) for r in runs.hot_articles_job(spark, sf001, length="1 day").collect())
     assert Counter(tuple(r) for r in spark.read.parquet(out).collect()) == want
     assert main(["no_such_job", sf001, out], spark=spark) == 2
+
+
+def test_kafka_reader_needs_only_the_connector(spark):
+    from forumpulse.sources.messages import kafka_messages
+
+    settings = TopicSettings("broker-1:9092", " forum-access ", min_partitions=8)
+    try:
+        kafka_messages(spark, settings)
+    except Exception as err:
+        # Without Spark's Kafka connector on the class path the source cannot be found;
+        # everything before that point (options, topic, group) is built.
+        assert "kafka" in str(err).lower()
+    else:
+        pytest.skip("Kafka connector present; nothing to check without a broker")
