@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.operators.joins import join_article_titles
+from forumpulse.functions.request import numeric_id
+from forumpulse.operators.joins import attach_titles, title_weights
 from forumpulse.operators.ranking import top_k_per_window
 from forumpulse.operators.windows import window_time, with_window
 
@@ -18,13 +19,11 @@ from forumpulse.operators.windows import window_time, with_window
 # small counts are kept as exact lists of hashed coupons.
 DISTINCT_LG_K = 14
 
-# Items tracked by the frequent-items sketch per window; its count error stays below
-# about 3.5 / TRACKED_ITEMS of the window's rows (under 0.05%).
+# Items tracked by the frequent-items sketch per window and class; its count error
+# stays below about 3.5 / TRACKED_ITEMS of the rows it saw (under 0.05%). All tracked
+# items are read back as candidates.
 TRACKED_ITEMS = 8192
 
-# Extra candidates read from the sketch, so ties at the last rank are decided by id and title.
-CANDIDATE_SLACK = 40
-
 
 def approx_distinct_clients(visits: DataFrame, length: str = "1 hour") -> DataFrame:
     """Per window: estimated distinct non-NULL client addresses and the exact fact count."""
@@ -38,22 +37,29 @@ def approx_distinct_clients(visits: DataFrame, length: str = "1 hour") -> DataFr
 def approx_hot_articles(article_visits: DataFrame, posts: DataFrame, length: str = "1 hour", k: int = 10) -> DataFrame:
     """Per window, the ``k`` (article_id, subject) pairs with the highest estimated joined-row counts.
 
-    Every visit is joined to every post of its thread, as the exact report counts it,
-    and a frequent-items sketch per window estimates each pair's count from above.
-    A pair is encoded as ``article_id + ' ' + subject``; ids are digits, so the first
-    space splits it back.
+    A pair's count is its article's visits ``v`` times the number ``w`` of that
+    thread's posts with that subject. Visits are joined only to per-thread totals
+    (one row per thread, so no visit is multiplied), and articles are grouped into
+    classes of threads of similar size (post counts within a factor of two). One
+    frequent-items sketch per window and class estimates ``v`` from above with an
+    error of at most ε times the class's visits; times ``w`` that is at most 2ε times
+    the window's joined rows, so with ε under 0.0005 every estimate lies within 0.001
+    of them. Articles the sketch drops have counts below that error, so no pair that
+    clearly belongs in the top ``k`` is lost. Candidates are then expanded to
+    (article_id, subject) pairs with exact post weights and ranked.
     """
-    joined = join_article_titles(article_visits, posts)
-    keyed = with_window(joined, length).select("window", F.concat_ws(" ", "article_id", "subject").alias("pair"))
-    sketch = F.expr(f"approx_top_k(pair, {k + CANDIDATE_SLACK}, {TRACKED_ITEMS})")
-    tops = keyed.groupBy("window").agg(sketch.alias("top"))
-    pairs = tops.select(window_time().alias("time"), F.inline("top"))
-    article_id = F.substring_index(F.col("item"), " ", 1)
-    split = pairs.select(
-        "time",
-        article_id.alias("article_id"),
-        F.expr("substr(item, length(substring_index(item, ' ', 1)) + 2)").alias("subject"),
-        F.col("count").alias("sum"),
+    weights = title_weights(posts, "tid", "subject")
+    totals = weights.groupBy("_dim_key").agg(F.sum("_weight").alias("_posts"))
+    keyed = article_visits.select("*", numeric_id(F.col("article_id")).alias("_key"))
+    sized = keyed.join(totals, F.col("_key") == F.col("_dim_key"), "inner").select(
+        "event_ts", "article_id", F.floor(F.log2(F.col("_posts"))).cast("int").alias("_size_class")
+    )
+    sketch = F.expr(f"approx_top_k(article_id, {TRACKED_ITEMS}, {TRACKED_ITEMS})")
+    per_class = with_window(sized, length).groupBy("window", "_size_class").agg(sketch.alias("top"))
+    candidates = per_class.select("window", F.inline("top")).select(
+        "window", F.col("item").alias("article_id"), F.col("count").alias("visits")
     )
+    pairs = attach_titles(candidates.withColumnRenamed("visits", "sum"), "article_id", weights, "subject")
     order = [F.col("sum").desc(), F.col("article_id").asc(), F.col("subject").asc()]
-    return top_k_per_window(split, k, "time", order).select("article_id", "subject", "sum", "time")
+    ranked = top_k_per_window(pairs.select("*", window_time().alias("time")), k, "time", order)
+    return ranked.select("article_id", "subject", F.col("sum").cast("bigint").alias("sum"), "time")
