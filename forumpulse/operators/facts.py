@@ -13,7 +13,7 @@ from forumpulse.functions.times import (
     utc_clock_text,
     wall_clock_timestamp,
 )
-from forumpulse.operators.structure import successful_requests
+from forumpulse.operators.structure import structure_access_log, successful_requests
 
 # The fact that stands for a successful request without a usable time or content id.
 PLACEHOLDER_CLIENT_IP = "0.0.0.0"
@@ -21,6 +21,22 @@ PLACEHOLDER_VISIT_TIME = "0000-00-00 00:00:00"
 PLACEHOLDER_ID = "0"
 
 
+# Every line whose record has status 200 holds this text: the request's closing quote,
+# a space, the status and a space. Lines without it cannot become facts.
+SUCCESS_MARK = '" 200 '
+
+
+def facts_from_lines(lines: DataFrame, keep: tuple[str, ...] = (), line_col: str = "line") -> DataFrame:
+    """Visit facts straight from cleaned lines, skipping the regex for lines that cannot succeed.
+
+    The byte search for :data:`SUCCESS_MARK` is a necessary condition of a status-200
+    record, so dropping lines without it changes no fact and spares the line regex
+    for every other line.
+    """
+    possible = lines.where(F.instr(F.col(line_col), SUCCESS_MARK) > 0)
+    return visit_facts(structure_access_log(possible, line_col), keep)
+
+
 def split_requests(records: DataFrame) -> DataFrame:
     """Add method, uri and protocol when the request splits into exactly three parts."""
     req = F.col("request")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from forumpulse.functions.logline import clean_line
 from forumpulse.operators.counts import window_item_counts
-from forumpulse.operators.facts import visit_facts
-from forumpulse.operators.structure import structure_access_log
+from forumpulse.operators.facts import facts_from_lines
 from forumpulse.operators.windows import window_time, with_window
 from forumpulse.plans.reports import (
     CLIENT_IP_ACCESS,
@@ -38,7 +37,7 @@ def backfill_reports(
     list of covered windows are cut from the same stored counts. Returns the
     published rows as one tagged table (report, id, title, sum, time).
     """
-    facts = visit_facts(structure_access_log(lines.select(clean_line(F.col("line")).alias("line"))))
+    facts = facts_from_lines(lines.select(clean_line(F.col("line")).alias("line")))
     counts = checkpointed(window_item_counts(with_window(facts, options.length, options.slide)))
     reports = {
         HOT_SECTION: hot_sections_from(counts, sections, options.top_k),

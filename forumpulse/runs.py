@@ -55,7 +55,7 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facts(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = POSITION) -> DataFrame:
     """Visit facts of every message, carrying the ``keep`` columns (partition and offset by default)."""
-    return fx.visit_facts(records(spark, data_dir), keep)
+    return fx.facts_from_lines(message_log_lines(messages(spark, data_dir)), keep)
 
 
 def parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def parse_quality_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_visit_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit facts of every collected log-file line, written as a table and read back."""
     lines = spread(log_files(spark, data_dir)).select("file_path", "line_no", clean_line(F.col("line")).alias("line"))
-    out = fx.visit_facts(structure_access_log(lines), ("file_path", "line_no"))
+    out = fx.facts_from_lines(lines, ("file_path", "line_no"))
     return write_table(out.select("file_path", "line_no", *FACT_COLUMNS), "file_visit_facts")
 
 

@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forumpulse.operators.counts import window_item_counts
-from forumpulse.operators.facts import visit_facts
-from forumpulse.operators.structure import structure_access_log
+from forumpulse.operators.facts import facts_from_lines
 from forumpulse.operators.windows import window_time, with_window
 from forumpulse.plans.reports import (
     CLIENT_IP_ACCESS,
@@ -84,10 +83,10 @@ def window_count_stream(lines: DataFrame, options: StreamOptions) -> DataFrame:
         lines = lines.repartition(options.parse_partitions)
     if options.time_basis == "arrival":
         timed = lines.withWatermark("arrival", options.arrival_delay)
-        facts = visit_facts(structure_access_log(timed), ("arrival",))
+        facts = facts_from_lines(timed, ("arrival",))
         windowed = with_window(facts, options.length, options.slide, "arrival", keep_period=True)
     elif options.time_basis == "event":
-        facts = visit_facts(structure_access_log(lines)).observe(
+        facts = facts_from_lines(lines).observe(
             FACT_METRICS,
             F.count(F.lit(1)).alias("facts"),
             F.count_if(F.col("event_ts").isNull()).alias("untimed_facts"),

@@ -21,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forumpulse.operators.facts import visit_facts
-from forumpulse.operators.structure import structure_access_log
+from forumpulse.operators.facts import facts_from_lines
 from forumpulse.operators.windows import interval, window_time, with_window
 from forumpulse.streaming.jobs import start_with_width
 
@@ -100,7 +99,7 @@ def start_late_fact_audit(
     lines: DataFrame, root: str, checkpoint: str, options: LateAuditOptions = LateAuditOptions()
 ) -> StreamingQuery:
     """Start the audit over a stream of ``line`` rows; results go under ``root/late``."""
-    facts = visit_facts(structure_access_log(lines)).where(F.col("event_ts").isNotNull()).select("event_ts")
+    facts = facts_from_lines(lines).where(F.col("event_ts").isNotNull()).select("event_ts")
     writer = (
         facts.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(_Audit(root, options))

@@ -17,9 +17,16 @@ def test_line_regex_is_evaluated_once(spark, sf01):
 
 
 def test_scan_reads_only_needed_columns(spark, sf01):
+    import re
+
     plan = plan_text(runs.client_activity_job(spark, sf01))
-    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "log_messages" in line][0]
-    assert "ReadSchema: struct<value:binary>" in scan
+    schemas = re.findall(r"log_messages\.parquet\][^\n]*ReadSchema: (struct<[^>]*>)", plan)
+    assert schemas == ["struct<value:binary>"]
+
+
+def test_success_filter_runs_in_the_scan(spark, sf01):
+    plan = plan_text(runs.hot_sections_job(spark, sf01))
+    assert "DataFilters: [isnotnull(value" in plan and '" 200 ) > 0)' in plan
 
 
 def test_reports_run_without_python(spark, sf01):
