@@ -26,14 +26,26 @@ PLACEHOLDER_ID = "0"
 SUCCESS_MARK = '" 200 '
 
 
-def facts_from_lines(lines: DataFrame, keep: tuple[str, ...] = (), line_col: str = "line") -> DataFrame:
+def may_succeed(text: Column) -> Column:
+    """False only for text that cannot hold a status-200 record, before or after cleaning.
+
+    Text without CR or LF is unchanged by cleaning, so the mark decides; text with
+    them is kept, since removing a line break could complete the mark.
+    """
+    return (F.instr(text, SUCCESS_MARK) > 0) | (F.instr(text, "\r") > 0) | (F.instr(text, "\n") > 0)
+
+
+def facts_from_lines(
+    lines: DataFrame, keep: tuple[str, ...] = (), line_col: str = "line", prefiltered: bool = False
+) -> DataFrame:
     """Visit facts straight from cleaned lines, skipping the regex for lines that cannot succeed.
 
     The byte search for :data:`SUCCESS_MARK` is a necessary condition of a status-200
     record, so dropping lines without it changes no fact and spares the line regex
-    for every other line.
+    for every other line. ``prefiltered`` says the caller already applied
+    :func:`may_succeed` to the raw text, which is cheaper as it needs no cleaning.
     """
-    possible = lines.where(F.instr(F.col(line_col), SUCCESS_MARK) > 0)
+    possible = lines if prefiltered else lines.where(F.instr(F.col(line_col), SUCCESS_MARK) > 0)
     return visit_facts(structure_access_log(possible, line_col), keep)
 
 

@@ -55,7 +55,8 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facts(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = POSITION) -> DataFrame:
     """Visit facts of every message, carrying the ``keep`` columns (partition and offset by default)."""
-    return fx.facts_from_lines(message_log_lines(messages(spark, data_dir)), keep)
+    candidates = messages(spark, data_dir).where(fx.may_succeed(F.col("value").cast("string")))
+    return fx.facts_from_lines(message_log_lines(candidates), keep, prefiltered=True)
 
 
 def parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:

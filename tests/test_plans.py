@@ -26,7 +26,8 @@ def test_scan_reads_only_needed_columns(spark, sf01):
 
 def test_success_filter_runs_in_the_scan(spark, sf01):
     plan = plan_text(runs.hot_sections_job(spark, sf01))
-    assert "DataFilters: [isnotnull(value" in plan and '" 200 ) > 0)' in plan
+    scan = plan[plan.index("FileScan parquet [value"):]
+    assert "DataFilters: [" in scan and 'instr(cast(value' in scan and '" 200 ) > 0)' in scan
 
 
 def test_reports_run_without_python(spark, sf01):
