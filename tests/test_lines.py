@@ -123,3 +123,22 @@ def test_session_zone_does_not_move_times(spark):
         assert row.u == int(dt.datetime(2024, 3, 10, 2, 30, tzinfo=dt.timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_success_prefilter_keeps_every_possible_fact(spark):
+    from forumpulse.functions.logline import decode_message_value
+    from forumpulse.operators.facts import facts_from_lines, may_succeed
+
+    # Made-up messages: a line break inside the status mark, a plain success, and a 304.
+    raw = [
+        (1, bytearray(BASE.replace('" 200 ', '"\n 200 ').encode())),
+        (2, bytearray(BASE.encode())),
+        (3, bytearray(variant(" 200 ", " 304 ").encode())),
+    ]
+    df = spark.createDataFrame(raw, "id INT, value BINARY")
+    kept = df.where(may_succeed(F.col("value").cast("string")))
+    lines = kept.select("id", decode_message_value(F.col("value")).alias("line"))
+    got = sorted(r.id for r in facts_from_lines(lines, ("id",), prefiltered=True).collect())
+    full = df.select("id", decode_message_value(F.col("value")).alias("line"))
+    assert got == sorted(r.id for r in visit_facts(structure_access_log(full), ("id",)).collect()) == [1, 2]
+    assert sorted(r.id for r in kept.collect()) == [1, 2]
