@@ -71,14 +71,17 @@ def client_counts_from(counts: DataFrame) -> DataFrame:
 
 
 def hot_sections_from(counts: DataFrame, sections: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most-visited sections per window: (section_id, name, sum, time)."""
     return ranked(section_counts_from(counts, sections), "section_id", "name", k)
 
 
 def hot_articles_from(counts: DataFrame, posts: DataFrame, k: int = 10, distinct_titles: bool = False) -> DataFrame:
+    """The ``k`` most-visited articles per window: (article_id, subject, sum, time)."""
     return ranked(article_counts_from(counts, posts, distinct_titles), "article_id", "subject", k)
 
 
 def client_activity_from(counts: DataFrame) -> DataFrame:
+    """Every client's content visits per window: (client_ip, sum, time)."""
     return client_counts_from(counts).select("client_ip", "sum", window_time().alias("time"))
 
 
