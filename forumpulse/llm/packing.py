@@ -32,6 +32,11 @@ END_OF_DOCUMENT = 1
 VOCABULARY = "word_bpe_49k.json"
 PIECE_SCHEMA = "doc_id long, text_key long, piece int, start long, length long, ids_crc32 long"
 RANKED_TOGETHER = 100_000
+KEPT_WORDS = 800_000
+LATIN_END = "\u0250"
+#: Byte-level vocabularies write printable bytes as themselves and number the others from 256 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 
 @lru_cache(maxsize=1)
@@ -44,10 +49,17 @@ def token_table(definition: str) -> WordTable:
     def ids(word: str) -> bytes:
         if word[-1:] in (".", ",") and word[-2:-1].isalpha():
             return table[word[:-1]] + table[word[-1]]
-        found = tokenizer.encode(word, add_special_tokens=False).ids if word else []
+        if word.isalpha() and max(word) < LATIN_END:
+            # A plain word in Latin letters is one token sequence of the model; normalizing it is lower-casing.
+            small = word.lower()
+            if small != word:
+                return table[small]
+            found = [t.id for t in tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))]
+        else:
+            found = tokenizer.encode(word, add_special_tokens=False).ids if word else []
         return struct.pack(f"<{len(found)}I", *found)
 
-    table = WordTable(ids)
+    table = WordTable(ids, KEPT_WORDS)
     return table
 
 
