@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.llm.text import ROW_KEY, groups_by_size, map_rows, plain_word_hashes, text_key
+from forumpulse.llm.text import ROW, groups_by_size, map_rows, plain_word_hashes, row_key_of, text_key, with_row_key
 
 MASKS = ((0, 1, 2, 3, 6, 7), (0, 1, 3, 5, 6, 7))
 SPAN = 8
@@ -150,7 +150,5 @@ def passages_in(batch: pa.RecordBatch, items: ItemSeeds) -> dict[str, list]:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a passage of a test item."""
-    found = contaminated_passages(docs, benchmark).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    keyed = docs.withColumn(ROW_KEY, text_key())
-    same = keyed["doc_id"].cast("long").eqNullSafe(found["_id"]) & (keyed[ROW_KEY] == found["_key"])
-    return keyed.join(found, same, "left_anti").drop(ROW_KEY)
+    found = contaminated_passages(docs, benchmark)
+    return with_row_key(docs).join(found.select(row_key_of(found)).distinct(), ROW, "left_anti").select(docs.columns)

@@ -22,15 +22,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.llm.text import ROW_KEY, map_rows, text_key, word_hashes
-from forumpulse.scratch import checkpointed
+from forumpulse.llm.text import ROW, map_rows, row_key_of, stored, text_key, with_row_key, word_hashes
 
 MIN_WORDS = 3
 MIN_WORDS_EDITED = 10
 END_WORDS = (5, 7, 10, 15, 22, 33, 50, 75, 112, 168, 252)
 POSITION = ("doc_id", "text_key", "line_no")
-LINE_SCHEMA = "doc_id long, text_key long, line_no int, line_key binary, ends array<long>"
-VARIANT_SCHEMA = "doc_id long, text_key long, line_no int, line_key binary, words string, variants array<long>"
+LAST = (1 << 63) - 1
+LINE_SCHEMA = "doc_id long, text_key long, line_no int, line_key binary, ends array<struct<key: long, length: int, tail: boolean>>"
+CANDIDATE_SCHEMA = "doc_id long, line_no int, line_key binary, words string, whole long, first int, rests array<long>"
 
 
 def earliest() -> Column:
@@ -58,15 +58,16 @@ def light_lines(docs: DataFrame, min_words: int, min_words_edited: int) -> DataF
     return map_rows(docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text"), rows, LINE_SCHEMA)
 
 
-def end_keys(words: list[str]) -> list[int]:
-    """Keys of the first and last words, up to half the line.
+def end_keys(words: list[str]) -> list[dict[str, int]]:
+    """Keys of the first and last words, up to half the line, with their number and side.
 
     Lines one edit apart have lengths n and n or n + 1; both take the end length of n.
     """
     keys = []
     for length in {end_length(len(words)), end_length(len(words) - 1)} - {0}:
-        for side, end in enumerate((words[:length], words[-length:])):
-            keys.append(xxhash.xxh64_intdigest(" ".join(end).encode("utf-8", "surrogatepass"), 2 * length + side) - (1 << 63))
+        for tail, end in ((False, words[:length]), (True, words[-length:])):
+            key = xxhash.xxh64_intdigest(" ".join(end).encode("utf-8", "surrogatepass"), 2 * length + tail) - (1 << 63)
+            keys.append({"key": key, "length": length, "tail": tail})
     return keys
 
 
@@ -74,49 +75,50 @@ def end_length(n: int) -> int:
     return max((k for k in END_WORDS if 2 * k <= n), default=0)
 
 
-def deletion_keys(words: list[str]) -> np.ndarray:
+def deletion_keys(words: list[str], first: int, stop: int) -> tuple[int, int, np.ndarray]:
     """Hashed keys of a line's deletion neighbourhood.
 
-    First the key of the whole line, then for each word the key of the rest without regard to
-    the place left out, then for each word the key of the rest and the place.
+    The key of the whole line, the first place left out, and for each word from ``first`` to
+    ``stop`` the key of the line without it.
     """
     hashes = word_hashes(words)
     n = len(hashes)
     with np.errstate(over="ignore"):
-        powers = np.cumprod(np.full(n + 1, 0x9E3779B97F4A7C15, np.uint64))
-        before = np.r_[np.uint64(0), np.cumsum(hashes * powers[:n], dtype=np.uint64)]
-        moved = np.r_[np.uint64(0), np.cumsum(hashes[1:] * powers[: n - 1], dtype=np.uint64)]
-        rest = before[:n] + (moved[n - 1] - moved[:n])
-        return np.r_[before[n], rest, mixed(rest + np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))].view(np.int64)
-
-
-def mixed(keys: np.ndarray) -> np.ndarray:
-    keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
-    return keys ^ (keys >> np.uint64(29))
+        powers = np.cumprod(np.full(n, 0x9E3779B97F4A7C15, np.uint64))
+        before = np.r_[np.uint64(0), np.cumsum(hashes * powers, dtype=np.uint64)]
+        moved = np.r_[np.uint64(0), np.cumsum(hashes[1:] * powers[:-1], dtype=np.uint64)]
+        rests = (before[:n] + (moved[n - 1] - moved[:n]))[first:stop]
+    return int(before[n].view(np.int64)), first, rests.view(np.int64)
 
 
 def with_variants(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    """The words and the deletion neighbourhood of each candidate line, read from its document."""
-    wanted = candidates.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("line_no", "line_key")).alias("lines"))
+    """The words and the deletion neighbourhood of each candidate line, read from its document.
+
+    Words that the line shares with a partner at its beginning or end are not the edited ones,
+    so only those after ``shared_head`` or before ``shared_tail`` are left out in turn.
+    """
+    wanted = candidates.groupBy(*row_key_of(candidates)).agg(
+        F.collect_list(F.struct("line_no", "line_key", "shared_head", "shared_tail")).alias("lines")
+    )
 
     def rows(batch: pa.RecordBatch) -> dict[str, list]:
-        row, numbers, keys, words_of, variants = [], [], [], [], []
+        found = {name: [] for name in ("line_no", "line_key", "words", "whole", "first", "rests")}
+        row = []
         for i, (text, lines) in enumerate(zip(batch.column("text").to_pylist(), batch.column("lines").to_pylist(), strict=True)):
             split = (text or "").split("\n")
             for line in lines:
                 words = split[line["line_no"]].split()
+                head, tail = line["shared_head"], line["shared_tail"]
+                first = 0 if head is None or tail is not None else head
+                stop = len(words) if tail is None or head is not None else len(words) - tail
                 row.append(i)
-                numbers.append(line["line_no"])
-                keys.append(line["line_key"])
-                words_of.append(" ".join(words))
-                variants.append(deletion_keys(words))
-        of = pa.array(row, pa.int64())
-        ids, texts = batch.column("doc_id").take(of), batch.column("text_key").take(of)
-        return {"doc_id": ids, "text_key": texts, "line_no": numbers, "line_key": keys, "words": words_of, "variants": variants}
+                keys = (line["line_no"], line["line_key"], " ".join(words), *deletion_keys(words, first, stop))
+                for column, value in zip(found.values(), keys, strict=True):
+                    column.append(value)
+        return {"doc_id": batch.column("doc_id").take(pa.array(row, pa.int64()))} | found
 
-    keyed = docs.select(F.col("doc_id").cast("long").alias("id"), text_key().alias("key"), "text").dropDuplicates(["id", "key"])
-    same = keyed["id"].eqNullSafe(wanted["doc_id"]) & (keyed["key"] == wanted["text_key"])
-    return map_rows(keyed.join(wanted, same).select("doc_id", "text_key", "text", "lines"), rows, VARIANT_SCHEMA)
+    keyed = with_row_key(docs.select(F.col("doc_id").cast("long"), "text")).join(wanted, ROW)
+    return map_rows(keyed.select("doc_id", "text", "lines"), rows, CANDIDATE_SCHEMA)
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -132,41 +134,45 @@ def one_edit_apart(a: Column, b: Column) -> Column:
 
 def edited_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """(line_key) of the distinct lines that have an earlier line one edit away."""
-    long = lines.where("ends IS NOT NULL")
-    shared = long.select(F.xxhash64("line_key").alias("line"), F.explode("ends").alias("end"))
-    shared = shared.groupBy("end").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a < b").select("end")
-    partners = long.select("line_key", earliest().alias("at"), F.explode("ends").alias("end")).join(shared, "end", "left_semi")
-    partners = partners.groupBy("line_key").agg(F.min("at").alias("first")).select("line_key", "first.*")
-    candidates = checkpointed(with_variants(partners.drop("no_id"), docs))
-
-    # Keys in order: the whole line; the rests, which match a whole line; the rests with their place, which match each other.
-    placed = F.col("no") > (F.size("variants") - 1) / 2
-    keyed = candidates.select("line_key", earliest().alias("at"), "variants", F.posexplode("variants").alias("no", "variant"))
-    keyed = keyed.select("variant", "line_key", "at", (F.col("no") == 0).alias("whole"), placed.alias("placed"))
-    line = F.struct("at", "line_key")
-    groups = keyed.groupBy("variant").agg(
-        F.coalesce(F.min(F.when(F.col("whole"), line)), F.min(F.when(F.col("placed"), line))).alias("partner"),
-        F.count("*").alias("n"),
-    )
-    pairs = keyed.join(groups.where("n > 1 AND partner IS NOT NULL").drop("n"), "variant")
-    pairs = pairs.where(F.col("partner.line_key") != F.col("line_key")).select(
-        F.when(F.col("partner.at") < F.col("at"), F.col("line_key")).otherwise(F.col("partner.line_key")).alias("later"),
-        F.when(F.col("partner.at") < F.col("at"), F.col("partner.line_key")).otherwise(F.col("line_key")).alias("earlier"),
+    ends = lines.where("ends IS NOT NULL").select("line_key", earliest().alias("at"), F.explode("ends").alias("end"))
+    ends = ends.select("line_key", "at", "end.*")
+    shared = ends.groupBy("key").agg(F.min(F.xxhash64("line_key")).alias("a"), F.max(F.xxhash64("line_key")).alias("b"))
+    partners = ends.join(shared.where("a < b").select("key"), "key", "left_semi").groupBy("line_key").agg(
+        F.min("at").alias("at"),
+        F.min(F.when(~F.col("tail"), F.col("length"))).alias("shared_head"),
+        F.min(F.when(F.col("tail"), F.col("length"))).alias("shared_tail"),
     )
-    words = candidates.select("line_key", F.split("words", " ").alias("words"))
+    candidates = stored(with_variants(partners.select("line_key", "at.*", "shared_head", "shared_tail"), docs), "edited-lines")
+
+    # Lines are ordered by document and place; a line's own hash names it and settles ties.
+    order = [F.coalesce("doc_id", F.lit(LAST)).alias("doc"), "line_no", F.xxhash64("line_key").alias("line")]
+    whole = candidates.select(*order, F.col("whole").alias("variant"))
+    rests = candidates.select(*order, F.explode("rests").alias("variant"))
+    placed = candidates.select(*order, "first", F.posexplode("rests").alias("place", "rest"))
+    placed = placed.select("doc", "line_no", "line", F.xxhash64("rest", F.col("first") + F.col("place")).alias("variant"))
+    pairs = pairs_with(rests, whole).unionByName(pairs_with(placed, placed)).distinct()
+    words = candidates.select(F.xxhash64("line_key").alias("line"), "line_key", F.split("words", " ").alias("words"))
     checked = (
-        pairs.distinct()
-        .join(words.select(F.col("line_key").alias("later"), F.col("words").alias("later_words")), "later")
-        .join(words.select(F.col("line_key").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
+        pairs.join(words.select(F.col("line").alias("later"), "line_key", F.col("words").alias("later_words")), "later")
+        .join(words.select(F.col("line").alias("earlier"), F.col("words").alias("earlier_words")), "earlier")
     )
-    return checked.where(one_edit_apart(F.col("later_words"), F.col("earlier_words"))).select(F.col("later").alias("line_key")).distinct()
+    return checked.where(one_edit_apart(F.col("later_words"), F.col("earlier_words"))).select("line_key").distinct()
+
+
+def pairs_with(keyed: DataFrame, partners: DataFrame) -> DataFrame:
+    """(later, earlier) for each row and the earliest partner with the same key, if that is another line."""
+    first = partners.groupBy("variant").agg(F.min(F.struct("doc", "line_no", "line")).alias("partner"))
+    own = F.struct("doc", "line_no", "line")
+    found = keyed.join(first, "variant").where(F.col("partner.line") != F.col("line"))
+    pair = F.array_sort(F.array(own, F.col("partner")))
+    return found.select(pair[1]["line"].alias("later"), pair[0]["line"].alias("earlier"))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_edited: int = MIN_WORDS_EDITED) -> DataFrame:
     """(doc_id, text_key, line_no) of every line that repeats an earlier one, exactly or up to one edited word."""
     if min_words_edited < 2 * END_WORDS[0]:
         raise ValueError(f"edits are found in lines of {2 * END_WORDS[0]} words or more")
-    lines = checkpointed(light_lines(docs, min_words, min_words_edited))
+    lines = stored(light_lines(docs, min_words, min_words_edited), "lines")
     edited = edited_lines(lines, docs).withColumn("edited", F.lit(True))
     counted = lines.groupBy("line_key").agg(F.min(earliest()).alias("first"), F.count("*").alias("n"))
     judged = counted.join(edited, "line_key", "left").where("edited OR n > 1").select("line_key", "first", "edited")
@@ -184,10 +190,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_e
     repeat keeps an empty text. A null text stays null. Rows alike in id and text are one
     document and keep the same lines.
     """
-    repeats = repeated_lines(docs, min_words, min_words_edited).groupBy("doc_id", "text_key")
-    repeats = repeats.agg(F.collect_set("line_no").alias("_repeated")).select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_repeated"
-    )
+    repeats = repeated_lines(docs, min_words, min_words_edited)
+    repeats = repeats.groupBy(*row_key_of(repeats)).agg(F.collect_set("line_no").alias("_repeated"))
 
     @F.pandas_udf("string")
     def without(texts, repeated):
@@ -199,9 +203,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_e
             kept.append(None if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
         return pd.Series(kept, dtype=object)
 
-    keyed = docs.withColumn(ROW_KEY, text_key())
-    same = keyed["doc_id"].cast("long").eqNullSafe(repeats["_id"]) & (keyed[ROW_KEY] == repeats["_key"])
-    joined = keyed.join(repeats, same, "left")
+    joined = with_row_key(docs).join(repeats, ROW, "left")
     touched = F.col("_repeated").isNotNull()
     shortened = without(F.when(touched, F.col("text")), F.col("_repeated"))
     return joined.withColumn("text", F.when(touched, shortened).otherwise(F.col("text"))).select(docs.columns)

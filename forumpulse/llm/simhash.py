@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.llm.components import connected_components
-from forumpulse.llm.text import ROW_KEY, map_rows, text_key
+from forumpulse.llm.text import ROW, map_rows, row_key_of, text_key, with_row_key
 from forumpulse.scratch import checkpointed
 
 SHINGLE_WORDS = 3
@@ -231,7 +231,6 @@ def keep_one_per_component(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     found = near_duplicate_components(docs, shingle_words, max_bits)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     kept = found.groupBy("root").agg(F.min(order).alias("kept"))
-    kept = kept.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key"))
-    keyed = docs.withColumn(ROW_KEY, text_key())
-    same = (keyed[ROW_KEY] == kept["kept_key"]) & keyed["doc_id"].cast("long").eqNullSafe(kept["kept_id"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", ROW_KEY]).drop(ROW_KEY)
+    kept = kept.select("kept.doc_id", "kept.text_key")
+    keyed = with_row_key(docs).join(kept.select(row_key_of(kept)), ROW, "left_semi")
+    return keyed.dropDuplicates(ROW).select(docs.columns)

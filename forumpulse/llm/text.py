@@ -11,10 +11,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumpulse.scratch import scratch_path
+
 WORDS = re.compile(r"\w+")
 CACHED_WORDS = 400_000
 LONGEST_CACHED = 64
-ROW_KEY = "_text_key_of_row"
+ROW = ["_row_id", "_row_key"]
+SLICE_BYTES = 8_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,13 +25,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def text_key(column: str = "text") -> Column:
-    """A 64-bit key of a text; with the document id it names a row, and rows alike in both are one document."""
-    return F.xxhash64(F.coalesce(F.col(column), F.lit("")), F.col(column).isNull())
+def text_key() -> Column:
+    """A 64-bit key of a row's text; with the document id it names the row, and rows alike in both are one document."""
+    return F.xxhash64(F.coalesce("text", F.lit("")), F.col("text").isNull(), F.col("doc_id").isNull())
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with the columns ``ROW``, which name each row and are never null."""
+    return docs.withColumns(dict(zip(ROW, (F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), text_key()), strict=True)))
+
+
+def row_key_of(found: DataFrame) -> list[Column]:
+    """The columns ``ROW`` of a table with doc_id and text_key."""
+    return [F.coalesce(found["doc_id"], F.lit(0)).alias(ROW[0]), found["text_key"].alias(ROW[1])]
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a compressed table in the shared scratch folder and read again, which cuts its lineage."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def map_rows(df: DataFrame, rows_of: Callable[[pa.RecordBatch], dict[str, list]], schema: str) -> DataFrame:
-    """Apply ``rows_of`` to each Arrow batch of ``df``; it returns the output columns of that batch."""
+    """Apply ``rows_of`` to Arrow batches of about 8 MB of ``df``; it returns the output columns of a batch."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 
@@ -36,8 +56,9 @@ def map_rows(df: DataFrame, rows_of: Callable[[pa.RecordBatch], dict[str, list]]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                columns = rows_of(batch)
+            step = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
+            for start in range(0, batch.num_rows, step):
+                columns = rows_of(batch.slice(start, step))
                 yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(run, schema)
