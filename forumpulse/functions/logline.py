@@ -39,9 +39,10 @@ QUOTED_FIELD = r'"([^"\\]*+(?:\\++(?:"|[^"\\])[^"\\]*+)*+)"'
 
 # The combined-format line, for the JVM regex engine behind Spark's regexp functions.
 # Every token is possessive: each is followed by a space or a bracket it cannot
-# contain, so giving characters back could never help a match.
+# contain, so giving characters back could never help a match. A record starts only
+# at the start of a token, which keeps the time proportional to the line's length.
 LINE_PATTERN = (
-    r"(?s)^.*?(\S*+) (\S++) (\S++) (\[[^\]]++\]) "
+    r"(?s)^.*?(?<!\S)(\S*+) (\S++) (\S++) (\[[^\]]++\]) "
     + QUOTED_FIELD
     + r" ([0-9]{3}) (\S++) "
     + QUOTED_FIELD

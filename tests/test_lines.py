@@ -142,3 +142,17 @@ def test_success_prefilter_keeps_every_possible_fact(spark):
     full = df.select("id", decode_message_value(F.col("value")).alias("line"))
     assert got == sorted(r.id for r in visit_facts(structure_access_log(full), ("id",)).collect()) == [1, 2]
     assert sorted(r.id for r in kept.collect()) == [1, 2]
+
+
+def test_long_lines_without_spaces_take_no_longer_than_their_length(spark):
+    import time
+
+    from forumpulse.functions.logline import split_line_fields
+
+    # Made-up lines: a run of a million characters, alone and before a valid record.
+    record = '1.2.3.4 - - [05/Mar/2024:00:00:01 +0800] "GET / HTTP/1.1" 200 5 "-" "agent"'
+    lines = spark.createDataFrame([("x" * 1_000_000,), ("x" * 1_000_000 + " " + record,)], "line STRING")
+    start = time.monotonic()
+    sizes = [r[0] for r in lines.select(F.size(split_line_fields(F.col("line")))).collect()]
+    assert sizes == [1, 9]
+    assert time.monotonic() - start < 20
