@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forumpulse.operators.counts import window_item_counts
-from forumpulse.operators.facts import facts_from_lines
+from forumpulse.operators.facts import facts_from_lines, visit_facts
+from forumpulse.operators.structure import structure_access_log
 from forumpulse.operators.windows import window_time, with_window
 from forumpulse.plans.reports import (
     CLIENT_IP_ACCESS,
@@ -82,8 +83,9 @@ def window_count_stream(lines: DataFrame, options: StreamOptions) -> DataFrame:
     if options.parse_partitions:
         lines = lines.repartition(options.parse_partitions)
     if options.time_basis == "arrival":
+        # Every line moves the clock, so lines that cannot become facts are not skipped here.
         timed = lines.withWatermark("arrival", options.arrival_delay)
-        facts = facts_from_lines(timed, ("arrival",))
+        facts = visit_facts(structure_access_log(timed), ("arrival",))
         windowed = with_window(facts, options.length, options.slide, "arrival", keep_period=True)
     elif options.time_basis == "event":
         facts = facts_from_lines(lines).observe(

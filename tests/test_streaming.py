@@ -96,6 +96,23 @@ def test_one_trigger_stream_equals_batch(spark, sf001):
     assert got == batch_reports(spark, sf001, last_end)
 
 
+def test_arrival_stream_reports_every_fact_in_a_closed_window(spark, data_root):
+    for name in ("sf0.001", "odd"):
+        folder = os.path.join(data_root, name)
+        latest = archived_messages(spark, os.path.join(folder, "log_messages.parquet")).where("value IS NOT NULL").agg(F.max("timestamp")).first()[0]
+        end = F.window("arrival", "10 seconds")["end"]
+        closed = runs.facts(spark, folder, keep=("arrival",)).where(end <= F.lit(latest)).count()
+        reports = runs.forum_traffic_arrival_stream_job(spark, folder).where("report = 'client_ip_access'")
+        assert reports.agg(F.sum("sum")).first()[0] == closed
+
+
+def test_sliding_stream_equals_batch_on_closed_windows(spark, sf001):
+    got = Counter(tuple(r) for r in runs.forum_traffic_sliding_stream_job(spark, sf001).collect())
+    last = max(row[4] for row in got)
+    batch = runs.sliding_forum_reports_job(spark, sf001).where(F.col("time") <= last)
+    assert got == Counter(tuple(r) for r in batch.collect())
+
+
 def test_republishing_a_window_replaces_it(spark, sf001):
     history = FolderReportHistory(tempfile.mkdtemp(prefix="forumpulse-hist-"))
     counts = rp.window_counts(runs.facts(spark, sf001), rp.ReportOptions(length="1 day"))
