@@ -446,14 +446,13 @@ SECTION_GROUP_VISITS_SQL = (
     + _windowed(86400).strip("\n")
     + """,
 tree AS (
-  WITH RECURSIVE up(fid, node, parent, depth) AS (
-    SELECT fid, fid, fup, 0 FROM forum_sections
-    UNION ALL
-    SELECT up.fid, s.fid, s.fup, depth + 1 FROM up JOIN forum_sections s ON up.parent = s.fid
-    WHERE up.parent <> 0 AND depth < 7
+  WITH RECURSIVE up(fid, node, parent) AS (
+    SELECT fid, fid, fup FROM forum_sections
+    UNION
+    SELECT up.fid, s.fid, s.fup FROM up JOIN forum_sections s ON up.parent = s.fid WHERE up.parent <> 0
   )
-  SELECT up.fid, up.node AS root_fid, s.name AS root_name
-  FROM up JOIN forum_sections s ON s.fid = up.node WHERE up.parent = 0
+  SELECT f.fid, up.node AS root_fid, s.name AS root_name
+  FROM forum_sections f LEFT JOIN up ON up.fid = f.fid AND up.parent = 0 LEFT JOIN forum_sections s ON s.fid = up.node
 )
 SELECT fw.time, t.root_fid AS group_id, t.root_name AS group_name, CAST(count(*) AS BIGINT) AS sum
 FROM fw JOIN tree t ON try_cast(fw.section_id AS BIGINT) = t.fid
@@ -462,7 +461,7 @@ GROUP BY fw.time, t.root_fid, t.root_name"""
 )
 
 CRAWLER_SHARE_SQL = (
-    MESSAGE_FACTS + "," + _windowed(3600).strip("\n") + "," + _CLIENT_BODY.strip("\n")
+    MESSAGE_FACTS + "," + _windowed(3600, where="NOT ph").strip("\n") + "," + _CLIENT_BODY.strip("\n")
     + """,
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY time ORDER BY sum DESC, client_ip ASC NULLS LAST) AS rn,
@@ -474,6 +473,24 @@ SELECT time, client_ip AS top_client, CAST(sum AS BIGINT) AS top_visits, CAST(fa
 FROM ranked WHERE rn = 1"""
 )
 
+HOT_ARTICLES_PER_SECTION_SQL = (
+    MESSAGE_FACTS
+    + ","
+    + _windowed(86400).strip("\n")
+    + """,
+joined AS (
+  SELECT fw.time, p.fid, fw.article_id, p.subject, CAST(count(*) AS BIGINT) AS sum
+  FROM fw JOIN forum_posts p ON try_cast(fw.article_id AS BIGINT) = p.tid
+  WHERE fw.article_id <> ''
+  GROUP BY ALL
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY time, fid ORDER BY sum DESC, article_id, subject) AS rn FROM joined
+)
+SELECT n.time, n.fid, s.name, n.article_id, n.subject, n.sum
+FROM numbered n LEFT JOIN forum_sections s ON s.fid = n.fid WHERE n.rn <= 10"""
+)
+
 HOURLY_FAILED_REQUESTS_SQL = (
     MESSAGE_FACTS
     + """,

@@ -5,33 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Deepest chain of parents followed; forum trees are group > forum > sub-forum.
-MAX_DEPTH = 8
+from forumpulse.scratch import checkpointed
 
 
-def section_roots(sections: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def section_roots(sections: DataFrame) -> DataFrame:
     """(fid, root_fid, root_name): each section with its top-level ancestor (``fup`` = 0).
 
-    Parents are followed by repeated joins of the small section table to itself, one
-    level per join, until no section is left unresolved; a section whose chain leaves
-    the table or is longer than ``max_depth`` gets no row. A top-level section is its
-    own root.
+    Every section gets a row. Root and name are NULL when the chain of parents leaves the
+    table or runs in a circle. A top-level section is its own root. Each step doubles the
+    number of levels climbed, so trees of any depth take few steps.
     """
-    nodes = sections.select(F.col("fid"), F.col("fup"), F.col("name"))
-    current = nodes.select(F.col("fid"), F.col("fid").alias("at"), F.col("fup").alias("up"))
-    roots = []
-    parents = nodes.select(F.col("fid").alias("p_fid"), F.col("fup").alias("p_up"))
-    for _ in range(max_depth):
-        done = current.where(F.col("up") == 0)
-        roots.append(done.select("fid", F.col("at").alias("root_fid")))
-        pending = current.where(F.col("up") != 0)
-        if pending.isEmpty():
+    tops = sections.where("fup = 0").select("fid").distinct()
+    parents = sections.groupBy("fid").agg(F.min("fup").alias("fup"))
+    known = parents.select(F.col("fid").alias("above"))
+    climbed = parents.select("fid", F.when(F.col("fup") == 0, F.col("fid")).otherwise(F.col("fup")).alias("above"))
+    climbed = checkpointed(climbed.join(known, "above", "left_semi").select("fid", "above"))
+    for _ in range(climbed.count().bit_length()):
+        next_step = climbed.select(F.col("fid").alias("above"), F.col("above").alias("higher"))
+        higher = checkpointed(climbed.join(next_step, "above").select("fid", F.col("higher").alias("above")))
+        settled = higher.join(climbed, ["fid", "above"], "left_anti").isEmpty()
+        climbed = higher
+        if settled:
             break
-        current = pending.join(parents, F.col("up") == F.col("p_fid"), "inner").select(
-            "fid", F.col("p_fid").alias("at"), F.col("p_up").alias("up")
-        )
-    found = roots[0]
-    for part in roots[1:]:
-        found = found.unionByName(part)
-    names = nodes.select(F.col("fid").alias("root_fid"), F.col("name").alias("root_name"))
-    return found.join(names, "root_fid", "inner").select("fid", "root_fid", "root_name")
+    found = climbed.join(tops.select(F.col("fid").alias("above")), "above", "left_semi")
+    names = sections.select(F.col("fid").alias("root_fid"), F.col("name").alias("root_name"))
+    rooted = found.join(names, F.col("above") == F.col("root_fid")).select("fid", "root_fid", "root_name")
+    return sections.select("fid").join(rooted, "fid", "left")

@@ -80,6 +80,19 @@ def hot_articles_from(counts: DataFrame, posts: DataFrame, k: int = 10, distinct
     return ranked(article_counts_from(counts, posts, distinct_titles), "article_id", "subject", k)
 
 
+def hot_articles_per_section_from(counts: DataFrame, sections: DataFrame, posts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most-visited articles per window and section: (time, fid, name, article_id, subject, sum).
+
+    An article belongs to the section of each joined post; ``name`` is NULL for sections that are gone.
+    """
+    placed = title_weights(posts.withColumn("place", F.struct("fid", "subject")), "tid", "place")
+    joined = attach_titles(_items(counts, ARTICLE, "article_id"), "article_id", placed, "place")
+    listed = joined.select(F.struct(window_time().alias("time"), "place.fid").alias("board"), "article_id", "place.subject", "sum")
+    top = top_k_per_window(listed, k, "board", [F.col("sum").desc(), F.col("article_id").asc(), F.col("subject").asc()])
+    top = top.select("board.time", "board.fid", "article_id", "subject", F.col("sum").cast("bigint").alias("sum"))
+    return top.join(sections.select("fid", "name"), "fid", "left").select("time", "fid", "name", "article_id", "subject", "sum")
+
+
 def client_activity_from(counts: DataFrame) -> DataFrame:
     """Every client's content visits per window: (client_ip, sum, time)."""
     return client_counts_from(counts).select("client_ip", "sum", window_time().alias("time"))

@@ -389,6 +389,7 @@ def visits_sql_view_job(spark: SparkSession, data_dir: str, length: str = "1 day
 def section_group_visits_job(spark: SparkSession, data_dir: str, length: str = "1 day") -> DataFrame:
     """Per window, section visits rolled up to each top-level section group: (time, group_id, group_name, sum).
 
+    Visits to sections without a known top-level group stand under a NULL group, so sums add up.
     Section visits are counted per window and section id first, then joined to the
     section tree, so the roll-up touches one row per window and section.
     """
@@ -408,24 +409,29 @@ def crawler_share_job(spark: SparkSession, data_dir: str, length: str = "1 hour"
     """Per window, the busiest client address and its share of the window's content visits.
 
     A crawler-dominated window is one where a single address makes most visits; such
-    windows distort the hot lists. Ties for the busiest address go to the smallest
-    address (NULL last). Columns: time, top_client, top_visits, facts, share.
+    windows distort the hot lists. Requests without content, which are booked to a placeholder
+    address, don't count. Ties for the busiest address go to the smallest address (NULL last).
+    Columns: time, top_client, top_visits, facts, share.
     """
-    counts = _counts(spark, data_dir, length, (CLIENT,)).select(
-        window_time().alias("time"), F.col("item").alias("client_ip"), "sum"
-    )
-    totals = counts.groupBy("time").agg(F.sum("sum").alias("facts"))
-    order = [F.col("sum").desc(), F.col("client_ip").asc_nulls_last()]
-    top = top_k_per_window(counts, 1, "time", order)
-    return top.join(totals, "time").select(
-        "time",
-        F.col("client_ip").alias("top_client"),
-        F.col("sum").alias("top_visits"),
+    visits = with_window(fx.without_placeholders(facts(spark, data_dir)), length)
+    counts = window_item_counts(visits, (CLIENT,)).withColumn("client_ip", F.col("item"))
+    busiest = F.min(F.struct((-F.col("sum")).alias("n"), F.col("client_ip").isNull().alias("unknown"), "client_ip"))
+    top = counts.groupBy("window").agg(busiest.alias("top"), F.sum("sum").alias("facts"))
+    return top.select(
+        window_time().alias("time"),
+        F.col("top.client_ip").alias("top_client"),
+        (-F.col("top.n")).alias("top_visits"),
         F.col("facts").cast("bigint").alias("facts"),
-        F.round(F.col("sum") / F.col("facts"), 6).alias("share"),
+        F.round(-F.col("top.n") / F.col("facts"), 6).alias("share"),
     )
 
 
+def hot_articles_per_section_job(spark: SparkSession, data_dir: str, length: str = "1 day") -> DataFrame:
+    """Per window and section, the section's ten most-visited articles, for the owner of each board."""
+    counts = _counts(spark, data_dir, length, (ARTICLE,))
+    return rp.hot_articles_per_section_from(counts, forum_sections(spark, data_dir), forum_posts(spark, data_dir))
+
+
 def hourly_failed_requests_job(spark: SparkSession, data_dir: str, length: str = "1 hour") -> DataFrame:
     """Per window and status class ('2xx' … '5xx'), parsed requests whose status is not 200.
 

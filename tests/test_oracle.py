@@ -46,6 +46,7 @@ EXACT = [
     "section_group_visits",
     "crawler_share",
     "hourly_failed_requests",
+    "hot_articles_per_section",
 ]
 
 REPORTS = ["visit_facts", "parse_quality_counts", "daily_forum_reports", "order_clients", "file_visit_facts"]

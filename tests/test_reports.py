@@ -142,7 +142,40 @@ def test_section_roots_follow_parents_to_the_top(spark):
         (5, 99, "Orphan"),
         (6, 7, "Loop one"),
         (7, 6, "Loop two"),
+        (8, 5, "Below the orphan"),
+        *((i, i - 1, f"Level {i - 19}") for i in range(21, 32)),
+        (20, 4, "Level 1"),
     ]
     sections = spark.createDataFrame(rows, "fid BIGINT, fup BIGINT, name STRING")
-    got = {(r.fid, r.root_fid, r.root_name) for r in section_roots(sections, max_depth=5).collect()}
-    assert got == {(1, 1, "Group A"), (2, 1, "Group A"), (3, 1, "Group A"), (4, 4, "Group B")}
+    got = {(r.fid, r.root_fid, r.root_name) for r in section_roots(sections).collect()}
+    deep = {(i, 4, "Group B") for i in range(20, 32)}
+    lost = {(i, None, None) for i in (5, 6, 7, 8)}
+    assert got == {(1, 1, "Group A"), (2, 1, "Group A"), (3, 1, "Group A"), (4, 4, "Group B")} | deep | lost
+
+
+def test_group_visits_add_up_to_section_visits(spark, sf01):
+    from forumpulse import runs
+
+    total = F.sum("sum")
+    grouped = runs.section_group_visits_job(spark, sf01).agg(total).first()[0]
+    assert grouped == runs.section_counts_job(spark, sf01).agg(total).first()[0]
+
+
+def test_busiest_client_is_never_the_placeholder(spark, sf01):
+    from forumpulse import runs
+
+    shares = runs.crawler_share_job(spark, sf01)
+    assert shares.where("top_client = '0.0.0.0'").isEmpty()
+    assert shares.where("share <= 0 OR share > 1 OR top_visits > facts").isEmpty()
+
+
+def test_hot_articles_of_a_section_rank_ties_and_keep_unknown_sections(spark):
+    from forumpulse.operators.counts import ARTICLE
+
+    f = facts(spark, [("10.0.0.1", "x", "", a, at(1)) for a in ("7", "7", "8", "9", "07")])
+    posts = [(7, 1, "A"), (8, 1, "B"), (9, 2, "C"), (7, 1, "A")]
+    posts = spark.createDataFrame(posts, "tid BIGINT, fid BIGINT, subject STRING")
+    sections = spark.createDataFrame([(1, "News")], "fid BIGINT, name STRING")
+    counts = rp.window_counts(f, DAY, (ARTICLE,))
+    got = [tuple(r)[1:] for r in rp.hot_articles_per_section_from(counts, sections, posts, k=2).collect()]
+    assert sorted(got) == [(1, "News", "07", "A", 2), (1, "News", "7", "A", 4), (2, None, "9", "C", 1)]
