@@ -1,22 +1,18 @@
-"""Spread a small batch input over all cores before CPU-heavy parsing."""
+"""Spread a batch input over more tasks before CPU-heavy parsing, where the session asks for it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+PARSE_PARTITIONS = "spark.forumpulse.parsePartitions"
+
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its scan gives fewer partitions.
+    """Round-robin ``df`` over the number of tasks that the session asks for.
 
-    A Parquet file with a single row group is read by one task, however many cores
-    there are; parsing log lines is regex-bound, so such inputs are redistributed
-    first. Large inputs already split into at least as many partitions as there are
-    cores, and are left alone, so no shuffle is added at scale. Streams are returned
-    unchanged.
+    A Parquet file with a single row group is read by one task, however many cores there
+    are, and parsing log lines is regex-bound. For such inputs, set
+    ``spark.forumpulse.parsePartitions``; without it, and for streams, ``df`` stays as it is.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    wanted = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df if df.isStreaming or not wanted else df.repartition(int(wanted))
