@@ -176,6 +176,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, min_words_edited
     edited = edited_lines(lines, docs).withColumn("edited", F.lit(True))
     counted = lines.groupBy("line_key").agg(F.min(earliest()).alias("first"), F.count("*").alias("n"))
     judged = counted.join(edited, "line_key", "left").where("edited OR n > 1").select("line_key", "first", "edited")
+    # Stored first, so that the next join has two plain sides and Spark can split a very common line over tasks.
+    judged = stored(judged, "repeated-lines")
     repeats = lines.join(judged, "line_key").where(F.col("edited").isNotNull() | (earliest() != F.col("first")))
     return repeats.select(*POSITION)
 
