@@ -52,3 +52,11 @@ def test_hot_article_estimates_within_bounds(spark, data_root, folder):
             assert c >= tenth - 0.002 * n
         listed = {pair for pair, _ in rows}
         assert all(pair in listed for pair, c in counts.items() if c > tenth + 0.002 * n)
+
+
+def test_evenly_spread_visits_still_fill_the_list(spark):
+    visits = spark.range(60_000).selectExpr("CAST(id % 20000 AS STRING) AS article_id", "TIMESTAMP '2024-03-05 00:00:01' AS event_ts")
+    posts = spark.range(20_000).selectExpr("id AS tid", "'title' AS subject")
+    rows = approx_hot_articles(visits, posts).collect()
+    assert len({r["article_id"] for r in rows}) == 10
+    assert all(abs(r["sum"] - 3) <= 60 for r in rows)
