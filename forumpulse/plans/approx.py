@@ -24,6 +24,9 @@ DISTINCT_LG_K = 14
 # items are read back as candidates.
 TRACKED_ITEMS = 8192
 
+# Largest count, as a share of the rows it saw, of an item that the sketch dropped.
+SKETCH_ERROR = 3.5 / TRACKED_ITEMS
+
 # Articles kept per window and class besides the sketch, to fill a list where visits are
 # spread so evenly that the sketch can name none; any k below this number is filled.
 SPARE_ITEMS = 32
@@ -49,8 +52,8 @@ def approx_hot_articles(article_visits: DataFrame, posts: DataFrame, length: str
     error of at most ε times the class's visits; times ``w`` that is at most 2ε times
     the window's joined rows, so with ε under 0.0005 every estimate lies within 0.001
     of them. Articles the sketch drops have counts below that error, so no pair that
-    clearly belongs in the top ``k`` is lost; a few of them, counted as one visit, fill
-    places that would stay empty. Candidates are then expanded to
+    clearly belongs in the top ``k`` is lost; a few of them, with that
+    error as their count, fill places that would stay empty. Candidates are then expanded to
     (article_id, subject) pairs with exact post weights and ranked.
     """
     weights = title_weights(posts, "tid", "subject")
@@ -62,9 +65,12 @@ def approx_hot_articles(article_visits: DataFrame, posts: DataFrame, length: str
     sketch = F.expr(f"approx_top_k(article_id, {TRACKED_ITEMS}, {TRACKED_ITEMS})")
     group = F.pmod(F.xxhash64("article_id"), F.lit(SPARE_ITEMS))
     spare = F.array(*(F.min(F.when(group == i, F.col("article_id"))) for i in range(SPARE_ITEMS)))
-    per_class = with_window(sized, length).groupBy("window", "_size_class").agg(sketch.alias("top"), spare.alias("spare"))
+    most = F.ceil(F.count(F.lit(1)) * SKETCH_ERROR).cast("bigint")
+    per_class = with_window(sized, length).groupBy("window", "_size_class").agg(
+        sketch.alias("top"), spare.alias("spare"), most.alias("most")
+    )
     missed = F.array_except(F.array_compact("spare"), F.transform("top", lambda x: x["item"]))
-    rare = F.transform(missed, lambda item: F.struct(item.alias("item"), F.lit(1).cast("bigint").alias("count")))
+    rare = F.transform(missed, lambda item: F.struct(item.alias("item"), F.col("most").alias("count")))
     candidates = per_class.select("window", F.inline(F.concat("top", rare))).select(
         "window", F.col("item").alias("article_id"), F.col("count").alias("visits")
     )

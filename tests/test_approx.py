@@ -7,6 +7,7 @@ import os
 import pytest
 
 from forumpulse import duckdb_sql, runs
+from forumpulse.plans.approx import approx_hot_articles
 from tests.compare import duckdb_for
 
 HOURLY_ARTICLE_COUNTS_SQL = (
@@ -59,4 +60,4 @@ def test_evenly_spread_visits_still_fill_the_list(spark):
     posts = spark.range(20_000).selectExpr("id AS tid", "'title' AS subject")
     rows = approx_hot_articles(visits, posts).collect()
     assert len({r["article_id"] for r in rows}) == 10
-    assert all(abs(r["sum"] - 3) <= 60 for r in rows)
+    assert all(3 <= r["sum"] <= 63 for r in rows)
