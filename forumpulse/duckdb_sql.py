@@ -498,3 +498,86 @@ failed AS (SELECT event_ts, substr(status, 1, 1) || 'xx' AS status_class FROM de
     + _windowed(3600, source="failed").strip("\n")
     + "\nSELECT time, status_class, count(*) AS requests FROM fw GROUP BY time, status_class"
 )
+
+
+CLIENT_SESSIONS_SQL = _with(MESSAGE_FACTS.removeprefix("WITH "), """
+visits AS (
+  SELECT *, CASE WHEN event_ts - lag(event_ts) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+  FROM facts WHERE NOT ph AND client_ip IS NOT NULL
+  WINDOW w AS (PARTITION BY client_ip ORDER BY event_ts, "partition", "offset")
+),
+numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY client_ip ORDER BY event_ts, "partition", "offset" ROWS UNBOUNDED PRECEDING) AS n
+  FROM visits
+)""") + """
+SELECT client_ip, min(event_ts), max(event_ts), count(*),
+  count(DISTINCT nullif(article_id, '')), count(DISTINCT nullif(section_id, ''))
+FROM numbered GROUP BY client_ip, n
+"""
+
+NEXT_ARTICLES_SQL = _with(MESSAGE_FACTS.removeprefix("WITH "), """
+visits AS (
+  SELECT *, try_cast(article_id AS BIGINT) AS tid FROM facts
+  WHERE NOT ph AND client_ip IS NOT NULL AND try_cast(article_id AS BIGINT) IN (SELECT tid FROM forum_posts)
+),
+steps AS (
+  SELECT client_ip, tid, event_ts, lead(tid) OVER w AS next_tid, lead(event_ts) OVER w AS next_ts
+  FROM visits WINDOW w AS (PARTITION BY client_ip ORDER BY event_ts, "partition", "offset")
+),
+pairs AS (
+  SELECT tid, next_tid, count(DISTINCT client_ip) AS readers FROM steps
+  WHERE next_tid <> tid AND next_ts - event_ts <= INTERVAL 30 MINUTE GROUP BY tid, next_tid
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY tid ORDER BY readers DESC, next_tid) AS rank FROM pairs)""") + """
+SELECT tid, rank, next_tid, readers FROM ranked WHERE rank <= 10
+"""
+
+RISING_ARTICLES_SQL = _with(MESSAGE_FACTS.removeprefix("WITH "), """
+visits AS (SELECT CAST(event_ts AS DATE) AS day, try_cast(article_id AS BIGINT) AS tid FROM facts WHERE NOT ph),
+counts AS (
+  SELECT day, tid, count(*) AS visits FROM visits WHERE tid IN (SELECT tid FROM forum_posts) GROUP BY day, tid
+),
+rises AS (
+  SELECT c.day, c.tid, c.visits, coalesce(p.visits, 0) AS before
+  FROM counts c LEFT JOIN counts p ON p.tid = c.tid AND p.day = c.day - 1
+  WHERE c.day - 1 IN (SELECT day FROM visits)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY visits - before DESC, tid) AS rank FROM rises WHERE visits > before
+)""") + """
+SELECT strftime(day + 1, '%Y-%m-%d %H:%M:%S'), rank, tid,
+  (SELECT arg_min(subject, pid) FROM forum_posts p WHERE p.tid = r.tid AND is_first = 1), visits, before, visits - before
+FROM ranked r WHERE rank <= 10
+"""
+
+SECTION_ACTIVITY_SQL = _with(MESSAGE_FACTS.removeprefix("WITH "), """
+visits AS (
+  SELECT CAST(event_ts AS DATE) AS day, try_cast(section_id AS BIGINT) AS fid, try_cast(article_id AS BIGINT) AS tid
+  FROM facts WHERE NOT ph
+),
+by_section AS (SELECT day, fid, count(*) AS n FROM visits GROUP BY day, fid),
+by_article AS (
+  SELECT day, h.fid, count(*) AS n FROM visits v JOIN (SELECT DISTINCT tid, fid FROM forum_posts) h ON h.tid = v.tid
+  GROUP BY day, h.fid
+),
+posted AS (
+  SELECT CAST(make_timestamp((dateline + 28800) * 1000000) AS DATE) AS day, fid,
+    count(*) FILTER (WHERE is_first = 1) AS threads, count(*) FILTER (WHERE is_first IS DISTINCT FROM 1) AS replies
+  FROM forum_posts GROUP BY ALL
+)""") + """
+SELECT strftime(d.day + 1, '%Y-%m-%d %H:%M:%S'), s.fid, s.name,
+  coalesce(v.n, 0), coalesce(a.n, 0), coalesce(p.threads, 0), coalesce(p.replies, 0)
+FROM (SELECT DISTINCT day FROM visits) d CROSS JOIN forum_sections s
+LEFT JOIN by_section v ON v.day = d.day AND v.fid = s.fid
+LEFT JOIN by_article a ON a.day = d.day AND a.fid = s.fid
+LEFT JOIN posted p ON p.day = d.day AND p.fid = s.fid
+"""
+
+WATERMARK_DELAY_PROFILE_SQL = _with(MESSAGE_FACTS.removeprefix("WITH "), """
+lags AS (
+  SELECT CAST(floor((epoch(max(event_ts) OVER (ORDER BY arrival)) - epoch(event_ts)) / 60) AS BIGINT) AS lag_minutes
+  FROM facts WHERE event_ts IS NOT NULL
+),
+counts AS (SELECT lag_minutes, count(*) AS n FROM lags GROUP BY lag_minutes)""") + """
+SELECT lag_minutes, n, sum(n) OVER (ORDER BY lag_minutes) / (SELECT sum(n) FROM counts) FROM counts
+"""

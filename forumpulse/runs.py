@@ -28,7 +28,7 @@ from forumpulse.operators.windows import (
     window_time,
     with_window,
 )
-from forumpulse.plans import approx
+from forumpulse.plans import approx, audience
 from forumpulse.plans import reports as rp
 from forumpulse.plans.sql_views import register_views, sql_reports
 from forumpulse.scratch import scratch_path
@@ -432,6 +432,31 @@ def hot_articles_per_section_job(spark: SparkSession, data_dir: str, length: str
     return rp.hot_articles_per_section_from(counts, forum_sections(spark, data_dir), forum_posts(spark, data_dir))
 
 
+def client_sessions_job(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Each client's content visits grouped into sessions, to see who reads most and how much at a time."""
+    return audience.client_sessions(facts(spark, data_dir), gap)
+
+
+def next_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each article, the ten articles that most readers opened next, to link below it."""
+    return audience.next_articles(facts(spark, data_dir), forum_posts(spark, data_dir))
+
+
+def rising_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the ten articles whose visits grew most over the day before, to spot new topics."""
+    return audience.rising_articles(facts(spark, data_dir), forum_posts(spark, data_dir))
+
+
+def section_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and section, visits next to new threads and replies, to find boards that are read but silent."""
+    return audience.section_activity(facts(spark, data_dir), *_dims(spark, data_dir))
+
+
+def watermark_delay_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far facts lag behind the newest logged time, to choose the stream's watermark delay."""
+    return audience.watermark_delay_profile(facts(spark, data_dir, ("arrival",)))
+
+
 def hourly_failed_requests_job(spark: SparkSession, data_dir: str, length: str = "1 hour") -> DataFrame:
     """Per window and status class ('2xx' … '5xx'), parsed requests whose status is not 200.
 

@@ -47,6 +47,11 @@ EXACT = [
     "crawler_share",
     "hourly_failed_requests",
     "hot_articles_per_section",
+    "client_sessions",
+    "next_articles",
+    "rising_articles",
+    "section_activity",
+    "watermark_delay_profile",
 ]
 
 REPORTS = ["visit_facts", "parse_quality_counts", "daily_forum_reports", "order_clients", "file_visit_facts"]
