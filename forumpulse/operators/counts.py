@@ -9,6 +9,7 @@ from forumpulse.operators.windows import window_time
 
 # Kinds of items counted per window.
 SECTION, ARTICLE, CLIENT = "section", "article", "client"
+VISIT_COLUMNS = ("client_ip", "visit_time", "section_id", "article_id")
 
 
 def count_per_window(rows: DataFrame, *keys: str) -> DataFrame:
@@ -16,14 +17,17 @@ def count_per_window(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy("window", *keys).agg(F.count(F.lit(1)).alias("sum"))
 
 
-def window_item_counts(windowed_facts: DataFrame, kinds: tuple[str, ...] = (SECTION, ARTICLE, CLIENT)) -> DataFrame:
+def window_item_counts(
+    windowed_facts: DataFrame, kinds: tuple[str, ...] = (SECTION, ARTICLE, CLIENT), with_visit: bool = False
+) -> DataFrame:
     """One count table of a window's visits: (window, kind, item, sum).
 
     Each fact is unpivoted into up to three items: its section id if not '', its
     article id if not '', and its client address (NULL included) if it carries either
     id. All three reports then share this one aggregation and its single shuffle;
     partial aggregation absorbs hot keys such as a crawler address or id '0'.
-    ``kinds`` limits the unpivot when only some reports are wanted.
+    ``kinds`` limits the unpivot when only some reports are wanted. ``with_visit`` adds a
+    ``visit`` column: for client items, one of the visits counted.
     """
     content = (F.col("section_id") != "") | (F.col("article_id") != "")
     choices = {
@@ -37,8 +41,14 @@ def window_item_counts(windowed_facts: DataFrame, kinds: tuple[str, ...] = (SECT
             for kind in kinds
         ]
     )
-    unpivoted = windowed_facts.select("window", F.inline(items)).where(F.col("keep"))
-    return count_per_window(unpivoted, "kind", "item")
+    if not with_visit:
+        unpivoted = windowed_facts.select("window", F.inline(items)).where(F.col("keep"))
+        return count_per_window(unpivoted, "kind", "item")
+    visit = F.struct(*VISIT_COLUMNS).alias("visit")
+    unpivoted = windowed_facts.select("window", visit, F.inline(items)).where(F.col("keep"))
+    return unpivoted.groupBy("window", "kind", "item").agg(
+        F.count(F.lit(1)).alias("sum"), F.min(F.when(F.col("kind") == CLIENT, F.col("visit"))).alias("visit")
+    )
 
 
 def with_time(counts: DataFrame) -> DataFrame:

@@ -20,14 +20,16 @@ POSTS_VIEW = "pre_forum_post"
 
 # Ten most-visited sections per window; ids join as 64-bit integers and keep their text.
 HOT_SECTIONS_SPARK_SQL = f"""
-WITH joined AS (
-  SELECT v.time, v.section_id, s.name
-  FROM {FACTS_VIEW} v
-  JOIN {SECTIONS_VIEW} s ON s.fid = IF(v.section_id RLIKE '^[0-9]+$', try_cast(v.section_id AS BIGINT), NULL)
-  WHERE v.section_id != ''
+WITH visits AS (
+  SELECT time, section_id, count(*) AS n FROM {FACTS_VIEW} WHERE section_id != '' GROUP BY time, section_id
+),
+titles AS (
+  SELECT fid, name, count(*) AS weight FROM {SECTIONS_VIEW} GROUP BY fid, name
 ),
 counted AS (
-  SELECT time, section_id, name, count(*) AS sum FROM joined GROUP BY time, section_id, name
+  SELECT v.time, v.section_id, t.name, v.n * t.weight AS sum
+  FROM visits v
+  JOIN titles t ON t.fid = IF(v.section_id RLIKE '^[0-9]+$', try_cast(v.section_id AS BIGINT), NULL)
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY time ORDER BY sum DESC, section_id, name) AS position FROM counted
@@ -37,14 +39,16 @@ SELECT section_id, name, sum, time FROM ranked WHERE position <= 10
 
 # Ten most-visited articles per window; every post row of a thread counts.
 HOT_ARTICLES_SPARK_SQL = f"""
-WITH joined AS (
-  SELECT v.time, v.article_id, p.subject
-  FROM {FACTS_VIEW} v
-  JOIN {POSTS_VIEW} p ON p.tid = IF(v.article_id RLIKE '^[0-9]+$', try_cast(v.article_id AS BIGINT), NULL)
-  WHERE v.article_id != ''
+WITH visits AS (
+  SELECT time, article_id, count(*) AS n FROM {FACTS_VIEW} WHERE article_id != '' GROUP BY time, article_id
+),
+titles AS (
+  SELECT tid, subject, count(*) AS weight FROM {POSTS_VIEW} GROUP BY tid, subject
 ),
 counted AS (
-  SELECT time, article_id, subject, count(*) AS sum FROM joined GROUP BY time, article_id, subject
+  SELECT v.time, v.article_id, t.subject, v.n * t.weight AS sum
+  FROM visits v
+  JOIN titles t ON t.tid = IF(v.article_id RLIKE '^[0-9]+$', try_cast(v.article_id AS BIGINT), NULL)
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY time ORDER BY sum DESC, article_id, subject) AS position FROM counted

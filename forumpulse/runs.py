@@ -32,7 +32,7 @@ from forumpulse.plans import approx, audience
 from forumpulse.plans import reports as rp
 from forumpulse.plans.sql_views import register_views, sql_reports
 from forumpulse.scratch import scratch_path
-from forumpulse.sinks.history import FolderReportHistory, ReportHistory, stored_reports
+from forumpulse.sinks.history import REPORT_SCHEMAS, FolderReportHistory, ReportHistory, stored_reports
 from forumpulse.sinks.tables import write_table
 from forumpulse.sources.messages import archived_messages, message_log_lines
 from forumpulse.sources.spread import spread
@@ -328,7 +328,7 @@ def _parquet_dimensions(data_dir: str):
     return load
 
 
-def run_archive_stream(spark: SparkSession, data_dir: str, options) -> DataFrame:
+def replay_archive(spark: SparkSession, data_dir: str, options: StreamOptions) -> ReportHistory:
     """Replay the message archive through the report stream until it is drained; return the history."""
     stream = archived_messages(spark, exact_file_glob(table_path(data_dir, "log_messages")), streaming=True)
     history = FolderReportHistory(scratch_path(spark, "report-history"))
@@ -336,7 +336,12 @@ def run_archive_stream(spark: SparkSession, data_dir: str, options) -> DataFrame
         message_log_lines(stream), _parquet_dimensions(data_dir), history, scratch_path(spark, "stream-checkpoint"), options
     )
     query.awaitTermination()
-    return _reports_or_empty(spark, history)
+    return history
+
+
+def run_archive_stream(spark: SparkSession, data_dir: str, options: StreamOptions) -> DataFrame:
+    """The three reports that the stream publishes over the message archive, tagged in one table."""
+    return _reports_or_empty(spark, replay_archive(spark, data_dir, options))
 
 
 def _reports_or_empty(spark: SparkSession, history: ReportHistory) -> DataFrame:
@@ -361,6 +366,12 @@ def forum_traffic_arrival_stream_job(spark: SparkSession, data_dir: str) -> Data
     return run_archive_stream(spark, data_dir, _replay_options(spark, time_basis="arrival"))
 
 
+def window_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One visit and the leading section of each window, as the running stream shows its operator."""
+    previews = replay_archive(spark, data_dir, _replay_options(spark, preview=True)).read(spark, "window_preview")
+    return spark.createDataFrame([], REPORT_SCHEMAS["window_preview"]) if previews is None else previews
+
+
 def kafka_log_source_job(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """The topic's messages, read as a stream from its archive and stored as received.
 

@@ -3,17 +3,20 @@
 Example settings (JSON)::
 
     {
-      "topic": {"brokers": "kafka-1:9092,kafka-2:9092", "topic": "forum-access"},
+      "topic": {"brokers": "kafka-1:9092,kafka-2:9092", "topic": "forum-access", "starting_offsets": "latest",
+                "min_partitions": 64, "max_offsets_per_trigger": 5000000},
       "windows": {"length": "10 seconds", "slide": "10 seconds", "delay": "10 seconds",
-                  "trigger": "5 seconds", "time_basis": "event"},
-      "forum_db": {"url": "jdbc:mysql://db:3306/forum", "user": "reader", "password_env": "FORUM_DB_PASSWORD"},
+                  "trigger": "5 seconds", "time_basis": "event", "shuffle_partitions": 64},
+      "forum_db": {"url": "jdbc:mysql://db:3306/forum", "user": "reader", "password_env": "FORUM_DB_PASSWORD",
+                   "ranges": 16},
       "report_db": {"url": "jdbc:mysql://db:3306/statistics", "user": "writer", "password_env": "STATS_DB_PASSWORD"},
       "checkpoint": "hdfs:///jobs/forum-traffic/checkpoint"
     }
 
 Dimensions are re-read every micro-batch unless ``dimension_refresh_seconds`` asks for
-a persisted copy refreshed at that interval. Passwords are never written in the settings: ``password_env`` names an environment
-variable that holds it. A ``"archive"`` path in ``topic`` replays a Parquet archive of
+a persisted copy refreshed at that interval. ``ranges`` is the number of parallel reads of the
+post table; ``"preview": true`` in ``windows`` prints what each window holds. Passwords are
+never written in the settings: ``password_env`` names an environment variable that holds it. A ``"archive"`` path in ``topic`` replays a Parquet archive of
 the topic instead of subscribing to the brokers. Instead of ``report_db`` a ``report_folder`` keeps the report
 history as Parquet. Run with ``python -m forumpulse.streaming.app settings.json``.
 """
@@ -43,7 +46,9 @@ log = logging.getLogger(__name__)
 REPORT_COLUMN_TYPES = {
     "hot_section": "section_id VARCHAR(255), name VARCHAR(1000), time VARCHAR(19)",
     "hot_article": "article_id VARCHAR(255), subject VARCHAR(4000), time VARCHAR(19)",
-    "client_ip_access": "time VARCHAR(19)",
+    "client_ip_access": "client_ip VARCHAR(255), time VARCHAR(19)",
+    "window_preview": "time VARCHAR(19), client_ip VARCHAR(255), visit_time VARCHAR(19), section_id VARCHAR(255), "
+    "article_id VARCHAR(255), top_section_id VARCHAR(255), top_name VARCHAR(1000)",
 }
 
 
@@ -57,6 +62,7 @@ class ForumTrafficSettings:
     report_folder: str | None = None
     dimension_refresh_seconds: float | None = None
     archive: str | None = None
+    post_ranges: int = 8
 
     @staticmethod
     def from_mapping(doc: Mapping, environ: Mapping[str, str] = os.environ) -> ForumTrafficSettings:
@@ -71,9 +77,18 @@ class ForumTrafficSettings:
             time_basis=windows.get("time_basis", "event"),
             arrival_delay=windows.get("arrival_delay", "0 seconds"),
             top_k=int(windows.get("top_k", 10)),
+            shuffle_partitions=windows.get("shuffle_partitions"),
+            parse_partitions=windows.get("parse_partitions"),
+            preview=windows.get("preview", False),
         )
         return ForumTrafficSettings(
-            topic=TopicSettings(brokers=doc["topic"].get("brokers", ""), topic=doc["topic"]["topic"]),
+            topic=TopicSettings(
+                brokers=doc["topic"].get("brokers", ""),
+                topic=doc["topic"]["topic"],
+                starting_offsets=doc["topic"].get("starting_offsets", "earliest"),
+                max_offsets_per_trigger=doc["topic"].get("max_offsets_per_trigger"),
+                min_partitions=doc["topic"].get("min_partitions"),
+            ),
             options=options,
             forum_db=_db(doc["forum_db"], environ),
             checkpoint=doc["checkpoint"],
@@ -81,6 +96,7 @@ class ForumTrafficSettings:
             report_folder=doc.get("report_folder"),
             dimension_refresh_seconds=doc.get("dimension_refresh_seconds"),
             archive=doc["topic"].get("archive"),
+            post_ranges=int(doc["forum_db"].get("ranges", 8)),
         )
 
 
@@ -100,7 +116,7 @@ def start_forum_traffic(spark: SparkSession, settings: ForumTrafficSettings) ->
     forum_db = settings.forum_db
 
     def dimensions(session: SparkSession):
-        return jdbc.read_sections(session, forum_db), jdbc.read_posts(session, forum_db)
+        return jdbc.read_sections(session, forum_db), jdbc.read_posts(session, forum_db, num_partitions=settings.post_ranges)
 
     if settings.dimension_refresh_seconds:
         dimensions = RefreshingDimensions(dimensions, settings.dimension_refresh_seconds)

@@ -16,15 +16,17 @@ Two time bases are offered:
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from forumpulse.operators.counts import window_item_counts
+from forumpulse.functions.request import numeric_id
+from forumpulse.operators.counts import ARTICLE, VISIT_COLUMNS, window_item_counts
 from forumpulse.operators.facts import facts_from_lines, visit_facts
 from forumpulse.operators.structure import structure_access_log
 from forumpulse.operators.windows import window_time, with_window
@@ -44,6 +46,8 @@ DimensionLoader = Callable[[SparkSession], tuple[DataFrame, DataFrame]]
 # (those fall in no event-time window).
 FACT_METRICS = "fact_metrics"
 
+WINDOW_PREVIEW = "window_preview"
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -53,7 +57,8 @@ class StreamOptions:
     ``parse_partitions`` round-robins incoming lines over that many tasks before
     parsing, for sources that deliver fewer partitions than there are cores (a
     Kafka source can use its ``minPartitions`` option instead).
-    ``preview`` prints, per micro-batch, the leading section of the latest window.
+    ``preview`` prints one visit and the leading section of every published window, and
+    adds them to the history as table ``window_preview``.
     ``shuffle_partitions`` fixes the width of the window state (and of each batch's
     report joins) for this query only; it is recorded in the checkpoint at the first
     start and cannot change later.
@@ -97,7 +102,7 @@ def window_count_stream(lines: DataFrame, options: StreamOptions) -> DataFrame:
         windowed = with_window(facts, options.length, options.slide, "event_ts", keep_period=True)
     else:
         raise ValueError(f"unknown time basis {options.time_basis!r}")
-    return window_item_counts(windowed)
+    return window_item_counts(windowed, with_visit=options.preview)
 
 
 def publish_reports(
@@ -109,21 +114,41 @@ def publish_reports(
         if counts.count() == 0:
             return
         sections, posts = load_dimensions(counts.sparkSession)
+        visited = counts.where(F.col("kind") == ARTICLE).select(numeric_id(F.col("item")).alias("tid")).distinct()
+        posts = posts.join(visited, "tid", "left_semi")
         reports = {
             HOT_SECTION: hot_sections_from(counts, sections, options.top_k),
             HOT_ARTICLE: hot_articles_from(counts, posts, options.top_k, options.distinct_titles),
             CLIENT_IP_ACCESS: client_activity_from(counts),
         }
-        history.publish(reports, counts.select(window_time().alias("time")), new_version(batch_id))
         if options.preview:
-            window_preview(reports[HOT_SECTION])
+            reports[WINDOW_PREVIEW] = window_previews(counts, reports[HOT_SECTION])
+            print_previews(reports[WINDOW_PREVIEW])
+        history.publish(reports, counts.select(window_time().alias("time")), new_version(batch_id))
     finally:
         counts.unpersist()
 
 
-def window_preview(hot_sections: DataFrame) -> None:
-    """Print the leading section of the latest window on the console (one row)."""
-    hot_sections.orderBy(F.col("time").desc(), F.col("sum").desc(), "section_id", "name").limit(1).show(truncate=False)
+def window_previews(counts: DataFrame, hot_sections: DataFrame) -> DataFrame:
+    """One row per window: one of its visits and its leading section (NULL where no known section was visited)."""
+    visits = counts.groupBy("window").agg(F.min("visit").alias("visit")).select(window_time().alias("time"), "visit.*")
+    first = F.min(F.struct((-F.col("sum")).alias("rank"), "section_id", "name")).alias("top")
+    return visits.join(hot_sections.groupBy("time").agg(first), "time", "left").select(
+        "time",
+        *VISIT_COLUMNS,
+        F.col("top.section_id").alias("top_section_id"),
+        F.col("top.name").alias("top_name"),
+        (-F.col("top.rank")).alias("top_sum"),
+    )
+
+
+def print_previews(previews: DataFrame) -> None:
+    """Print the windows on the console, fetching one partition at a time."""
+    for row in previews.toLocalIterator():
+        print(
+            f"{row.time}  visit {row.client_ip} {row.visit_time} section={row.section_id} article={row.article_id}"
+            f"  top section {row.top_section_id} {row.top_name!r}: {row.top_sum}"
+        )
 
 
 def start_report_stream(
@@ -169,30 +194,29 @@ def _publish(
     publish_reports(counts, batch_id, load_dimensions, history, options)
 
 
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """Rows the window aggregation dropped behind the watermark, over the query's recent progress.
+class FactTotals(StreamingQueryListener):
+    """Facts read, and facts without a logged time, over all micro-batches since it was added.
 
-    These are rows reaching the stateful step, which are already partially counted
-    per task, so one dropped row can stand for several late facts; the late-fact
-    audit (:mod:`forumpulse.streaming.late`) counts facts per window.
+    Register it with ``spark.streams.addListener`` before the stream starts. ``ended`` is set
+    when a query has stopped and its last micro-batch is counted.
     """
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
-
-
-def fact_metrics(query: StreamingQuery) -> dict[str, int]:
-    """Facts read and facts without a logged time, summed over the query's recent progress."""
-    totals = {"facts": 0, "untimed_facts": 0}
-    for progress in query.recentProgress:
-        observed = (progress.get("observedMetrics") if isinstance(progress, dict) else progress.observedMetrics) or {}
-        row = observed.get(FACT_METRICS)
-        if row is None:
-            continue
-        values = row if isinstance(row, dict) else row.asDict()
-        for key in totals:
-            totals[key] += int(values.get(key) or 0)
-    return totals
+
+    def __init__(self):
+        self.facts = 0
+        self.untimed_facts = 0
+        self.ended = threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        self.ended.clear()
+
+    def onQueryProgress(self, event) -> None:
+        observed = event.progress.observedMetrics.get(FACT_METRICS)
+        if observed is not None:
+            self.facts += observed["facts"]
+            self.untimed_facts += observed["untimed_facts"]
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.set()

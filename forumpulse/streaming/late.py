@@ -1,125 +1,32 @@
-"""Audit of late facts: per window, the facts a watermark would discard.
+"""Late facts: per window, what the report stream discarded behind its watermark.
 
-An event-time stream drops a fact when its window has already closed, that is when
-the window's end is at or before the watermark (the largest event time seen in
-earlier micro-batches, minus the delay). This job applies that rule to every
-micro-batch of facts and appends, per window, how many facts were behind it, so
-the cost of a given delay can be measured on real traffic.
-
-The running maximum is the job's only state: batch ``b`` writes it under
-``watermark/batch=b`` and reads batch ``b - 1``'s folder, so every batch reads one
-tiny file. Every attempt of a batch writes a new ``attempt=`` folder and nothing is
-overwritten; attempts of one batch hold the same values, and readers take one.
+The stream counts every fact under one client address, so the client report of a window
+adds up to the facts it published. Facts that were read but are missing there came after
+their window had closed. Comparing the two shows what a watermark delay really costs.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from forumpulse.operators.facts import facts_from_lines
 from forumpulse.operators.windows import interval, window_time, with_window
-from forumpulse.streaming.jobs import start_with_width
-
-LATE_SCHEMA = "time STRING, late_facts BIGINT, batch_id BIGINT, attempt STRING"
-MARK_SCHEMA = "batch_id BIGINT, max_event_ts TIMESTAMP"
-
-
-@dataclass(frozen=True)
-class LateAuditOptions:
-    length: str = "10 seconds"
-    slide: str | None = None
-    delay: str = "10 seconds"
-    trigger_interval: str | None = "5 seconds"
-    max_files_per_trigger: int | None = None
-    shuffle_partitions: int | None = None
-
-
-class _Audit:
-    """The foreachBatch function; remembers the last running maximum to skip re-reading it."""
-
-    def __init__(self, root: str, options: LateAuditOptions):
-        self.root = root
-        self.options = options
-        self.last: tuple[int, object] | None = None
-
-    def __call__(self, facts: DataFrame, batch_id: int) -> None:
-        if self.last is not None and self.last[0] == batch_id - 1:
-            previous = self.last[1]
-        else:
-            previous = _running_max_before(facts.sparkSession, self.root, batch_id)
-        running = _audit_batch(facts, batch_id, self.root, self.options, previous)
-        self.last = (batch_id, running)
-
-
-def _audit_batch(facts: DataFrame, batch_id: int, root: str, options: LateAuditOptions, previous):
-    spark = facts.sparkSession
-    attempt = uuid.uuid4().hex[:12]
-    facts.persist()
-    try:
-        batch_max = facts.agg(F.max("event_ts")).first()[0]
-        if previous is not None:
-            closed = with_window(facts, options.length, options.slide).where(
-                F.col("window.end") <= F.lit(previous) - interval(options.delay)
-            )
-            late = closed.groupBy("window").agg(F.count(F.lit(1)).alias("late_facts"))
-            late.select(window_time().alias("time"), "late_facts", F.lit(batch_id).alias("batch_id")).write.mode(
-                "errorifexists"
-            ).parquet(f"{root}/late/batch={batch_id}/attempt={attempt}")
-        known = [v for v in (previous, batch_max) if v is not None]
-        running = max(known) if known else None
-        spark.createDataFrame([(batch_id, running)], MARK_SCHEMA).write.mode("errorifexists").parquet(
-            f"{root}/watermark/batch={batch_id}/attempt={attempt}"
-        )
-        return running
-    finally:
-        facts.unpersist()
-
-
-def _running_max_before(spark: SparkSession, root: str, batch_id: int):
-    """The running maximum event time through batch ``batch_id - 1`` (None before any)."""
-    if batch_id == 0:
-        return None
-    try:
-        row = spark.read.schema(MARK_SCHEMA).parquet(f"{root}/watermark/batch={batch_id - 1}").first()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    if row is None or row["batch_id"] != batch_id - 1:
-        raise RuntimeError(f"late-fact audit state for batch {batch_id - 1} is missing under {root}")
-    return row["max_event_ts"]
-
-
-def start_late_fact_audit(
-    lines: DataFrame, root: str, checkpoint: str, options: LateAuditOptions = LateAuditOptions()
-) -> StreamingQuery:
-    """Start the audit over a stream of ``line`` rows; results go under ``root/late``."""
-    facts = facts_from_lines(lines).where(F.col("event_ts").isNotNull()).select("event_ts")
-    writer = (
-        facts.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(_Audit(root, options))
-    )
-    if options.trigger_interval:
-        writer = writer.trigger(processingTime=options.trigger_interval)
-    else:
-        writer = writer.trigger(availableNow=True)
-    return start_with_width(writer, lines.sparkSession, options.shuffle_partitions)
-
-
-def late_facts_per_window(spark: SparkSession, root: str) -> DataFrame:
-    """Late facts per window over all audited batches: (time, late_facts)."""
-    try:
-        late = spark.read.schema(LATE_SCHEMA).parquet(f"{root}/late")
-        late.take(1)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], "time STRING, late_facts BIGINT")
-        raise
-    one_attempt = late.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    kept = late.join(one_attempt, ["batch_id", "attempt"], "left_semi")
-    return kept.groupBy("time").agg(F.sum("late_facts").cast("bigint").alias("late_facts"))
+from forumpulse.scratch import checkpointed
+
+
+def late_facts(
+    facts: DataFrame, clients: DataFrame, length: str = "10 seconds", slide: str | None = None, delay: str = "10 seconds"
+) -> DataFrame:
+    """Per closed window: (time, facts_read, facts_published, late_facts).
+
+    ``facts`` are the facts of all lines that the stream has read to the end, ``clients`` the
+    ``client_ip_access`` rows it published with the same ``length``, ``slide`` and ``delay``.
+    A window is closed when it ends at or before the newest logged time minus the delay.
+    """
+    counted = with_window(facts, length, slide).groupBy("window")
+    read = checkpointed(counted.agg(F.count(F.lit(1)).alias("facts_read"), F.max("event_ts").alias("newest")))
+    newest = read.agg(F.max("newest")).first()[0]
+    closed = read.where(F.col("window.end") <= F.lit(newest) - interval(delay)).select(window_time().alias("time"), "facts_read")
+    published = clients.groupBy("time").agg(F.sum("sum").alias("facts_published"))
+    both = closed.join(published, "time", "left").withColumn("facts_published", F.coalesce("facts_published", F.lit(0)))
+    return both.withColumn("late_facts", F.col("facts_read") - F.col("facts_published"))

@@ -109,12 +109,34 @@ def test_jdbc_history_retry_leaves_each_window_once(spark):
     assert got == Counter([("9", "old", 4, "2026-03-01 00:00:00"), ("7", "A", 6, "2026-03-02 00:00:00"), ("7", "", 3, "2026-03-02 00:00:00")])
 
 
+def test_jdbc_history_inserts_rows_staged_twice_once(spark):
+    history = JdbcReportHistory(derby("statistics"), {"client_ip_access": "client_ip VARCHAR(100), time VARCHAR(19)"})
+    row = ("192.0.2.7", 3, "2026-03-02 00:00:00")
+    # A task that commits and is then run again stages its rows twice.
+    report = spark.createDataFrame([row, row], "client_ip STRING, sum BIGINT, time STRING")
+    history.publish({"client_ip_access": report}, report.select("time"))
+    assert [tuple(r) for r in history.read(spark, "client_ip_access").collect()] == [row]
+
+
+def test_jdbc_history_keeps_old_rows_when_the_insert_fails(spark):
+    db = derby("statistics")
+    schema = "client_ip STRING, sum BIGINT, time STRING"
+    history = JdbcReportHistory(db, {"client_ip_access": "client_ip VARCHAR(9), time VARCHAR(19)"})
+    old = spark.createDataFrame([("192.0.2.7", 3, "2026-03-02 00:00:00")], schema)
+    history.publish({"client_ip_access": old}, old.select("time"))
+    wider = JdbcReportHistory(db, {"client_ip_access": "client_ip VARCHAR(99), time VARCHAR(19)"})
+    too_long = spark.createDataFrame([("192.0.2.177", 5, "2026-03-02 00:00:00")], schema)
+    with pytest.raises(Exception, match="(?i)truncation"):
+        wider.publish({"client_ip_access": too_long}, too_long.select("time"))
+    assert [tuple(r) for r in history.read(spark, "client_ip_access").collect()] == [tuple(old.first())]
+
+
 def test_app_settings_take_passwords_from_the_environment():
     from forumpulse.streaming.app import ForumTrafficSettings
 
     doc = {
-        "topic": {"brokers": "k1:9092", "topic": " forum-access "},
-        "windows": {"length": "10 seconds", "slide": "5 seconds", "delay": "30 seconds"},
+        "topic": {"brokers": "k1:9092", "topic": " forum-access ", "min_partitions": 64, "max_offsets_per_trigger": 1000},
+        "windows": {"length": "10 seconds", "slide": "5 seconds", "delay": "30 seconds", "shuffle_partitions": 32},
         "forum_db": {"url": "jdbc:mysql://db/forum", "user": "reader", "password_env": "FORUM_PW"},
         "report_folder": "/tmp/reports",
         "checkpoint": "/tmp/ckpt",
@@ -122,6 +144,8 @@ def test_app_settings_take_passwords_from_the_environment():
     # The password value is made up for the test.
     settings = ForumTrafficSettings.from_mapping(doc, {"FORUM_PW": "made-up-pw"})
     assert settings.topic.topic_name == "forum-access"
+    assert (settings.topic.min_partitions, settings.topic.max_offsets_per_trigger) == (64, 1000)
+    assert settings.topic.starting_offsets == "earliest" and settings.options.shuffle_partitions == 32
     assert settings.options.slide == "5 seconds" and settings.options.delay == "30 seconds"
     assert settings.forum_db.properties()["password"] == "made-up-pw"
     assert "made-up-pw" not in repr(settings) and "made-up-pw" not in str(settings.forum_db)

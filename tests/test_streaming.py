@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from forumpulse import runs
+from forumpulse.operators.windows import window_time, with_window
 from forumpulse.plans import reports as rp
 from forumpulse.sinks.history import FolderReportHistory, stored_reports
 from forumpulse.sources.messages import archived_messages, message_log_lines
 from forumpulse.sources.tables import forum_posts, forum_sections
-from forumpulse.streaming.jobs import StreamOptions, fact_metrics, rows_dropped_as_late, start_report_stream
+from forumpulse.streaming.jobs import FactTotals, StreamOptions, start_report_stream
+from forumpulse.streaming.late import late_facts
 
 
 def split_archive(src, folder, parts):
@@ -60,34 +62,28 @@ def test_stream_equals_batch_on_closed_windows_and_survives_restart(spark, sf001
     checkpoint = os.path.join(root, "checkpoint")
     for p in parts[:2]:
         os.link(p, os.path.join(incoming, os.path.basename(p)))
-    dropped = rows_dropped_as_late(run_once(spark, incoming, sf001, history, checkpoint))
+    run_once(spark, incoming, sf001, history, checkpoint)
     assert stored_reports(history, spark).count() > 0
     for p in parts[2:]:
         os.link(p, os.path.join(incoming, os.path.basename(p)))
-    dropped += rows_dropped_as_late(run_once(spark, incoming, sf001, history, checkpoint))
+    run_once(spark, incoming, sf001, history, checkpoint)
     got = Counter(tuple(r) for r in stored_reports(history, spark).collect())
     # The restart published no window a second time.
     marks = spark.read.parquet(os.path.join(root, "history", "windows"))
-    assert marks.groupBy("time").count().where("count > 1").count() == 0
-    # Closed windows equal the batch reports, except windows that lost late rows.
+    assert marks.groupBy("time", "report").count().where("count > 1").count() == 0
+    # Closed windows equal the batch reports, except exactly those that lost late facts.
     last_end = max(r[4] for r in got)
     want = batch_reports(spark, sf001, last_end)
     differing = {k[4] for k in (want - got)} | {k[4] for k in (got - want)}
-    if dropped == 0:
-        assert got == want
-    else:
-        assert len(differing) <= dropped
+    late = late_facts(runs.facts(spark, sf001), history.read(spark, "client_ip_access")).where("late_facts != 0").collect()
+    assert all(r.late_facts > 0 for r in late)
+    assert late and differing == {r.time for r in late if r.time <= last_end}
 
 
 def test_one_trigger_stream_equals_batch(spark, sf001):
     history = FolderReportHistory(tempfile.mkdtemp(prefix="forumpulse-hist-"))
     source = os.path.join(sf001, "log_messages.parque[t]")
-    query = run_once(spark, source, sf001, history, tempfile.mkdtemp(prefix="forumpulse-ckpt-"), preview=True)
-    all_facts = runs.facts(spark, sf001)
-    assert fact_metrics(query) == {
-        "facts": all_facts.count(),
-        "untimed_facts": all_facts.where("event_ts IS NULL").count(),
-    }
+    run_once(spark, source, sf001, history, tempfile.mkdtemp(prefix="forumpulse-ckpt-"))
     got = Counter(tuple(r) for r in stored_reports(history, spark).collect())
     max_ts = runs.facts(spark, sf001).agg(F.max("event_ts")).first()[0]
     from forumpulse.functions.times import utc_clock_text
@@ -96,6 +92,41 @@ def test_one_trigger_stream_equals_batch(spark, sf001):
     assert got == batch_reports(spark, sf001, last_end)
 
 
+def test_fact_totals_cover_batches_that_spark_no_longer_lists(spark, sf001, staged):
+    _, archive, _ = staged
+    totals = FactTotals()
+    spark.streams.addListener(totals)
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, "2")
+    try:
+        history = FolderReportHistory(tempfile.mkdtemp(prefix="forumpulse-hist-"))
+        query = run_once(spark, archive, sf001, history, tempfile.mkdtemp(prefix="forumpulse-ckpt-"))
+        assert len(query.recentProgress) < 4
+        assert totals.ended.wait(60)
+    finally:
+        spark.conf.unset(kept)
+        spark.streams.removeListener(totals)
+    facts = runs.facts(spark, sf001)
+    assert (totals.facts, totals.untimed_facts) == (facts.count(), facts.where("event_ts IS NULL").count())
+
+
+def test_preview_shows_a_visit_and_the_leading_section_of_each_window(spark, sf001, capsys):
+    rows = runs.window_preview_job(spark, sf001).collect()
+    printed = capsys.readouterr().out
+    visits = {}
+    windowed = with_window(runs.facts(spark, sf001), "10 seconds")
+    for r in windowed.select(window_time().alias("time"), "client_ip", "visit_time", "section_id", "article_id").collect():
+        visits.setdefault(r.time, set()).add(tuple(r)[1:])
+    last = max(r.time for r in rows)
+    assert sorted(r.time for r in rows) == sorted(t for t in visits if t <= last)
+    assert all(tuple(r)[1:5] in visits[r.time] for r in rows)
+    first = {}
+    for r in sorted(runs.hot_sections_job(spark, sf001).collect(), key=lambda r: (-r.sum, r.section_id, r.name)):
+        first.setdefault(r.time, (r.section_id, r.name, r.sum))
+    assert {r.time: tuple(r)[5:] for r in rows} == {r.time: first.get(r.time, (None, None, None)) for r in rows}
+    assert all(r.time in printed for r in rows)
+
+
 def test_arrival_stream_reports_every_fact_in_a_closed_window(spark, data_root):
     for name in ("sf0.001", "odd"):
         folder = os.path.join(data_root, name)
