@@ -76,12 +76,13 @@ def small_number(digits: str) -> bool:
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
-    """Matches of local@domain: from each domain, the local part reaches back to the last match at most."""
+    """Matches of local@domain: from each domain, the local part reaches back to the last match or @ at most."""
     done = 0
     for match in DOMAIN.finditer(text):
         start = done + len(text[done : match.start()].rstrip(LOCAL_CHARS))
-        if start < match.start():
-            done = match.end()
+        found = start < match.start()
+        done = match.end() if found else match.start() + 1
+        if found:
             yield start, done
 
 

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 MIN_LENGTH = 16
 TRAINING_FINDINGS = 20_000
 TREES, DEPTH, SEED = 20, 6, 11
-CANDIDATE = rf"[A-Za-z0-9+/_.\-]{{{MIN_LENGTH},}}={{0,2}}"
+LEAD_CHARS = 16
+#: A candidate and up to sixteen characters of its word before it, such as ``password=``.
+CANDIDATE = rf"(.{{0,{LEAD_CHARS}}}?)([A-Za-z0-9+/_.\-]{{{MIN_LENGTH},}}={{0,2}})"
 #: Words common in names, paths and placeholders.
 DICTIONARY = (
     "access", "account", "admin", "api", "app", "auth", "backup", "build", "change", "client", "code", "com", "config", "data", "default",
@@ -41,7 +43,8 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """(doc_id, word_no, candidate, before, after, path) of every token that could be a credential.
 
     That is a run of at least sixteen letters, digits and ``+/_.-`` with both a letter and a digit;
-    word_no counts the space-separated words of the text from 0. Null texts have none.
+    word_no counts the space-separated words of the text from 0, and one word can hold several
+    candidates. Null texts have none.
     """
     words = F.split(F.translate("text", "\n\t\r", "   "), " ")
     place = F.col(path).cast("string") if path in docs.columns else F.lit(None).cast("string")
@@ -53,9 +56,10 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         return F.when(possible, F.struct(i.alias("word_no"), word.alias("word"), F.concat_ws(" ", at(-3), at(-2), at(-1)).alias("before"), at(1).alias("after")))
 
     hits = split.select("doc_id", "path", F.explode(F.array_compact(F.transform("words", found))).alias("hit"))
-    token = F.regexp_extract("hit.word", CANDIDATE, 0)
-    lead = F.split_part("hit.word", token, F.lit(1))
-    found_in = hits.select("doc_id", "hit.word_no", token.alias("candidate"), F.concat_ws(" ", "hit.before", lead).alias("before"), "hit.after", "path")
+    part = lambda group: F.regexp_extract_all("hit.word", F.lit(CANDIDATE), F.lit(group))
+    tokens = hits.select("doc_id", "hit", "path", F.explode(F.arrays_zip(part(1).alias("lead"), part(2).alias("candidate"))).alias("token"))
+    before = F.concat_ws(" ", "hit.before", "token.lead").alias("before")
+    found_in = tokens.select("doc_id", "hit.word_no", "token.candidate", before, "hit.after", "path")
     return found_in.where(F.col("candidate").rlike("[0-9]") & F.col("candidate").rlike("[A-Za-z]"))
 
 

@@ -81,6 +81,9 @@ def test_secret_filter_keeps_keys_and_drops_lookalikes(spark):
     model = secret_scan.train_secret_filter(table.where("doc_id < 300"))
     found = {r["doc_id"] for r in secret_scan.find_secrets(table.drop("is_secret"), model).collect()}
     assert found == {i for i, *_, secret in rows if secret}
+    a, b = key(30), key(30)
+    joined = spark.createDataFrame([(1, f'{{"id":7,"token":"{a}","password":"{b}"}}', "app.py"), (2, None, None)], "doc_id long, text string, source string")
+    assert {r["candidate"] for r in secret_scan.find_secrets(joined, model).collect()} == {a, b}
 
 
 def test_peeling_recovers_the_difference():
