@@ -392,8 +392,12 @@ def kafka_log_source_job(spark: SparkSession, data_dir: str, topic: str | None =
 
 
 def visits_sql_view_job(spark: SparkSession, data_dir: str, length: str = "1 day") -> DataFrame:
-    """The daily reports written in Spark SQL over temporary views of the facts and dimensions."""
-    register_views(spark, facts(spark, data_dir), forum_sections(spark, data_dir), forum_posts(spark, data_dir), length)
+    """The daily reports written in Spark SQL over temporary views of the facts and dimensions.
+
+    The facts are stored first, so the three statements read them instead of parsing the log once each.
+    """
+    stored = write_table(facts(spark, data_dir, ()), "sql-facts")
+    register_views(spark, stored, forum_sections(spark, data_dir), forum_posts(spark, data_dir), length)
     return sql_reports(spark)
 
 
