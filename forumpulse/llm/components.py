@@ -13,7 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Returns (node, root), one row for every node that has a smaller node in its component.
     Each step replaces links by links to smaller nodes; the number of steps grows with the
-    logarithm of the longest chain. Only link counts reach the Spark driver.
+    logarithm of the longest chain. They end when every node has one link, to a node without
+    smaller neighbours. At most one row of each test for that reaches the Spark driver.
     """
     links = checkpointed(links.distinct())
     while True:
@@ -27,7 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         after = hooked.join(lowest, "high").select(ends, F.col("least").alias("low")).where("high > low")
         after = checkpointed(after.distinct())
         roots = after.select(F.col("low").alias("high")).distinct()
-        unfinished = after.join(roots, "high", "left_semi").limit(1).count()
+        linked_root = after.join(roots, "high", "left_semi")
+        two_roots = after.groupBy("high").count().where("count > 1")
         links = after
-        if not unfinished:
+        if linked_root.isEmpty() and two_roots.isEmpty():
             return links.select(F.col("high").alias("node"), F.col("low").alias("root"))

@@ -77,6 +77,18 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert {(r["node"], r["root"]) for r in found.collect()} == {(i, 0) for i in range(1, 61)} | {(i, 100) for i in range(101, 140)}
 
 
+def test_components_of_zigzag_and_random_links(spark):
+    draw = random.Random(3)
+    graphs = [{(4, 3), (4, 1), (5, 3), (5, 2)}]
+    for n in (12, 30, 60):
+        pairs = [draw.sample(range(n), 2) for _ in range(n)]
+        graphs.append({(max(p), min(p)) for p in pairs})
+    for links in graphs:
+        found = connected_components(spark.createDataFrame(sorted(links), "high long, low long"))
+        want = sorted((n, r) for n, r in roots_of(links).items() if n != r)
+        assert sorted((r["node"], r["root"]) for r in found.collect()) == want
+
+
 def test_one_document_of_each_group_stays(spark):
     base = prose(6, 3000)
     copy = base.replace(" ", "  ").upper()
