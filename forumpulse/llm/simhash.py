@@ -123,14 +123,15 @@ def expand(keys: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.
 
 
 def join_labels(labels: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Labels after linking the items i and j: the smallest label of each linked set."""
-    while len(i) and (labels[i] != labels[j]).any():
-        low = np.minimum(labels[i], labels[j])
-        np.minimum.at(labels, labels[i], low)
-        np.minimum.at(labels, labels[j], low)
-        np.minimum.at(labels, i, low)
-        np.minimum.at(labels, j, low)
-        labels = labels[labels]
+    """Labels after linking the items i and j: the smallest item of each linked set.
+
+    Whole sets are joined, by the items that label them, so links of earlier calls stay.
+    """
+    while (apart := labels[i] != labels[j]).any():
+        i, j = i[apart], j[apart]
+        np.minimum.at(labels, np.maximum(labels[i], labels[j]), np.minimum(labels[i], labels[j]))
+        while (labels[labels] != labels).any():
+            labels = labels[labels]
     return labels
 
 
@@ -143,8 +144,6 @@ def bucket_links(bucket: np.ndarray, fingerprint: np.ndarray, max_bits: int) ->
     for start in range(0, len(bucket), SEARCHES_AT_ONCE):
         i, j = index.later_matches(start, min(start + SEARCHES_AT_ONCE, len(bucket)), max_bits)
         labels = join_labels(labels, i, j)
-    while (labels[labels] != labels).any():
-        labels = labels[labels]
     linked = np.flatnonzero(labels != np.arange(len(labels)))
     return index.items[linked], index.items[labels[linked]]
 

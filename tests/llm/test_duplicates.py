@@ -6,7 +6,14 @@ import numpy as np
 
 from forumpulse.llm.components import connected_components
 from forumpulse.llm.lines import drop_repeated_lines
-from forumpulse.llm.simhash import fingerprint_links, keep_one_per_component, near_duplicate_components, simhash
+from forumpulse.llm.simhash import (
+    bucket_links,
+    fingerprint_links,
+    join_labels,
+    keep_one_per_component,
+    near_duplicate_components,
+    simhash,
+)
 from tests.llm.conftest import as_docs, prose
 
 
@@ -63,6 +70,24 @@ def test_links_connect_exactly_the_near_fingerprints(spark):
         assert roots_of(got) == want
 
 
+def test_links_found_in_several_searches_stay_connected(monkeypatch):
+    draw = random.Random(12)
+    for _ in range(100):
+        links = [draw.sample(range(30), 2) for _ in range(24)]
+        labels = np.arange(30)
+        for start in range(0, len(links), 3):
+            labels = join_labels(labels, *np.array(links[start : start + 3]).T)
+        want = roots_of({(max(link), min(link)) for link in links})
+        assert labels.tolist() == [want.get(n, n) for n in range(30)]
+    monkeypatch.setattr("forumpulse.llm.simhash.SEARCHES_AT_ONCE", 3)
+    for seed in (1, 142):
+        draw = random.Random(seed)
+        values = sorted({draw.getrandbits(16) for _ in range(120)})
+        near = {(b, a) for a in values for b in values if a < b and (a ^ b).bit_count() <= 3}
+        ends = bucket_links(np.zeros(len(values), np.int64), np.array(values, np.uint64), 3)
+        assert roots_of({(max(link), min(link)) for link in zip(*(e.tolist() for e in ends), strict=True)}) == roots_of(near)
+
+
 def roots_of(links: set[tuple[int, int]]) -> dict[int, int]:
     root = {n: n for link in links for n in link}
     for _ in root:
