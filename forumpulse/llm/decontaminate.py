@@ -2,9 +2,11 @@
 
 Seeds are windows of eight words in which a fixed mask ignores two. Of any thirteen aligned
 words with up to two replaced, at least one window still matches under one of the two masks,
-so no overlap that the check accepts is missed. Every window of every document is hashed under
-both masks and joined with the hashes of the test items; around each hit the document is laid
-beside the item and the overlap is verified word by word.
+so no overlap that the check accepts is missed. An item of fewer than thirteen words must match
+as a whole: it is cut into two parts more than words may be replaced, so two parts always stay
+intact, and each pair of parts is a mask. Every window of every document is hashed under the
+masks that the test items need and joined with the items' hashes; around each hit the document is
+laid beside the item and the overlap is verified word by word.
 
 The benchmark is the stated query set: it is matched in blocks of a fixed number of words, each
 sent to the executors, against all documents. Documents are never shuffled.
@@ -14,6 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +36,23 @@ TABLE_BITS = 22
 FOUND_SCHEMA = "doc_id long, text_key long, item_id long, first_word long, n_words int, n_equal int"
 
 
-def seeds(words: np.ndarray) -> list[np.ndarray]:
-    """For each mask, the hash of every window of a word sequence."""
-    n = max(0, len(words) - SPAN + 1)
+def masks_for(size: int) -> tuple[int, tuple[tuple[int, ...], ...]]:
+    """Window length and masks for items of ``size`` words; from ``OVERLAP_WORDS`` on they are the same."""
+    if size >= OVERLAP_WORDS:
+        return SPAN, MASKS
+    replaced = size - ceil(SIMILARITY * size)
+    parts = np.array_split(np.arange(size), replaced + 2)
+    return size, tuple((*a.tolist(), *b.tolist()) for a, b in combinations(parts, 2))
+
+
+def seeds(words: np.ndarray, size: int) -> list[np.ndarray]:
+    """For each mask of items with ``size`` words, the hash of every window of a word sequence."""
+    span, masks = masks_for(size)
+    n = max(0, len(words) - span + 1)
     found = []
     with np.errstate(over="ignore"):
-        for number, mask in enumerate(MASKS, 1):
-            total = np.full(n, number, np.uint64)
+        for number, mask in enumerate(masks, 1):
+            total = np.full(n, 100 * size + number, np.uint64)
             for place in mask:
                 total = (total + words[place : place + n]) * np.uint64(0x9E3779B97F4A7C15)
                 total ^= total >> np.uint64(29)
@@ -54,19 +68,26 @@ class ItemSeeds:
         self.sizes = np.array([len(w) for _, w in items], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.words = np.concatenate([w for _, w in items])
-        owner = np.repeat(np.arange(len(items)), self.sizes)[: max(0, len(self.words) - SPAN + 1)]
-        inside = np.arange(len(owner)) + SPAN <= (self.starts + self.sizes)[owner]
-        hashes = np.concatenate([s[inside] for s in seeds(self.words)])
+        self.owner = np.repeat(np.arange(len(items)), self.sizes)
+        left = (self.starts + self.sizes)[self.owner] - np.arange(len(self.words))
+        seed_sizes = np.minimum(self.sizes, OVERLAP_WORDS)
+        self.seed_sizes = np.unique(seed_sizes).tolist()
+        hashes, places = [], []
+        for size in self.seed_sizes:
+            inside = np.flatnonzero((seed_sizes[self.owner] == size) & (left >= masks_for(size)[0]))
+            for found in seeds(self.words, size):
+                hashes.append(found[inside])
+                places.append(inside)
+        hashes, places = np.concatenate(hashes), np.concatenate(places)
         order = np.argsort(hashes, kind="stable")
-        self.hashes, self.places = hashes[order], np.tile(np.flatnonzero(inside), len(MASKS))[order]
+        self.hashes, self.places = hashes[order], places[order]
         self.present = np.zeros(1 << TABLE_BITS, bool)
         self.present[self.hashes >> np.uint64(64 - TABLE_BITS)] = True
-        self.owner = np.repeat(np.arange(len(items)), self.sizes)
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distinct (first word of the item in document words, item) of all equal seeds."""
         at, items = [], []
-        for hashes in seeds(words):
+        for hashes in (h for size in self.seed_sizes for h in seeds(words, size)):
             likely = np.flatnonzero(self.present[hashes >> np.uint64(64 - TABLE_BITS)])
             first = np.searchsorted(self.hashes, hashes[likely], "left")
             count = np.searchsorted(self.hashes, hashes[likely], "right") - first
@@ -94,11 +115,11 @@ class ItemSeeds:
 
 
 def blocks(benchmark: DataFrame, max_words: int) -> Iterator[list[tuple[int, np.ndarray]]]:
-    """The items with at least ``SPAN`` words, in blocks of about ``max_words`` words; one block is in memory at a time."""
+    """The items that have words, in blocks of about ``max_words`` words; one block is in memory at a time."""
     block, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL").distinct().toLocalIterator():
         words = plain_word_hashes(row["text"])
-        if len(words) >= SPAN:
+        if len(words):
             block.append((row["item_id"], words))
             size += len(words)
         if size >= max_words:
@@ -113,8 +134,8 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, block_words: in
 
     Columns: doc_id, text_key, item_id, first_word and n_words of the passage in the document's
     words, n_equal of them equal. Case and punctuation don't count. A passage counts from thirteen words (or the whole item, if
-    shorter) of which 80 % are equal in place. Items of fewer than eight words, null texts and
-    items without an id give no rows; an item that a document holds twice gives two.
+    shorter) of which 80 % are equal in place, so items of up to four words match only verbatim.
+    Null texts and items without words or an id give no rows; an item that a document holds twice gives two.
     """
     source = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
     found = []

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from forumpulse.llm import chat, secret_scan
-from forumpulse.llm.decontaminate import contaminated_passages
+from forumpulse.llm.decontaminate import ItemSeeds, contaminated_passages
 from forumpulse.llm.language import START, UNKNOWN, Pieces, predict_languages, train_language_model
 from forumpulse.llm.personal_data import CARD, IP, emails, find_spans, passes_luhn
 from forumpulse.llm.quality import keep_good_documents
@@ -141,3 +141,16 @@ def test_benchmark_passages_with_replaced_words(spark):
     for block_words in (1000, 1):
         found = contaminated_passages(as_docs(spark, texts.items()), spark.createDataFrame(items, "item_id long, text string"), block_words)
         assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, 7), (2, 7), (3, 7)}
+
+
+def test_items_of_every_length_match_with_all_placements_of_replaced_words():
+    words = np.random.default_rng(7).integers(1, 2**63, 60, np.uint64)
+    for size in range(1, 16):
+        items = ItemSeeds([(1, words[20:30]), (2, words[40 : 40 + size])])
+        window = min(size, 13)
+        for replaced in range(4):
+            for places in itertools.combinations(range(window), replaced):
+                document = np.r_[words[:5], words[40 : 40 + window], words[5:10]]
+                document[[5 + p for p in places]] = 0
+                found = [items.overlap(document, at, k) for at, k in zip(*items.hits(document), strict=True) if k == 1]
+                assert any(found) == (window - replaced >= 0.8 * window), (size, places)
