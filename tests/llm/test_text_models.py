@@ -130,6 +130,17 @@ def test_checksums_and_context_decide_on_added_kinds():
     assert find_spans(None) == []
 
 
+def test_account_numbers_side_by_side_and_of_many_countries():
+    # Published sample numbers, no real accounts; the first of the text has a wrong check digit.
+    numbers = [
+        "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "TR33 0006 1005 1978 6457 8413 26", "SA03 8000 0000 6080 1016 7519",
+        "AE07 0331 2345 6789 0123 456", "UA21 3223 1300 0002 6007 2335 6600 1", "BR18 0036 0305 0000 1000 9795 493C 1", "RS35 2600 0560 1001 6113 79",
+    ]
+    for given in (numbers, [n.replace(" ", "") for n in numbers]):
+        text = " ".join(["DE88 3704 0044 0532 0130 00", *given])
+        assert [text[s.start : s.end] for s in find_spans(text) if s.kind == "iban"] == given
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     item = prose(50, 40).split(" ")
     changed = [w if i % 9 else "other" for i, w in enumerate(item)]
