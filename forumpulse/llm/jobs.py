@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumpulse.llm.alignment import alignment_statistics
 from forumpulse.llm.decontaminate import contaminated_passages
 from forumpulse.llm.language import predict_languages, train_language_model
 from forumpulse.llm.lines import drop_repeated_lines
@@ -83,3 +84,9 @@ def listed(spans: Column) -> Column:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, with lines taken out that repeat an earlier line up to one edited word."""
     return drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def tokenizer_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how well each cut matches the corpus, to carry embeddings over."""
+    aligned = alignment_statistics(read_table(spark, folder, "documents"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
