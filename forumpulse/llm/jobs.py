@@ -15,6 +15,7 @@ from forumpulse.llm.decontaminate import contaminated_passages
 from forumpulse.llm.language import predict_languages, train_language_model
 from forumpulse.llm.lines import drop_repeated_lines
 from forumpulse.llm.packing import pack_documents
+from forumpulse.llm.passages import without_repeated_passages
 from forumpulse.llm.personal_data import ALWAYS, personal_data
 from forumpulse.llm.quality import quality_scores, train_quality_model
 from forumpulse.llm.simhash import near_duplicate_components
@@ -90,3 +91,9 @@ def tokenizer_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """How two tokenizers cut every document, and how well each cut matches the corpus, to carry embeddings over."""
     aligned = alignment_statistics(read_table(spark, folder, "documents"), digest=True)
     return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages that an earlier document has are taken out."""
+    kept = without_repeated_passages(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
