@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumpulse.llm.text import map_rows, stored
+from forumpulse.llm.text import WordTable, map_rows, stored
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -40,20 +40,24 @@ FREQUENT_PAIRS = 500_000
 GROUP_SCHEMA = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<struct<pair: long, n: int>>"
 
 
+#: Groups of one token each, as text.
+PAIR_TEXTS = WordTable(lambda pair: f"{pair[0]}|{pair[1]};")
+
+
 class Side:
-    """One tokenizer: ``encode`` gives a text's token ids, ``spelled`` the bytes of each id."""
+    """One tokenizer: ``encode`` gives a text's token ids, ``spelled`` the bytes of each id; ``exact`` ones cut any text's own bytes."""
 
-    def __init__(self, encode: Callable[[str], list[int]], spelled: list[bytes]):
-        self.encode, self.spelled = encode, spelled
-        self.names = [str(i) for i in range(len(spelled))]
+    def __init__(self, encode: Callable[[str], list[int]], spelled: list[bytes], exact: bool = False):
+        self.encode, self.spelled, self.exact = encode, spelled, exact
         self.lengths = [len(b) for b in spelled]
 
     def tokens(self, text: str, whole: bytes) -> tuple[list[int], list[int]] | None:
         """Ids and end bytes of the tokens, if their bytes make up ``whole``."""
         ids = self.encode(text)
-        if b"".join(map(self.spelled.__getitem__, ids)) != whole:
+        ends = list(accumulate(map(self.lengths.__getitem__, ids)))
+        if ends[-1] != len(whole) or not self.exact and b"".join(map(self.spelled.__getitem__, ids)) != whole:
             return None
-        return ids, list(accumulate(map(self.lengths.__getitem__, ids)))
+        return ids, ends
 
 
 @lru_cache(maxsize=1)
@@ -70,7 +74,7 @@ def byte_side(definition: str) -> Side:
     for token, i in ranks.items():
         spelled[i] = token
     encoding = tiktoken.Encoding("bytes", pat_str=BYTE_WORDS, mergeable_ranks=ranks, special_tokens={})
-    return Side(encoding.encode_ordinary, spelled)
+    return Side(encoding.encode_ordinary, spelled, exact=True)
 
 
 @lru_cache(maxsize=1)
@@ -135,15 +139,15 @@ def align(a: tuple[list[int], list[int]], b: tuple[list[int], list[int]]) -> tup
         i, j = p + 1, q + 1
 
 
-def written_groups(parts: list[tuple[int, int, int, int]], names_a: list[str], names_b: list[str]) -> str:
+def written_groups(parts: list[tuple[int, int, int, int]], ids_a: list[int], ids_b: list[int]) -> str:
     """The groups as text, such as ``15,7|3;8|11,12``; stretches and irregular groups alternate in ``parts``."""
-    groups = []
+    written = []
     for k, (i, p, j, q) in enumerate(parts):
         if k % 2:
-            groups.append(f"{','.join(names_a[i:p])}|{','.join(names_b[j:q])}")
-        elif i < p:
-            groups.append(";".join(map("|".join, zip(names_a[i:p], names_b[j:q], strict=True))))
-    return ";".join(groups)
+            written.append(f"{','.join(map(str, ids_a[i:p]))}|{','.join(map(str, ids_b[j:q]))};")
+        else:
+            written += map(PAIR_TEXTS.__getitem__, zip(ids_a[i:p], ids_b[j:q], strict=True))
+    return "".join(written)[:-1]
 
 
 def text_alignments(docs: DataFrame, folder: str | None = None, digest: bool = False) -> DataFrame:
@@ -173,7 +177,7 @@ def text_alignments(docs: DataFrame, folder: str | None = None, digest: bool = F
                 values = (0, 0, 0, 0, "", [])
             else:
                 parts, linked_a, linked_b = align(a, b)
-                groups = written_groups(parts, [first.names[t] for t in a[0]], [second.names[t] for t in b[0]])
+                groups = written_groups(parts, a[0], b[0])
                 pairs, n = np.unique((np.array(linked_a) << 32) + np.array(linked_b), return_counts=True)
                 n_groups = len(a[0]) + len(b[0]) - len(linked_a)
                 values = (
