@@ -38,7 +38,7 @@ from forumpulse.sinks.history import FolderReportHistory, JdbcReportHistory
 from forumpulse.sources import jdbc
 from forumpulse.sources.messages import TopicSettings, archived_messages, kafka_messages, message_log_lines
 from forumpulse.streaming.dimensions import RefreshingDimensions
-from forumpulse.streaming.jobs import StreamOptions, start_report_stream
+from forumpulse.streaming.jobs import FactTotals, StreamOptions, start_report_stream
 
 log = logging.getLogger(__name__)
 
@@ -105,8 +105,11 @@ def _db(entry: Mapping, environ: Mapping[str, str]) -> JdbcSettings:
     return JdbcSettings(url=entry["url"], user=entry.get("user"), password=password, driver=entry.get("driver"))
 
 
-def start_forum_traffic(spark: SparkSession, settings: ForumTrafficSettings) -> StreamingQuery:
-    """Subscribe to the log topic and publish the three reports per window."""
+def start_forum_traffic(spark: SparkSession, settings: ForumTrafficSettings, totals: FactTotals | None = None) -> StreamingQuery:
+    """Subscribe to the log topic and publish the three reports per window.
+
+    ``totals`` counts what the stream reads and what it discards as late; each late batch is also logged.
+    """
     if settings.report_db is not None:
         history = JdbcReportHistory(settings.report_db, REPORT_COLUMN_TYPES)
     elif settings.report_folder:
@@ -127,6 +130,7 @@ def start_forum_traffic(spark: SparkSession, settings: ForumTrafficSettings) ->
     else:
         messages = kafka_messages(spark, settings.topic)
     lines = message_log_lines(messages)
+    spark.streams.addListener(totals or FactTotals())
     return start_report_stream(lines, dimensions, history, settings.checkpoint, settings.options, "forum_traffic")
 
 

@@ -16,6 +16,7 @@ Two time bases are offered:
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -40,6 +41,8 @@ from forumpulse.plans.reports import (
 )
 from forumpulse.sinks.history import ReportHistory, new_version
 
+log = logging.getLogger(__name__)
+
 DimensionLoader = Callable[[SparkSession], tuple[DataFrame, DataFrame]]
 
 # Name of the per-batch metrics on facts: how many, and how many lack a logged time
@@ -195,15 +198,19 @@ def _publish(
 
 
 class FactTotals(StreamingQueryListener):
-    """Facts read, and facts without a logged time, over all micro-batches since it was added.
+    """Facts read, those without a logged time, and late counts, over all micro-batches since it was added.
 
     Register it with ``spark.streams.addListener`` before the stream starts. ``ended`` is set
-    when a query has stopped and its last micro-batch is counted.
+    when a query has stopped and its last micro-batch is counted. Each micro-batch that
+    discards rows behind the watermark is logged as a warning. Spark drops them after the first
+    counting of a task, so one late count stands for all late visits of a window and item in that
+    task; :func:`~forumpulse.streaming.late.late_facts` gives the facts themselves.
     """
 
     def __init__(self):
         self.facts = 0
         self.untimed_facts = 0
+        self.late_counts = 0
         self.ended = threading.Event()
 
     def onQueryStarted(self, event) -> None:
@@ -214,6 +221,10 @@ class FactTotals(StreamingQueryListener):
         if observed is not None:
             self.facts += observed["facts"]
             self.untimed_facts += observed["untimed_facts"]
+        late = sum(operator.numRowsDroppedByWatermark for operator in event.progress.stateOperators)
+        if late:
+            self.late_counts += late
+            log.warning("batch %s of %s: %s late counts discarded", event.progress.batchId, event.progress.name, late)
 
     def onQueryIdle(self, event) -> None:
         pass

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import uuid
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -12,8 +13,10 @@ from forumpulse import runs
 from forumpulse.operators.windows import window_time, with_window
 from forumpulse.plans import reports as rp
 from forumpulse.sinks.history import FolderReportHistory, stored_reports
+from forumpulse.sources import jdbc
 from forumpulse.sources.messages import archived_messages, message_log_lines
 from forumpulse.sources.tables import forum_posts, forum_sections
+from forumpulse.streaming.app import ForumTrafficSettings, start_forum_traffic
 from forumpulse.streaming.jobs import FactTotals, StreamOptions, start_report_stream
 from forumpulse.streaming.late import late_facts
 
@@ -257,3 +260,31 @@ def test_each_micro_batch_reads_the_dimensions_again(spark, sf001, staged):
     assert len(calls) >= 2
     assert any(r.name.startswith("renamed ") for r in rows if r.time not in first)
     assert all(not r.name.startswith("renamed ") for r in rows if r.time in first)
+
+
+def test_the_settings_driven_job_reports_late_rows(spark, sf001, staged, caplog):
+    """Messages of the first days arrive after those of the last ones."""
+    _, _, parts = staged
+    incoming = tempfile.mkdtemp(prefix="forumpulse-incoming-")
+    forum_url = f"jdbc:derby:memory:late_{uuid.uuid4().hex[:8]};create=true"
+    spark.read.parquet(os.path.join(sf001, "forum_sections.parquet")).write.jdbc(forum_url, jdbc.SECTION_TABLE)
+    spark.read.parquet(os.path.join(sf001, "forum_posts.parquet")).write.jdbc(forum_url, jdbc.POST_TABLE)
+    settings = ForumTrafficSettings.from_mapping(
+        {
+            "topic": {"archive": incoming, "topic": runs.LOG_TOPIC.topic},
+            "windows": {"trigger": None},
+            "forum_db": {"url": forum_url},
+            "report_folder": tempfile.mkdtemp(prefix="forumpulse-hist-"),
+            "checkpoint": tempfile.mkdtemp(prefix="forumpulse-ckpt-"),
+        }
+    )
+    late = []
+    for part in (parts[3], parts[0]):
+        os.link(part, os.path.join(incoming, os.path.basename(part)))
+        totals = FactTotals()
+        start_forum_traffic(spark, settings, totals).awaitTermination()
+        assert totals.ended.wait(60)
+        spark.streams.removeListener(totals)
+        late.append(totals.late_counts)
+    assert late[0] == 0 < late[1]
+    assert f"{late[1]} late counts discarded" in caplog.text
