@@ -111,13 +111,13 @@ FILE_FACTS = _with(_records_ctes(_FILE_LINES, _FILE_KEYS), _facts_ctes(_FILE_KEY
 
 
 def _windowed(
-    length_s: int, slide_s: int | None = None, source: str = "facts", where: str = "TRUE", ts: str = "event_ts"
+    length_s: int, slide_s: int | None = None, source: str = "facts", where: str = "TRUE", ts: str = "event_ts", start_s: int = 0
 ) -> str:
-    """CTE ``fw``: facts with a ``time`` (window end text) per containing window of ``ts``."""
+    """CTE ``fw``: facts with a ``time`` (window end text) per containing window of ``ts``; ``start_s`` moves tumbling windows."""
     if slide_s is None or slide_s == length_s:
         return f"""
 fw AS (
-  SELECT *, strftime(make_timestamp(CAST((floor(epoch({ts}) / {length_s}) * {length_s} + {length_s}) * 1000000 AS BIGINT)),
+  SELECT *, strftime(make_timestamp(CAST((floor((epoch({ts}) - {start_s}) / {length_s}) * {length_s} + {start_s + length_s}) * 1000000 AS BIGINT)),
                      '%Y-%m-%d %H:%M:%S') AS time
   FROM {source} WHERE {ts} IS NOT NULL AND {where}
 )"""
@@ -186,12 +186,13 @@ def _tagged_reports(
     facts_ctes: str | None = None,
     ts: str = "event_ts",
     last_end: str | None = None,
+    start_s: int = 0,
 ) -> str:
     """Tagged rows of the three reports; ``last_end`` (SQL timestamp) keeps windows ending by then."""
     body = (
         (facts_ctes or MESSAGE_FACTS)
         + ","
-        + _windowed(length_s, slide_s, where=where, ts=ts).strip("\n")
+        + _windowed(length_s, slide_s, where=where, ts=ts, start_s=start_s).strip("\n")
         + ","
         + _hot_sections_body().strip("\n")
         + ","
@@ -581,3 +582,95 @@ lags AS (
 counts AS (SELECT lag_minutes, count(*) AS n FROM lags GROUP BY lag_minutes)""") + """
 SELECT lag_minutes, n, sum(n) OVER (ORDER BY lag_minutes) / (SELECT sum(n) FROM counts) FROM counts
 """
+
+# Stored summaries and comparisons over time ------------------------------------------------------
+
+REPORT_ROLLUPS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{span}' AS span, * FROM ({_tagged_reports(length, start_s=start)})"
+    for span, length, start in (("hour", 3600, 0), ("day", 86400, 0), ("week", 7 * 86400, 4 * 86400))
+)
+
+_NAMED = "named AS (SELECT * FROM facts WHERE NOT ph AND client_ip IS NOT NULL)"
+
+# Exact visitors of any two sections over all days; the job estimates them.
+SECTION_VISITORS_SQL = f"""{MESSAGE_FACTS}, {_NAMED},
+v AS (SELECT DISTINCT s.fid, n.client_ip FROM named n JOIN forum_sections s ON try_cast(n.section_id AS BIGINT) = s.fid),
+c AS (SELECT fid, count(*) AS n FROM v GROUP BY fid),
+b AS (SELECT x.fid AS a, y.fid AS b, count(*) AS n FROM v x JOIN v y ON x.client_ip = y.client_ip AND x.fid < y.fid GROUP BY ALL)
+SELECT x.fid, y.fid, x.n, y.n, x.n + y.n - coalesce(b.n, 0), coalesce(b.n, 0)
+FROM c x JOIN c y ON x.fid < y.fid LEFT JOIN b ON b.a = x.fid AND b.b = y.fid"""
+
+READERS_WHO_REPLY_SQL = f"""{MESSAGE_FACTS}, {_NAMED},
+visits AS (
+  SELECT DISTINCT p.fid, n.client_ip, try_cast(n.article_id AS BIGINT) AS tid, n.event_ts
+  FROM named n JOIN forum_posts p ON try_cast(n.article_id AS BIGINT) = p.tid
+),
+answers AS (
+  SELECT *, EXISTS (
+    SELECT 1 FROM reply_log r WHERE r.tid = v.tid AND r.useip = v.client_ip
+      AND r.dateline + 28800 BETWEEN epoch(v.event_ts) AND epoch(v.event_ts) + 1800) AS answered
+  FROM visits v
+)
+SELECT fid, count(DISTINCT client_ip), count(DISTINCT client_ip) FILTER (WHERE answered),
+  count(DISTINCT client_ip) FILTER (WHERE answered) / count(DISTINCT client_ip)
+FROM answers GROUP BY fid"""
+
+VISITOR_RETENTION_SQL = f"""{MESSAGE_FACTS}, {_NAMED},
+days AS (SELECT DISTINCT client_ip, CAST(event_ts AS DATE) AS day FROM named),
+firsts AS (SELECT client_ip, min(day) AS first_day FROM days GROUP BY client_ip),
+sizes AS (SELECT first_day, count(*) AS n FROM firsts GROUP BY first_day),
+grid AS (
+  SELECT first_day, n, CAST(k AS INTEGER) AS later
+  FROM sizes, range(1000) AS r(k) WHERE first_day + CAST(k AS INTEGER) <= (SELECT max(day) FROM days)
+)
+SELECT g.first_day, g.later, count(d.client_ip), count(d.client_ip) / g.n
+FROM grid g LEFT JOIN (SELECT * FROM days JOIN firsts USING (client_ip)) d ON d.first_day = g.first_day AND d.day = g.first_day + g.later
+GROUP BY g.first_day, g.later, g.n"""
+
+BROKEN_LINKS_SQL = f"""{MESSAGE_FACTS}
+SELECT referer, uri, count(*), count(DISTINCT client_ip), max(event_ts)
+FROM derived WHERE status = '404' AND uri IS NOT NULL AND referer NOT IN ('', '-') GROUP BY referer, uri"""
+
+LOG_DELIVERY_AUDIT_SQL = """
+WITH paths AS (SELECT DISTINCT file_path FROM log_files),
+texts AS (
+  SELECT file_path, encode(line) AS text, 1 AS n, 0 AS m FROM (SELECT DISTINCT file_path, line_no, line FROM log_files)
+  UNION ALL
+  SELECT p.file_path, s.value, 0, 1 FROM shipped_messages s LEFT JOIN paths p ON s.key = encode(p.file_path) WHERE s.topic = 'access-log'
+),
+counted AS (SELECT file_path, text, sum(n) AS n, sum(m) AS m, file_path IS NOT NULL AND text IS NOT NULL AS known FROM texts GROUP BY ALL)
+SELECT file_path, sum(n), sum(m), sum(CASE WHEN known THEN greatest(n - m, 0) ELSE 0 END), sum(CASE WHEN known THEN greatest(m - n, 0) ELSE 0 END)
+FROM counted GROUP BY file_path"""
+
+UNUSUAL_HOURS_SQL = """
+WITH known AS (
+  SELECT section_id, CAST(epoch(hour) // 3600 AS BIGINT) AS hour_no, sum(visits) AS visits
+  FROM (SELECT DISTINCT node, section_id, hour, visits FROM section_history WHERE visits >= 0) GROUP BY ALL
+),
+counted AS (SELECT * FROM known UNION ALL SELECT NULL, hour_no, sum(visits) FROM known GROUP BY hour_no),
+hours AS (SELECT unnest(range(CAST(min(epoch(hour)) // 3600 AS BIGINT), CAST(max(epoch(hour)) // 3600 AS BIGINT) + 1)) AS hour_no FROM section_history),
+filled AS (
+  SELECT s.section_id, h.hour_no, coalesce(c.visits, 0) AS visits
+  FROM (SELECT DISTINCT section_id FROM counted) s CROSS JOIN hours h
+  LEFT JOIN counted c ON c.section_id IS NOT DISTINCT FROM s.section_id AND c.hour_no = h.hour_no
+),
+expected AS (SELECT *, median(visits) OVER (PARTITION BY section_id, hour_no % 168) AS expected FROM filled),
+judged AS (SELECT *, median(abs(visits - expected)) OVER (PARTITION BY section_id, hour_no % 168) AS deviation FROM expected)
+SELECT section_id, make_timestamp(CAST(hour_no * 3600000000 AS BIGINT)), visits, expected, deviation
+FROM judged WHERE abs(visits - expected) > 6 * greatest(deviation, sqrt(expected), 1)"""
+
+# Every article's score at every full hour; the job ranks them without computing them all.
+ARTICLE_SCORES_SQL = f"""{MESSAGE_FACTS},
+visits AS (
+  SELECT try_cast(article_id AS BIGINT) AS tid, epoch(event_ts) AS s FROM facts
+  WHERE NOT ph AND try_cast(article_id AS BIGINT) IN (SELECT tid FROM forum_posts)
+),
+hours AS (SELECT CAST(unnest(range(CAST(ceil(min(s) / 3600) AS BIGINT), CAST(ceil(max(s) / 3600) AS BIGINT) + 1)) AS BIGINT) AS full_hour FROM visits),
+scores AS (SELECT full_hour, tid, sum(pow(2, (s - full_hour * 3600) / 21600)) AS score FROM hours JOIN visits ON s <= full_hour * 3600 GROUP BY full_hour, tid)
+SELECT strftime(make_timestamp(full_hour * 3600000000), '%Y-%m-%d %H:%M:%S'), tid, score FROM scores WHERE score > 1e-7"""
+
+RESPONSE_SIZES_SQL = f"""{MESSAGE_FACTS}
+SELECT strftime(date_trunc('hour', event_ts) + INTERVAL 1 HOUR, '%Y-%m-%d %H:%M:%S') AS time, sec_raw,
+  list_sort(list(CASE WHEN bytes_sent = '-' THEN 0 ELSE try_cast(bytes_sent AS BIGINT) END)) AS sizes
+FROM derived WHERE status = '200' AND sec_raw <> '' AND event_ts IS NOT NULL AND regexp_matches(bytes_sent, '^([0-9]+|-)$')
+GROUP BY ALL"""

@@ -51,6 +51,15 @@ def window_item_counts(
     )
 
 
+def merged_counts(counts: DataFrame, length: str, slide: str | None = None, start: str = "0 seconds") -> DataFrame:
+    """Counts of short windows added up to those of longer ones, which must begin and end where short ones do.
+
+    ``start`` moves the windows, which otherwise are aligned to 1970-01-01.
+    """
+    longer = F.window("window.start", length, slide or length, start).alias("window")
+    return counts.select(longer, "kind", "item", "sum").groupBy("window", "kind", "item").agg(F.sum("sum").alias("sum"))
+
+
 def with_time(counts: DataFrame) -> DataFrame:
     """Replace the window struct with its report time text."""
     return counts.withColumn("time", window_time()).drop("window")

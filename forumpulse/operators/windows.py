@@ -6,6 +6,8 @@ Durations are Spark interval strings such as ``"10 seconds"`` or ``"1 day"``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +66,16 @@ def gapped_windows(
     return _flatten(with_window(facts, length, slide, ts_col))
 
 
+def pane_length(length: str, slide: str) -> str:
+    """The longest duration that both ``length`` and ``slide`` are multiples of."""
+    return f"{math.gcd(round(_seconds(length) * 1_000_000), round(_seconds(slide) * 1_000_000))} microseconds"
+
+
+def overlaps(length: str, slide: str | None) -> bool:
+    """True for windows that begin before the one before them ends."""
+    return slide is not None and _seconds(slide) < _seconds(length)
+
+
 def window_time(window: str = "window") -> Column:
     """The report time of a window: its end as 'yyyy-MM-dd HH:mm:ss' on the UTC clock."""
     return utc_clock_text(F.col(f"{window}.end"))

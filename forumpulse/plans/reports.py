@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumpulse.operators.counts import ARTICLE, CLIENT, SECTION, window_item_counts
+from forumpulse.operators.counts import ARTICLE, CLIENT, SECTION, merged_counts, window_item_counts
 from forumpulse.operators.joins import attach_titles, title_weights
 from forumpulse.operators.ranking import top_k_per_window
-from forumpulse.operators.windows import window_time, with_window
+from forumpulse.operators.windows import overlaps, pane_length, window_time, with_window
 from forumpulse.scratch import checkpointed
 
 # Names of the report history tables, and the tag each report carries in a combined table.
@@ -121,7 +121,14 @@ def tagged_reports_from(
 def window_counts(
     facts: DataFrame, options: ReportOptions, kinds: tuple[str, ...] = (SECTION, ARTICLE, CLIENT)
 ) -> DataFrame:
-    """The shared (window, kind, item, sum) table for ``facts`` under ``options``."""
+    """The shared (window, kind, item, sum) table for ``facts`` under ``options``.
+
+    For overlapping windows, visits are counted once per pane, the longest stretch that no window
+    begins or ends in, and the panes' counts are added up; no fact is copied for every window.
+    """
+    if overlaps(options.length, options.slide):
+        panes = window_item_counts(with_window(facts, pane_length(options.length, options.slide)), kinds)
+        return merged_counts(panes, options.length, options.slide)
     return window_item_counts(with_window(facts, options.length, options.slide), kinds)
 
 

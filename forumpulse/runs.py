@@ -28,17 +28,19 @@ from forumpulse.operators.windows import (
     window_time,
     with_window,
 )
-from forumpulse.plans import approx, audience
+from forumpulse.plans import approx, audience, delivery, requests, trends, visitors
 from forumpulse.plans import reports as rp
+from forumpulse.plans.rollups import CountStore, report_rollups
 from forumpulse.plans.sql_views import register_views, sql_reports
 from forumpulse.scratch import scratch_path
 from forumpulse.sinks.history import REPORT_SCHEMAS, FolderReportHistory, ReportHistory, stored_reports
 from forumpulse.sinks.tables import write_table
-from forumpulse.sources.messages import archived_messages, message_log_lines
+from forumpulse.sources.messages import TopicSettings, archived_messages, message_log_lines
 from forumpulse.sources.spread import spread
-from forumpulse.sources.tables import exact_file_glob, forum_posts, forum_sections, log_files, table_path
+from forumpulse.sources.tables import exact_file_glob, forum_posts, forum_sections, log_files, read_table, table_path
 from forumpulse.streaming.jobs import StreamOptions, start_report_stream
 
+LOG_TOPIC = TopicSettings(brokers="localhost:9092", topic="forum-access")
 POSITION = ("partition", "offset")
 FACT_COLUMNS = ("client_ip", "visit_time", "section_id", "article_id", "event_ts")
 
@@ -372,13 +374,14 @@ def window_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([], REPORT_SCHEMAS["window_preview"]) if previews is None else previews
 
 
-def kafka_log_source_job(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
-    """The topic's messages, read as a stream from its archive and stored as received.
+def kafka_log_source_job(spark: SparkSession, data_dir: str, settings: TopicSettings = LOG_TOPIC) -> DataFrame:
+    """The messages of the topic that ``settings`` name, read as a stream from its archive and stored as received.
 
-    With a live cluster the same stream comes from :func:`~forumpulse.sources.messages.kafka_messages`.
-    ``topic`` is trimmed of outer white space; None keeps every topic of the archive.
+    With a live cluster the same settings give this stream from the brokers, through
+    :func:`~forumpulse.sources.messages.kafka_messages`.
     """
-    stream = archived_messages(spark, exact_file_glob(table_path(data_dir, "log_messages")), topic=topic, streaming=True)
+    archive = exact_file_glob(table_path(data_dir, "log_messages"))
+    stream = archived_messages(spark, archive, topic=settings.topic_name, streaming=True)
     target = scratch_path(spark, "topic-messages")
     query = (
         stream.writeStream.format("parquet")
@@ -484,3 +487,72 @@ def hourly_failed_requests_job(spark: SparkSession, data_dir: str, length: str =
     windowed = with_window(failed.select("event_ts", status_class.alias("status_class")), length)
     counts = windowed.groupBy("window", "status_class").agg(F.count(F.lit(1)).alias("requests"))
     return counts.select(window_time().alias("time"), "status_class", "requests")
+
+
+# Stored summaries and comparisons over time ----------------------------------------------------
+
+
+def report_rollups_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Hourly, daily and weekly reports from stored counts, after adding the messages not counted yet.
+
+    ``store`` is the folder of the counts; runs that share one parse each message once.
+    """
+    counts = CountStore(store or scratch_path(spark, "visit-counts"))
+    counts.extend(messages(spark, data_dir))
+    return report_rollups(counts.counts(spark), *_dims(spark, data_dir))
+
+
+def section_audience_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated visitors of any two sections and those they share, from stored daily summaries."""
+    summaries = visitors.visitor_summaries(facts(spark, data_dir), forum_sections(spark, data_dir))
+    return visitors.audience_overlap(write_table(summaries, "section-visitors"))
+
+
+def readers_who_reply_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per section, the share of readers who write in a thread within half an hour of viewing it."""
+    return visitors.readers_who_reply(facts(spark, data_dir), forum_posts(spark, data_dir), read_table(spark, data_dir, "reply_log"))
+
+
+def visitor_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the visitors first seen on each day, how many came back one day later, two days later and so on."""
+    return visitors.visitor_retention(facts(spark, data_dir))
+
+
+def section_response_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and section, the median and 99th percentile of response sizes, from stored mergeable summaries."""
+    candidates = messages(spark, data_dir).where(fx.may_succeed(F.col("value").cast("string")))
+    records = structure_access_log(message_log_lines(candidates))
+    return requests.response_sizes(write_table(requests.size_summaries(records), "response-sizes"))
+
+
+def broken_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links to missing pages with the page they stand on, to mend the most-followed first."""
+    return requests.broken_links(records(spark, data_dir))
+
+
+def search_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which search phrases bring readers to which articles."""
+    candidates = messages(spark, data_dir).where(fx.may_succeed(F.col("value").cast("string")))
+    return requests.search_arrivals(structure_access_log(message_log_lines(candidates)))
+
+
+def log_delivery_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log file, lines that never reached the topic and those that came too often; lost lines are written to a table."""
+    counts = delivery.line_counts(log_files(spark, data_dir), archived_messages(spark, table_path(data_dir, "shipped_messages"), delivery.TOPIC))
+    write_table(delivery.missing_lines(log_files(spark, data_dir), counts), "lines-to-resend")
+    return delivery.delivery_audit(counts)
+
+
+def unusual_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a section, or the whole site, had far more or fewer visits than usual at that time of the week."""
+    return trends.unusual_hours(read_table(spark, data_dir, "section_history"))
+
+
+def traffic_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected hourly visits of every section for a week."""
+    return trends.traffic_forecast(read_table(spark, data_dir, "section_history"))
+
+
+def hot_now_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every full hour, the ten articles that are hot at that moment; visits fade with age."""
+    return trends.hot_now(facts(spark, data_dir), forum_posts(spark, data_dir))

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("log_messages", "log_files", "forum_sections", "forum_posts")
+TABLES = ("log_messages", "log_files", "forum_sections", "forum_posts", "shipped_messages", "section_history", "reply_log")
 
 
 def data_root() -> str:

@@ -52,9 +52,16 @@ EXACT = [
     "rising_articles",
     "section_activity",
     "watermark_delay_profile",
+    "report_rollups",
+    "readers_who_reply",
+    "visitor_retention",
+    "broken_links",
+    "log_delivery_audit",
+    "unusual_hours",
 ]
 
 REPORTS = ["visit_facts", "parse_quality_counts", "daily_forum_reports", "order_clients", "file_visit_facts"]
+REPORTS += ["report_rollups", "readers_who_reply", "visitor_retention", "broken_links", "log_delivery_audit", "unusual_hours"]
 
 
 @pytest.fixture(scope="module")
