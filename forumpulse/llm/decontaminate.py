@@ -60,11 +60,30 @@ def seeds(words: np.ndarray, size: int) -> list[np.ndarray]:
     return found
 
 
+def inside_repetition(hashes: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """True for seeds ``at`` which more than an overlap of the same few words, over and over, stands on either side.
+
+    The same words and the same surroundings are found at the ends of the repetition, so such seeds
+    add no passages, but their pairs would grow with the product of two repetitions.
+    """
+    inside = np.zeros(len(at), bool)
+    around = np.arange(-OVERLAP_WORDS, OVERLAP_WORDS + 1)
+    for period in range(1, SPAN + 1):
+        low, high = at - OVERLAP_WORDS - period, at + OVERLAP_WORDS
+        near = np.flatnonzero((low >= 0) & (high < len(hashes)))
+        near = near[hashes[at[near]] == hashes[at[near] - period]]
+        near = near[owner[low[near]] == owner[high[near]]]
+        for part in np.array_split(near, len(near) // 100_000 + 1):
+            places = at[part, None] + around
+            inside[part] |= (hashes[places] == hashes[places - period]).all(axis=1)
+    return inside
+
+
 class ItemSeeds:
     """The seeds of a block of test items, looked up by hash."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]]):
-        self.ids = np.array([i for i, _ in items], np.int64)
+        self.ids = [i for i, _ in items]
         self.sizes = np.array([len(w) for _, w in items], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.words = np.concatenate([w for _, w in items])
@@ -76,19 +95,21 @@ class ItemSeeds:
         for size in self.seed_sizes:
             inside = np.flatnonzero((seed_sizes[self.owner] == size) & (left >= masks_for(size)[0]))
             for found in seeds(self.words, size):
-                hashes.append(found[inside])
-                places.append(inside)
+                kept = inside[~inside_repetition(found, self.owner, inside)]
+                hashes.append(found[kept])
+                places.append(kept)
         hashes, places = np.concatenate(hashes), np.concatenate(places)
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.places = hashes[order], places[order]
         self.present = np.zeros(1 << TABLE_BITS, bool)
         self.present[self.hashes >> np.uint64(64 - TABLE_BITS)] = True
 
-    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct (first word of the item in document words, item) of all equal seeds."""
+    def hits(self, words: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct (first word of the item in document words, item) of all equal seeds; ``document`` tells where words are from."""
         at, items = [], []
         for hashes in (h for size in self.seed_sizes for h in seeds(words, size)):
             likely = np.flatnonzero(self.present[hashes >> np.uint64(64 - TABLE_BITS)])
+            likely = likely[~inside_repetition(hashes, document, likely)]
             first = np.searchsorted(self.hashes, hashes[likely], "left")
             count = np.searchsorted(self.hashes, hashes[likely], "right") - first
             entry = np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
@@ -117,7 +138,7 @@ class ItemSeeds:
 def blocks(benchmark: DataFrame, max_words: int) -> Iterator[list[tuple[int, np.ndarray]]]:
     """The items that have words, in blocks of about ``max_words`` words; one block is in memory at a time."""
     block, size = [], 0
-    for row in benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL").distinct().toLocalIterator():
+    for row in benchmark.select(F.col("item_id").cast("long"), "text").distinct().toLocalIterator():
         words = plain_word_hashes(row["text"])
         if len(words):
             block.append((row["item_id"], words))
@@ -135,7 +156,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, block_words: in
     Columns: doc_id, text_key, item_id, first_word and n_words of the passage in the document's
     words, n_equal of them equal. Case and punctuation don't count. A passage counts from thirteen words (or the whole item, if
     shorter) of which 80 % are equal in place, so items of up to four words match only verbatim.
-    Null texts and items without words or an id give no rows; an item that a document holds twice gives two.
+    Null texts and items without words give no rows; an item that a document holds twice gives two.
     """
     source = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
     found = []
@@ -152,7 +173,7 @@ def passages_in(batch: pa.RecordBatch, items: ItemSeeds) -> dict[str, list]:
         words = [plain_word_hashes(t) for t in texts[part]]
         ends = np.cumsum([len(w) for w in words])
         everything = np.concatenate(words)
-        at, item = items.hits(everything)
+        at, item = items.hits(everything, np.repeat(np.arange(len(words)), [len(w) for w in words]))
         seen = set()
         for a, k in zip(at.tolist(), item.tolist(), strict=True):
             low, high = np.searchsorted(ends, [max(a, 0), min(a + items.sizes[k], len(everything)) - 1], "right")
@@ -162,7 +183,7 @@ def passages_in(batch: pa.RecordBatch, items: ItemSeeds) -> dict[str, list]:
                 if overlap and (doc, k, overlap[0]) not in seen:
                     seen.add((doc, k, overlap[0]))
                     rows.append(part.start + doc)
-                    found.append((int(items.ids[k]), *overlap))
+                    found.append((items.ids[k], *overlap))
     of = pa.array(rows, pa.int64())
     columns = list(zip(*found, strict=True)) or [[]] * 4
     names = ("item_id", "first_word", "n_words", "n_equal")

@@ -27,6 +27,7 @@ from forumpulse.llm.text import groups_by_size, map_rows, text_key
 VOCABULARY = "piece_bpe_32k.model"
 LETTERS = re.compile(r"[^\W\d_]+")
 START = "▁"
+#: Longer words are summed one by one on logarithms, as their probabilities are too small for plain numbers.
 LONGEST_WORD = 40
 UNKNOWN = 1e-7
 SMOOTHING = 0.1
@@ -38,8 +39,8 @@ PREDICTION_SCHEMA = "doc_id long, text_key long, lang_pred string, score double"
 
 
 def letter_runs(token: str) -> list[str]:
-    """The runs of letters in a lower-cased token; runs of over 40 letters are cut."""
-    return [w[i : i + LONGEST_WORD] for w in LETTERS.findall(token) for i in range(0, len(w), LONGEST_WORD)]
+    """The runs of letters in a lower-cased token; other numerals than digits, such as ½, are no letters."""
+    return [run for w in LETTERS.findall(token) for run in ([w] if w.isalpha() else "".join(c if c.isalpha() else " " for c in w).split())]
 
 
 class Pieces:
@@ -104,13 +105,37 @@ class Pieces:
                 reach[at, lang] = np.bincount(word[part], gain, n_words)
         return reach
 
+    def log_forward(self, arcs: np.ndarray, probability: np.ndarray) -> np.ndarray:
+        """Logarithms of the sums over the segmentations of one word's beginnings: [character, language]."""
+        _, first, end, piece = arcs[:, np.argsort(arcs[2], kind="stable")]
+        stops = np.searchsorted(end, np.arange(end[-1] + 2))
+        gain = np.log(probability)
+        reach = np.zeros((end[-1] + 1, probability.shape[1]))
+        for at in range(1, len(reach)):
+            part = slice(stops[at], stops[at + 1])
+            reach[at] = np.logaddexp.reduce(reach[first[part]] + gain[piece[part]], axis=0)
+        return reach
+
     def log_probability(self, words: list[str], probability: np.ndarray) -> np.ndarray:
         """Log probability of each word in each language."""
+        long = [i for i, w in enumerate(words) if len(w) > LONGEST_WORD]
+        if long:
+            found = np.empty((len(words), probability.shape[1]))
+            found[long] = [self.log_forward(self.lattice([words[i]]), probability)[-1] for i in long]
+            others = np.setdiff1d(np.arange(len(words)), long)
+            found[others] = self.log_probability([words[i] for i in others], probability)
+            return found
         reach = self.forward(self.lattice(words), len(words), probability)
         return np.log(reach[[len(w) + 1 for w in words], :, np.arange(len(words))] + 1e-300)
 
     def expected(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """How often each piece is expected in each word under the start distribution: word, piece, count."""
+        long = [i for i, w in enumerate(words) if len(w) > LONGEST_WORD]
+        if long:
+            others = np.setdiff1d(np.arange(len(words)), long)
+            word, piece, share = self.expected([words[i] for i in others])
+            parts = [(others[word], piece, share), *(self.expected_in_long(words[i], i) for i in long)]
+            return tuple(map(np.concatenate, zip(*parts, strict=True)))
         arcs = self.lattice(words)
         word, first, end, piece = arcs
         lengths = np.array([len(w) + 1 for w in words])
@@ -121,6 +146,17 @@ class Pieces:
         return word, piece, share
 
 
+    def expected_in_long(self, word: str, number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for one long word, which stands under ``number``."""
+        arcs = self.lattice([word])
+        place, first, end, piece = arcs
+        last = len(word) + 1
+        ahead = self.log_forward(arcs, self.start)[:, 0]
+        behind = self.log_forward(np.stack([place, last - end, last - first, piece]), self.start)[:, 0]
+        share = np.exp(ahead[first] + np.log(self.start[piece, 0]) + behind[last - end] - ahead[last])
+        return np.full(len(piece), number), piece, share
+
+
 def text_hash(text: str) -> int:
     value = 0
     for character in text:
@@ -157,7 +193,7 @@ def spread(words_by_lang: dict[str, Counter], total: dict[str, np.ndarray], piec
     for lang, tokens in words_by_lang.items():
         counter = Counter()
         for token, n in tokens.items():
-            for run in (token,) if token.isalpha() and len(token) <= LONGEST_WORD else letter_runs(token):
+            for run in (token,) if token.isalpha() else letter_runs(token):
                 counter[run] += n
         words, times = list(counter), np.fromiter(counter.values(), float, len(counter))
         for start in range(0, len(words), 20_000):

@@ -26,7 +26,7 @@ from forumpulse.llm.text import ROW, map_rows, row_key_of, stored, text_key, wit
 
 MIN_WORDS = 3
 MIN_WORDS_EDITED = 10
-END_WORDS = (5, 7, 10, 15, 22, 33, 50, 75, 112, 168, 252)
+END_WORDS = (1, 2, 3, 5, 7, 10, 15, 22, 33, 50, 75, 112, 168, 252)
 POSITION = ("doc_id", "text_key", "line_no")
 LAST = (1 << 63) - 1
 LINE_SCHEMA = "doc_id long, text_key long, line_no int, line_key binary, ends array<struct<key: long, length: int, tail: boolean>>"

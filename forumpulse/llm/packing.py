@@ -47,7 +47,7 @@ def token_table(definition: str) -> WordTable:
     tokenizer = Tokenizer.from_str(definition)
 
     def ids(word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+        if word[-1:] in (".", ",") and word[-2:-1].lower().isalpha():
             return table[word[:-1]] + table[word[-1]]
         if word.isalpha() and max(word) < LATIN_END:
             # A plain word in Latin letters is one token sequence of the model; normalizing it is lower-casing.

@@ -21,7 +21,6 @@ from forumpulse.llm.text import groups_by_size, map_rows, text_key
 
 PASSAGE_BYTES = 1000
 TRAINING_DOCUMENTS = 4000
-TRAINING_CHARS = 50_000
 BATCH_BYTES = 4_000_000
 GRAMS = 256
 HIDDEN, ATTENTION = 24, 12
@@ -125,14 +124,14 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS) -> AttentionModel:
-    """Fit the model on up to ``sample`` labelled documents of at most 50,000 characters each.
+    """Fit the model on up to ``sample`` labelled documents, each encoded whole.
 
     ``labels`` has doc_id and quality (0 or 1); rows without either are left out. The sample is
     drawn by a hash of the id. Without any labelled document, every score is one half.
     """
     usable = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int").alias("quality")).where("doc_id IS NOT NULL AND quality IN (0, 1)")
     chosen = usable.groupBy("doc_id").agg(F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.length(F.coalesce("text", F.lit(""))) <= TRAINING_CHARS)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
 
     def rows(batch: pa.RecordBatch) -> dict[str, list]:
         features, passages = encode(batch.column("text").to_pylist())

@@ -84,19 +84,24 @@ def with_features(found: DataFrame) -> DataFrame:
 def train_secret_filter(findings: DataFrame, path: str = "source", sample: int = TRAINING_FINDINGS) -> PipelineModel:
     """Fit the forest on labelled findings: rows with doc_id, text (the finding in its surroundings), path and is_secret (0 or 1).
 
-    Up to ``sample`` findings are used, drawn by a hash of the text.
+    Up to ``sample`` findings are used, drawn by a hash of the text. Without any finding, no candidate
+    is taken for a credential.
     """
     chosen = findings.where("is_secret IN (0, 1)").orderBy(F.xxhash64("text"), "text").limit(sample)
     labels = chosen.select("doc_id", "text", path, F.col("is_secret").cast("double").alias("is_secret"))
     numbered = labels.withColumn("doc_id", F.struct("doc_id", "is_secret"))
     rows = with_features(candidates(numbered, path)).withColumn("is_secret", F.col("doc_id.is_secret"))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    if rows.isEmpty():
+        return PipelineModel([vectors])
     forest = RandomForestClassifier(featuresCol="features", labelCol="is_secret", numTrees=TREES, maxDepth=DEPTH, seed=SEED)
     return PipelineModel([vectors, forest.fit(vectors.transform(rows))])
 
 
 def find_secrets(docs: DataFrame, model: PipelineModel, path: str = "source", threshold: float = 0.5) -> DataFrame:
-    """(doc_id, word_no, candidate, score) of the candidates that the forest takes for credentials."""
+    """(doc_id, word_no, candidate, score) of the candidates that the forest takes for credentials; none for an empty table."""
     judged = model.transform(with_features(candidates(docs, path)))
-    scored = judged.withColumn("score", vector_to_array("probability")[1])
+    # A forest that has only seen false findings knows no second class.
+    score = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0)) if "probability" in judged.columns else F.lit(0.0)
+    scored = judged.withColumn("score", score)
     return scored.where(F.col("score") >= threshold).select("doc_id", "word_no", "candidate", "score")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from forumpulse.llm.components import connected_components
 from forumpulse.llm.lines import drop_repeated_lines
@@ -34,17 +35,18 @@ def edited(line: str, draw: random.Random) -> str:
     return " ".join(words)
 
 
-def test_repeated_and_edited_lines_match_brute_force(spark):
+@pytest.mark.parametrize("shortest", [10, 5, 3])
+def test_repeated_and_edited_lines_match_brute_force(spark, shortest):
     draw = random.Random(5)
     pool = [prose(100 + i, draw.randint(2, 26)) for i in range(12)]
     texts = [(i, "\n".join(draw.choice((str, lambda x: edited(x, draw)))(draw.choice(pool)) for _ in range(4))) for i in range(40)]
-    got = {r["doc_id"]: r["text"] for r in drop_repeated_lines(as_docs(spark, texts)).collect()}
+    got = {r["doc_id"]: r["text"] for r in drop_repeated_lines(as_docs(spark, texts), min_words_edited=shortest).collect()}
     before: list[list[str]] = []
     for doc_id, text in texts:
         kept = []
         for line in text.split("\n"):
             words = line.split()
-            bound = lambda other, words=words: len(words) >= 10 and len(other) >= 10
+            bound = lambda other, words=words: len(words) >= shortest and len(other) >= shortest
             repeats = any(words == o or bound(o) and word_distance(words, o) <= 1 for o in before)
             before.append(words)
             if len(words) < 3 or not repeats:

@@ -6,7 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -21,6 +21,7 @@ TOKENIZER = Tokenizer.from_str(DEFINITION)
 
 @settings(deadline=None, max_examples=300)
 @given(st.text(st.one_of(st.characters(codec="utf-8"), st.sampled_from(" \n\t'.,sStTİßΣéÉ1"))))
+@example("Aİ. abİ, Σ.")
 def test_ids_equal_the_tokenizer_over_whole_texts(text):
     whole = TOKENIZER.encode(text, add_special_tokens=False).ids
     assert token_ids(text, token_table(DEFINITION)) == struct.pack(f"<{len(whole)}I", *whole)

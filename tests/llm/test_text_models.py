@@ -4,16 +4,19 @@ import itertools
 import math
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from forumpulse.llm import chat, secret_scan
-from forumpulse.llm.decontaminate import ItemSeeds, contaminated_passages
+from forumpulse.llm import chat, language, secret_scan
+from forumpulse.llm.decontaminate import ItemSeeds, contaminated_passages, passages_in
 from forumpulse.llm.language import START, UNKNOWN, Pieces, predict_languages, train_language_model
 from forumpulse.llm.personal_data import CARD, IP, emails, find_spans, passes_luhn
 from forumpulse.llm.quality import keep_good_documents
 from forumpulse.llm.sketch import compare_with_edits, differing_digests, edited
+from forumpulse.llm.text import plain_word_hashes
 from tests.llm.conftest import as_docs, prose
 
 
@@ -32,6 +35,25 @@ def test_forward_pass_sums_all_segmentations():
         assert value == pytest.approx(math.log(total))
 
 
+def test_long_words_are_summed_whole(monkeypatch):
+    """Sums on logarithms equal those on plain numbers, and words of any length have one."""
+    pieces = Pieces()
+    probability = np.random.default_rng(1).random((len(pieces.names) + 1, 2)) / 100
+    words = ["houses", "watersportverein", "x", "the"]
+    plain, counts = pieces.log_probability(words, probability), pieces.expected(words)
+    monkeypatch.setattr(language, "LONGEST_WORD", 5)
+    assert pieces.log_probability(words, probability) == pytest.approx(plain)
+    collected = lambda found: sorted(zip(*(column.tolist() for column in found)))
+    assert np.array(collected(pieces.expected(words))) == pytest.approx(np.array(collected(counts)))
+    monkeypatch.undo()
+    long, longer = pieces.log_probability(["haus" * 500, "haus" * 1000], probability)
+    assert longer == pytest.approx(2 * long, rel=0.01)
+
+
+def test_numerals_are_no_letters():
+    assert [language.letter_runs(w) for w in ("½", "12", "½l²", "a1b", "①")] == [[], [], ["l"], ["a", "b"], []]
+
+
 def test_languages_are_told_apart(spark):
     words = {"en": "the house and water with this that have from they", "de": "das haus und wasser mit dieser nicht haben von sie"}
     draw = random.Random(1)
@@ -163,5 +185,28 @@ def test_items_of_every_length_match_with_all_placements_of_replaced_words():
             for places in itertools.combinations(range(window), replaced):
                 document = np.r_[words[:5], words[40 : 40 + window], words[5:10]]
                 document[[5 + p for p in places]] = 0
-                found = [items.overlap(document, at, k) for at, k in zip(*items.hits(document), strict=True) if k == 1]
+                found = [items.overlap(document, at, k) for at, k in zip(*items.hits(document, np.zeros(len(document), int)), strict=True) if k == 1]
                 assert any(found) == (window - replaced >= 0.8 * window), (size, places)
+
+
+def test_repeated_words_in_item_and_text():
+    """Two long repetitions meet in a few places, and what stands around and inside them is still found."""
+    def batch(texts):
+        return pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text_key": [0] * len(texts), "text": texts})
+
+    items = ItemSeeds([(None, plain_word_hashes("no " * 400 + prose(1, 20))), (7, plain_word_hashes("ab cd " * 30))])
+    texts = ["no " * 80_000, "x " + "no " * 13 + "y", "no no no " + prose(1, 20), "ab cd " * 5000, "no " * 12, "no no cd " * 50]
+    began = time.perf_counter()
+    found = passages_in(batch(texts), items)
+    assert time.perf_counter() - began < 5
+    assert set(zip(found["doc_id"].to_pylist(), found["item_id"])) == {(0, None), (1, None), (2, None), (3, 7)}
+
+
+def test_secret_filter_without_labels_or_with_one_kind(spark):
+    schema = "doc_id long, text string, source string, is_secret int"
+    # The token is made up for this test.
+    docs = as_docs(spark, [(1, 'token = "0123456789abcdef0123456789abcdef01234567"')])
+    for findings in ([], [(1, "commit 89abcdef0123456789abcdef012345670123abcd", "a", 0)] * 3):
+        model = secret_scan.train_secret_filter(spark.createDataFrame(findings, schema))
+        assert secret_scan.find_secrets(docs, model).collect() == []
+        assert secret_scan.find_secrets(as_docs(spark, []), model).collect() == []
