@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from forumpulse.functions.request import numeric_id
 
+# Copies of a thread's posts, over which its visits are spread.
+THREAD_SALTS = 16
+
 
 def join_section_names(visits: DataFrame, sections: DataFrame) -> DataFrame:
     """Inner join of ``section_id`` to ``fid``: adds ``name``; unknown sections drop out."""
@@ -22,10 +25,16 @@ def join_section_names(visits: DataFrame, sections: DataFrame) -> DataFrame:
 
 
 def join_article_titles(visits: DataFrame, posts: DataFrame) -> DataFrame:
-    """Inner join of ``article_id`` to ``tid``: one row per matching post, adding ``pid`` and ``subject``."""
-    dim = posts.select(F.col("tid").alias("_tid"), F.col("pid"), F.col("subject"))
-    keyed = visits.select("*", numeric_id(F.col("article_id")).alias("_key"))
-    joined = keyed.join(dim, F.col("_key") == F.col("_tid"), "inner")
+    """Inner join of ``article_id`` to ``tid``: one row per matching post, adding ``pid`` and ``subject``.
+
+    A few hot threads draw much of the traffic, so their visits are dealt out over several tasks,
+    each with its own copy of the posts' titles.
+    """
+    copies = F.explode(F.sequence(F.lit(0), F.lit(THREAD_SALTS - 1))).alias("_copy")
+    dim = posts.select(F.col("tid").alias("_tid"), F.col("pid"), F.col("subject"), copies)
+    salt = F.pmod(F.xxhash64(*visits.columns), F.lit(THREAD_SALTS)).cast("int").alias("_salt")
+    keyed = visits.select("*", numeric_id(F.col("article_id")).alias("_key"), salt)
+    joined = keyed.join(dim, (F.col("_key") == F.col("_tid")) & (F.col("_salt") == F.col("_copy")), "inner")
     return joined.select(*visits.columns, "pid", "subject")
 
 

@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 from forumpulse.functions.request import numeric_id
 from forumpulse.operators.counts import ARTICLE, SECTION, window_item_counts
 from forumpulse.operators.facts import without_placeholders
+from forumpulse.operators.joins import THREAD_SALTS
 from forumpulse.operators.ranking import top_k_per_window
 from forumpulse.operators.windows import interval, window_time, with_window
 from forumpulse.scratch import checkpointed
 
-# Thread ids are joined to visits in this many salted copies, as a few hot threads draw much of the traffic.
-THREAD_SALTS = 16
-
 
 def _hour(ts: str) -> Column:
     return F.expr(f"unix_seconds({ts}) div 3600")

@@ -43,12 +43,13 @@ from forumpulse.streaming.jobs import FactTotals, StreamOptions, start_report_st
 log = logging.getLogger(__name__)
 
 # Column types of the report tables when the job creates them, so windows can be deleted by time.
+# Ids are stored as logged, and a logged id may have any number of leading zeros.
 REPORT_COLUMN_TYPES = {
-    "hot_section": "section_id VARCHAR(255), name VARCHAR(1000), time VARCHAR(19)",
-    "hot_article": "article_id VARCHAR(255), subject VARCHAR(4000), time VARCHAR(19)",
+    "hot_section": "section_id VARCHAR(4000), name VARCHAR(4000), time VARCHAR(19)",
+    "hot_article": "article_id VARCHAR(4000), subject VARCHAR(4000), time VARCHAR(19)",
     "client_ip_access": "client_ip VARCHAR(255), time VARCHAR(19)",
-    "window_preview": "time VARCHAR(19), client_ip VARCHAR(255), visit_time VARCHAR(19), section_id VARCHAR(255), "
-    "article_id VARCHAR(255), top_section_id VARCHAR(255), top_name VARCHAR(1000)",
+    "window_preview": "time VARCHAR(19), client_ip VARCHAR(255), visit_time VARCHAR(19), section_id VARCHAR(4000), "
+    "article_id VARCHAR(4000), top_section_id VARCHAR(4000), top_name VARCHAR(4000)",
 }
 
 
