@@ -50,7 +50,7 @@ def light_lines(docs: DataFrame, min_words: int, min_words_edited: int) -> DataF
                     row.append(i)
                     line_no.append(k)
                     keys.append(xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass")))
-                    ends.append(end_keys(words) if len(words) >= min_words_edited else None)
+                    ends.append(end_keys(words, min_words_edited) if len(words) >= min_words_edited else None)
         of = pa.array(row, pa.int64())
         ids, texts = batch.column("doc_id").take(of), batch.column("text_key").take(of)
         return {"doc_id": ids, "text_key": texts, "line_no": line_no, "line_key": keys, "ends": ends}
@@ -58,13 +58,14 @@ def light_lines(docs: DataFrame, min_words: int, min_words_edited: int) -> DataF
     return map_rows(docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text"), rows, LINE_SCHEMA)
 
 
-def end_keys(words: list[str]) -> list[dict[str, int]]:
+def end_keys(words: list[str], shortest: int) -> list[dict[str, int]]:
     """Keys of the first and last words, up to half the line, with their number and side.
 
-    Lines one edit apart have lengths n and n or n + 1; both take the end length of n.
+    Lines one edit apart have lengths n and n or n + 1; both take the end length of n, if lines of
+    n words may be edited.
     """
     keys = []
-    for length in {end_length(len(words)), end_length(len(words) - 1)} - {0}:
+    for length in {end_length(n) for n in (len(words), len(words) - 1) if n >= shortest}:
         for tail, end in ((False, words[:length]), (True, words[-length:])):
             key = xxhash.xxh64_intdigest(" ".join(end).encode("utf-8", "surrogatepass"), 2 * length + tail) - (1 << 63)
             keys.append({"key": key, "length": length, "tail": tail})
