@@ -1,4 +1,4 @@
-"""Credentials in texts: long mixed tokens are candidates, and a random forest removes false findings.
+"""Credentials in texts: long tokens and named values are candidates, and a random forest removes false findings.
 
 Commit hashes, request ids, file names and placeholders look much like keys and tokens. The forest
 judges each candidate by its length, the changes between letters and digits in it, the share
@@ -8,27 +8,34 @@ findings that someone has labelled. Everything runs as DataFrame expressions and
 
 from __future__ import annotations
 
+import json
+import os
+from functools import cache
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+VOCABULARY = "word_bpe_49k.json"
+WORD_END = "</w>"
+SHORTEST_WORD = 4
 MIN_LENGTH = 16
 TRAINING_FINDINGS = 20_000
 TREES, DEPTH, SEED = 20, 6, 11
 LEAD_CHARS = 16
-#: A candidate and up to sixteen characters of its word before it, such as ``password=``.
-CANDIDATE = rf"(.{{0,{LEAD_CHARS}}}?)([A-Za-z0-9+/_.\-]{{{MIN_LENGTH},}}={{0,2}})"
-#: Words common in names, paths and placeholders.
-DICTIONARY = (
-    "access", "account", "admin", "api", "app", "auth", "backup", "build", "change", "client", "code", "com", "config", "data", "default",
-    "demo", "docs", "dummy", "example", "file", "home", "html", "http", "image", "index", "insert", "key", "lib", "list", "local", "log",
-    "mail", "main", "name", "net", "new", "null", "page", "password", "path", "placeholder", "project", "public", "release", "report",
-    "request", "sample", "secret", "server", "service", "session", "src", "static", "system", "temp", "test", "token", "user", "value",
-    "version", "web", "www", "your",
-)
+#: Names of credentials, as they stand before a value.
+NAME = "(?i:passw(?:or[dt]|d)|passphrase|pwd|secret|token|api[_-]?key|access[_-]?key|credentials?)"
+#: A value of any length and, without a name, a long run of token characters.
+VALUE = r"""[^\s"'`<>(){}\[\],;&]+"""
+RUN = rf"[A-Za-z0-9+/_.\-]{{{MIN_LENGTH},}}={{0,2}}"
+#: Up to sixteen characters of the word before a candidate, then the candidate: in any word, and in one that follows a name.
+CANDIDATE = rf"""(.{{0,{LEAD_CHARS}}}?)((?<={NAME}["'`\])]{{0,2}}[:=]{{1,2}}["'`(]{{0,2}}){VALUE}|{RUN})"""
+NAMED_CANDIDATE = rf"""(.{{0,{LEAD_CHARS}}}?)((?<=^["'`(]{{0,2}}){VALUE}|{RUN})"""
+#: The words before a value that is named: a name, then a sign or "is".
+NAMED = rf"""{NAME}["'`\])]{{0,2}} ?(?:[:=]+>?|\bis)$"""
 #: Words near a candidate or in a path, by what they suggest.
 NEAR = {
     "near_secret": "secret|token|passw|pwd|api.?key|credential|auth|bearer|private",
@@ -39,46 +46,66 @@ SAMPLE_PATH = "test|example|sample|fixture|mock|docs?(/|$)"
 FEATURES = ("length", "turns", "digits", "capitals", "variety", "dictionary", "sample_path", *NEAR)
 
 
+@cache
+def dictionary(path: str | None = None) -> list[str]:
+    """The whole words of four letters or more in a public tokenizer's vocabulary, ``word_bpe_49k.json`` in ``$TOKENIZER_DIR`` by default."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
+        pieces = json.load(file)["model"]["vocab"]
+    words = (piece.removesuffix(WORD_END) for piece in pieces if piece.endswith(WORD_END))
+    return sorted(w for w in words if len(w) >= SHORTEST_WORD and w.isascii() and w.isalpha())
+
+
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """(doc_id, word_no, candidate, before, after, path) of every token that could be a credential.
+    """(doc_id, word_no, candidate, before, after, path) of everything that could be a credential.
 
-    That is a run of at least sixteen letters, digits and ``+/_.-`` with both a letter and a digit;
-    word_no counts the space-separated words of the text from 0, and one word can hold several
-    candidates. Null texts have none.
+    That is a run of at least sixteen letters, digits and ``+/_.-``, and a value of any length and
+    any characters after the name of a credential, as in ``password=`` or ``the token is``. word_no
+    counts the space-separated words of the text from 0, and one word can hold several candidates.
+    Null and empty texts have none; repeated rows have theirs as often as they occur.
     """
     words = F.split(F.translate("text", "\n\t\r", "   "), " ")
     place = F.col(path).cast("string") if path in docs.columns else F.lit(None).cast("string")
     split = docs.select("doc_id", words.alias("words"), place.alias("path"))
 
     def found(word: Column, i: Column) -> Column:
-        possible = (F.length(word) >= MIN_LENGTH) & word.rlike("[0-9]")
         at = lambda k: F.coalesce(F.get("words", i + k), F.lit(""))
-        return F.when(possible, F.struct(i.alias("word_no"), word.alias("word"), F.concat_ws(" ", at(-3), at(-2), at(-1)).alias("before"), at(1).alias("after")))
+        signed = F.endswith(at(-1), F.lit(":")) | F.endswith(at(-1), F.lit("=")) | F.endswith(at(-1), F.lit("=>")) | (at(-1) == "is")
+        named = signed & F.concat_ws(" ", at(-2), at(-1)).rlike(NAMED)
+        assigned = F.contains(word, F.lit("=")) | F.contains(word, F.lit(":"))
+        before = F.concat_ws(" ", at(-3), at(-2), at(-1)).alias("before")
+        hit = F.struct(i.alias("word_no"), word.alias("word"), named.alias("named"), before, at(1).alias("after"))
+        return F.when((F.length(word) >= MIN_LENGTH) | assigned | named, hit)
 
     hits = split.select("doc_id", "path", F.explode(F.array_compact(F.transform("words", found))).alias("hit"))
-    part = lambda group: F.regexp_extract_all("hit.word", F.lit(CANDIDATE), F.lit(group))
+
+    def part(group: int) -> Column:
+        named, other = (F.regexp_extract_all("hit.word", F.lit(pattern), F.lit(group)) for pattern in (NAMED_CANDIDATE, CANDIDATE))
+        return F.when(F.col("hit.named"), named).otherwise(other)
+
     tokens = hits.select("doc_id", "hit", "path", F.explode(F.arrays_zip(part(1).alias("lead"), part(2).alias("candidate"))).alias("token"))
     before = F.concat_ws(" ", "hit.before", "token.lead").alias("before")
     found_in = tokens.select("doc_id", "hit.word_no", "token.candidate", before, "hit.after", "path")
-    return found_in.where(F.col("candidate").rlike("[0-9]") & F.col("candidate").rlike("[A-Za-z]"))
+    return found_in.where(F.col("candidate").rlike("[0-9A-Za-z]"))
 
 
-def with_features(found: DataFrame) -> DataFrame:
-    """The numbers by which the forest judges candidates."""
+def with_features(found: DataFrame, words: list[str] | None = None) -> DataFrame:
+    """The numbers by which the forest judges candidates; ``words`` is the dictionary, by default that of a public vocabulary."""
     token, size = F.col("candidate"), F.length("candidate")
     changes = F.regexp_count(token, F.lit("[0-9](?=[A-Za-z])")) + F.regexp_count(token, F.lit("[A-Za-z](?=[0-9])")) + F.regexp_count(token, F.lit("[a-z](?=[A-Z])"))
-    rest = F.regexp_replace(F.lower(token), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")
+    parts = found.withColumn("parts", F.regexp_extract_all(token, F.lit("[A-Z]?[a-z]+|[A-Z]+"), F.lit(0)))
+    rest = StopWordsRemover(inputCol="parts", outputCol="unknown", stopWords=words or dictionary()).transform(parts)
+    letters = lambda name: F.length(F.concat_ws("", name))
     columns = {
         "length": size.cast("double"),
         "turns": changes / size,
         "digits": F.regexp_count(token, F.lit("[0-9]")) / size,
         "capitals": F.regexp_count(token, F.lit("[A-Z]")) / size,
         "variety": F.size(F.array_distinct(F.split(token, ""))) / F.least(size, F.lit(36)),
-        "dictionary": 1 - F.length(rest) / size,
+        "dictionary": (letters("parts") - letters("unknown")) / size,
         "sample_path": F.coalesce(F.lower("path").rlike(SAMPLE_PATH), F.lit(False)).cast("double"),
     }
     context = F.lower(F.concat_ws(" ", "before", "after"))
-    return found.withColumns(columns | {name: context.rlike(words).cast("double") for name, words in NEAR.items()})
+    return rest.withColumns(columns | {name: context.rlike(words).cast("double") for name, words in NEAR.items()}).drop("parts", "unknown")
 
 
 def train_secret_filter(findings: DataFrame, path: str = "source", sample: int = TRAINING_FINDINGS) -> PipelineModel:

@@ -210,3 +210,39 @@ def test_secret_filter_without_labels_or_with_one_kind(spark):
         model = secret_scan.train_secret_filter(spark.createDataFrame(findings, schema))
         assert secret_scan.find_secrets(docs, model).collect() == []
         assert secret_scan.find_secrets(as_docs(spark, []), model).collect() == []
+
+
+def test_short_and_letter_only_secrets_are_candidates(spark):
+    # All passwords and keys are made up for this test.
+    texts = {
+        1: "password=hunter2x", 2: 'the password is "Tr0ub4dor!3".', 3: "api_key: QRSTxyzKLMab", 4: '{"user":"ann","pwd":"abcdefgh"}', 5: "key QwErTyUiOpAsDfGhJk here",
+        6: "no secrets in this text", 7: "a password and a token", 8: "database_admin_password='x1'", 9: "secret = %$7a", 10: "x" * 30_000 + "=abc", 11: "",
+    }
+    found = sorted((r["doc_id"], r["candidate"]) for r in secret_scan.candidates(as_docs(spark, texts.items())).collect())
+    assert found == [
+        (1, "hunter2x"), (2, "Tr0ub4dor!3"), (3, "QRSTxyzKLMab"), (4, "abcdefgh"), (5, "QwErTyUiOpAsDfGhJk"),
+        (8, "database_admin_password="), (8, "x1"), (9, "%$7a"), (10, "x" * 30_000 + "="),
+    ]
+
+
+def test_secret_filter_judges_patterns_it_was_not_trained_on(spark):
+    # All passwords and keys are made up for this test.
+    draw = random.Random(21)
+    word = lambda: draw.choice(("required", "missing", "stored", "expired", "different"))
+    key = lambda: "".join(draw.choices("0123456789abcdefghXYZKLM", k=draw.choice((9, 14, 30)))) + "7q"
+    learned = {1: ("password={}", "token: {}"), 0: ("commit {}", "password: {}", "see docs/{}-page-of-this-site.html")}
+    unseen = {1: ('pwd = "{}"', "the secret is {}"), 0: ("checksum {}", "the token is {}")}
+    def rows(patterns, start):
+        made = []
+        for i in range(start, start + 300):
+            secret = i % 2
+            pattern = draw.choice(patterns[secret])
+            value = key() if secret or pattern.startswith(("commit", "checksum")) else word()
+            made.append((i, pattern.format(value), "app.py", secret))
+        return made
+
+    table = spark.createDataFrame(rows(learned, 0) + rows(unseen, 300), "doc_id long, text string, source string, is_secret int")
+    model = secret_scan.train_secret_filter(table.where("doc_id < 300"))
+    found = {r["doc_id"] for r in secret_scan.find_secrets(table.where("doc_id >= 300").drop("is_secret"), model).collect()}
+    wanted = {r["doc_id"] for r in table.where("doc_id >= 300 AND is_secret = 1").collect()}
+    assert len(found ^ wanted) <= 15
