@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = checkpointed(links.distinct())
     while True:
-        lowest = links.groupBy("high").agg(F.min("low").alias("least"))
+        # Stored first, so that the join has two plain sides and Spark can split the links to one root over tasks.
+        lowest = checkpointed(links.groupBy("high").agg(F.min("low").alias("least")))
         hooked = links.join(lowest.withColumnRenamed("high", "low"), "low", "left").select(
             "high", F.coalesce("least", "low").alias("low")
         )

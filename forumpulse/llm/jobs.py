@@ -70,7 +70,8 @@ def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in every document; the digest covers the four kinds always reported."""
     found = personal_data(read_table(spark, folder, "documents"))
     always = F.filter("spans", lambda s: s["kind"].isin(*ALWAYS))
-    return found.select("doc_id", *map(count_of, ALWAYS), F.sha2(listed(always), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    digest, spans = F.sha2(listed(always), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    return found.select("doc_id", *map(count_of, ALWAYS), digest, spans, F.col("spans.score").alias("scores"))
 
 
 def count_of(kind: str) -> Column:

@@ -46,7 +46,7 @@ IBAN_LENGTHS = {
 }
 #: Score of a confirmed span without context.
 BASE_SCORE = {"email": 0.9, "ip": 0.6, "card": 0.7, "phone": 0.7, "iban": 0.8, "ssn": 0.3}
-#: Words shortly before a span that speak for its kind, and words that speak against any.
+#: Words near a span that speak for its kind, and words that speak against any.
 FOR = {
     "email": ("mail", "contact", "write"),
     "ip": ("ip", "host", "address", "login"),
@@ -57,6 +57,7 @@ FOR = {
 }
 AGAINST = ("example", "sample", "test", "version", "order", "invoice", "serial")
 WORD = re.compile(r"\w+")
+CLAUSE_END = re.compile(r"[.,;!?\n]")
 
 
 class Span(NamedTuple):
@@ -129,9 +130,10 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("ssn", *m.span()) for m in SSN.finditer(text))
 
 
-def context_score(text: str, kind: str, start: int) -> float:
-    """The kind's own score, raised or lowered by the words shortly before the span."""
-    words = WORD.findall(text[max(0, start - CONTEXT_CHARS) : start].lower())
+def context_score(text: str, kind: str, start: int, end: int) -> float:
+    """The kind's own score, raised or lowered by the words shortly before the span and those after it in its clause."""
+    after = CLAUSE_END.split(text[end : end + CONTEXT_CHARS], maxsplit=1)[0]
+    words = WORD.findall(f"{text[max(0, start - CONTEXT_CHARS) : start]} {after}".lower())
     score = BASE_SCORE[kind] + 0.3 * any(w in FOR[kind] for w in words) - 0.3 * any(w in AGAINST for w in words)
     return min(1.0, max(0.0, score))
 
@@ -139,7 +141,7 @@ def context_score(text: str, kind: str, start: int) -> float:
 def find_spans(text: str | None) -> list[Span]:
     """All spans of a text by start, then kind."""
     text = text or ""
-    spans = [Span(start, kind, end, context_score(text, kind, start)) for kind, start, end in proposals(text)]
+    spans = [Span(start, kind, end, context_score(text, kind, start, end)) for kind, start, end in proposals(text)]
     kept = [s for s in spans if s.kind in ALWAYS or s.score >= MIN_SCORE]
     return sorted(kept, key=lambda s: (s.start, KINDS.index(s.kind)))
 

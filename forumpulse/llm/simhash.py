@@ -4,17 +4,18 @@ A fingerprint has 64 bits, each the majority of that bit over the hashes of a do
 word shingles. Documents whose fingerprints differ in few bits are linked; a component
 is everything reachable over such links.
 
-Finding links: at most three differing bits leave one of four 16-bit blocks equal, and one
-of four 12-bit parts of the other 48 bits. Each of the 16 combinations is a bucket key of
-28 bits, so buckets stay small however many documents there are, and no pair is missed.
-Inside a bucket, fingerprints are sorted by Gray rank, which puts similar ones side by side.
-Runs of neighbours become index nodes that hold the bits their members share; a search adds
-up the differences on the way down and leaves out every node that exceeds the bound.
+Finding links: at most three differing bits leave one of four 16-bit blocks equal, so each block
+is a bucket key and no pair is missed. Buckets grow with the number of documents, and an index
+searches them: fingerprints are sorted by Gray rank, which puts similar ones side by side. Runs of
+neighbours become nodes that hold the bits their members share, runs of nodes become upper nodes,
+up to one for the bucket. A search adds up the differences on the way down and leaves out every
+node, with all below it, that exceeds the bound.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ SEED = 42
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 HASHES_AT_ONCE = 1 << 17
 RUN = 8
-CROWDED_BUCKET = 4096
-SEARCHES_AT_ONCE = 2048
+CROWDED_BUCKET = 32_768
+PAIRS_AT_ONCE = 1 << 21
 
 
 def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -73,45 +74,56 @@ def gray_rank(values: np.ndarray) -> np.ndarray:
     return rank
 
 
+class Level(NamedTuple):
+    """The nodes of one height in the index: where each begins and ends, and what its members share."""
+
+    start: np.ndarray
+    end: np.ndarray
+    bits: np.ndarray
+    mask: np.ndarray
+
+
 class GrayIndex:
-    """Two levels of shared bit patterns over fingerprints sorted by bucket and Gray rank."""
+    """A tree of shared bit patterns over the fingerprints of each bucket, sorted by Gray rank."""
 
     def __init__(self, bucket: np.ndarray, fingerprint: np.ndarray):
         order = np.lexsort((gray_rank(fingerprint), bucket))
-        self.bucket, self.items = bucket[order], fingerprint[order]
+        bucket, self.items = bucket[order], fingerprint[order]
         n = len(order)
-        first = np.flatnonzero(np.r_[True, self.bucket[1:] != self.bucket[:-1]])
-        self.bucket_no = np.repeat(np.arange(len(first)), np.diff(np.r_[first, n]))
+        first = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
+        sizes = np.diff(np.r_[first, n])
+        self.bucket_no = np.repeat(np.arange(len(first)), sizes)
+        self.largest = int(sizes.max())
         place = np.arange(n) - first[self.bucket_no]
-        self.leaf_start = np.flatnonzero(place % RUN == 0)
-        self.node_start = np.flatnonzero(place % (RUN * RUN) == 0)
-        self.leaf_end = np.r_[self.leaf_start[1:], n]
-        self.leaf_of_node = np.r_[np.searchsorted(self.leaf_start, self.node_start), len(self.leaf_start)]
-        self.node_of_item = np.searchsorted(self.node_start, np.arange(n), "right") - 1
-        self.last_node = np.searchsorted(self.node_start, np.r_[first[1:], n])[self.bucket_no]
-        self.node_bits, self.node_mask = self.shared(self.node_start)
-        self.leaf_bits, mask = self.shared(self.leaf_start)
-        self.leaf_mask = mask & ~self.node_mask[self.node_of_item[self.leaf_start]]
-
-    def shared(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pattern that each run shares, and the mask of the bits on which its members agree."""
-        every, some = np.bitwise_and.reduceat(self.items, starts), np.bitwise_or.reduceat(self.items, starts)
-        return every, ~(every ^ some)
+        self.levels, width = [], 1
+        while width < self.largest or not self.levels:
+            width *= RUN
+            self.levels.append(self.level(np.flatnonzero(place % width == 0)))
+
+    def level(self, start: np.ndarray) -> Level:
+        every, some = np.bitwise_and.reduceat(self.items, start), np.bitwise_or.reduceat(self.items, start)
+        return Level(start, np.r_[start[1:], len(self.items)], every, ~(every ^ some))
+
+    def candidates(self, start: int, stop: int, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (i, j) with start <= i < stop and i < j that no node of the index rules out."""
+        i = np.arange(start, stop)
+        node = self.bucket_no[i]
+        above = self.levels[-1]
+        apart = np.bitwise_count((self.items[i] ^ above.bits[node]) & above.mask[node])
+        for level in reversed(self.levels[:-1]):
+            at, child = expand(np.arange(len(i)), *(np.searchsorted(level.start, edge[node]) for edge in (above.start, above.end)))
+            later = level.end[child] > i[at] + 1
+            at, child = at[later], child[later]
+            added = level.mask[child] & ~above.mask[node[at]]
+            apart = apart[at] + np.bitwise_count((self.items[i[at]] ^ level.bits[child]) & added)
+            near = apart <= max_bits
+            i, node, apart, above = i[at[near]], child[near], apart[near], level
+        return expand(i, np.maximum(above.start[node], i + 1), np.maximum(above.end[node], i + 1))
 
     def later_matches(self, start: int, stop: int, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (i, j) with start <= i < stop, i < j, in one bucket and within ``max_bits``."""
-        i = np.arange(start, stop)
-        i, node = expand(i, self.node_of_item[i], self.last_node[i])
-        apart = np.bitwise_count((self.items[i] ^ self.node_bits[node]) & self.node_mask[node])
-        near = apart <= max_bits
-        i, node, apart = i[near], node[near], apart[near]
-        at = np.arange(len(i))
-        at, leaf = expand(at, self.leaf_of_node[node], self.leaf_of_node[node + 1])
-        i, apart = i[at], apart[at]
-        apart = apart + np.bitwise_count((self.items[i] ^ self.leaf_bits[leaf]) & self.leaf_mask[leaf])
-        near = (apart <= max_bits) & (self.leaf_end[leaf] > i)
-        i, j = expand(i[near], self.leaf_start[leaf[near]], self.leaf_end[leaf[near]])
-        near = (j > i) & (np.bitwise_count(self.items[i] ^ self.items[j]) <= max_bits)
+        i, j = self.candidates(start, stop, max_bits)
+        near = np.bitwise_count(self.items[i] ^ self.items[j]) <= max_bits
         return i[near], j[near]
 
 
@@ -141,23 +153,18 @@ def bucket_links(bucket: np.ndarray, fingerprint: np.ndarray, max_bits: int) ->
         return fingerprint, fingerprint
     index = GrayIndex(bucket, fingerprint)
     labels = np.arange(len(bucket))
-    for start in range(0, len(bucket), SEARCHES_AT_ONCE):
-        i, j = index.later_matches(start, min(start + SEARCHES_AT_ONCE, len(bucket)), max_bits)
+    searches = max(1, PAIRS_AT_ONCE // index.largest)
+    for start in range(0, len(bucket), searches):
+        i, j = index.later_matches(start, min(start + searches, len(bucket)), max_bits)
         labels = join_labels(labels, i, j)
     linked = np.flatnonzero(labels != np.arange(len(labels)))
     return index.items[linked], index.items[labels[linked]]
 
 
 def bucket_keys(fingerprint: Column) -> Column:
-    """The 16 bucket keys of a fingerprint: the number of the combination, then its 28 bits."""
-    keys = []
-    for block in range(4):
-        low = F.shiftrightunsigned(fingerprint, 16 * block).bitwiseAND(0xFFFF)
-        turned = F.shiftleft(fingerprint, 48 - 16 * block).bitwiseOR(F.shiftrightunsigned(fingerprint, 16 * block + 16)) if block < 3 else fingerprint
-        for part in range(4):
-            rest = F.shiftrightunsigned(turned, 12 * part).bitwiseAND(0xFFF)
-            keys.append(F.lit((4 * block + part) << 28).cast("long") + F.shiftleft(rest.cast("long"), 16) + low)
-    return F.array(*keys)
+    """The four bucket keys of a fingerprint: the number of the block, then its 16 bits."""
+    block = lambda k: F.shiftrightunsigned(fingerprint, 16 * k).bitwiseAND(0xFFFF)
+    return F.array(*(F.lit(k << 16).cast("long") + block(k) for k in range(4)))
 
 
 def crowded_parts(keyed: DataFrame, limit: int) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from forumpulse.llm.components import connected_components
 from forumpulse.llm.lines import drop_repeated_lines
 from forumpulse.llm.simhash import (
+    GrayIndex,
     bucket_links,
     fingerprint_links,
     join_labels,
@@ -81,7 +82,7 @@ def test_links_found_in_several_searches_stay_connected(monkeypatch):
             labels = join_labels(labels, *np.array(links[start : start + 3]).T)
         want = roots_of({(max(link), min(link)) for link in links})
         assert labels.tolist() == [want.get(n, n) for n in range(30)]
-    monkeypatch.setattr("forumpulse.llm.simhash.SEARCHES_AT_ONCE", 3)
+    monkeypatch.setattr("forumpulse.llm.simhash.PAIRS_AT_ONCE", 360)
     for seed in (1, 142):
         draw = random.Random(seed)
         values = sorted({draw.getrandbits(16) for _ in range(120)})
@@ -90,6 +91,18 @@ def test_links_found_in_several_searches_stay_connected(monkeypatch):
         assert roots_of({(max(link), min(link)) for link in zip(*(e.tolist() for e in ends), strict=True)}) == roots_of(near)
 
 
+def test_index_skips_most_comparisons_in_a_crowded_bucket():
+    draw = np.random.default_rng(4)
+    values = draw.integers(0, 2**63, 6000, np.uint64) & ~np.uint64(0xFFFF)
+    values = np.unique(np.r_[values, values[:500] ^ np.uint64(1 << 40 | 1 << 20), values[:200] ^ np.uint64(1 << 62)])
+    index = GrayIndex(np.zeros(len(values), np.int64), values)
+    i, j = index.candidates(0, len(values), 3)
+    assert len(i) < 0.25 * len(values) * (len(values) - 1) / 2
+    i, j = index.later_matches(0, len(values), 3)
+    want = sum(int((np.bitwise_count(index.items[k] ^ index.items[k + 1 :]) <= 3).sum()) for k in range(len(values)))
+    assert len(i) == want >= 700 and (i < j).all()
+
+
 def roots_of(links: set[tuple[int, int]]) -> dict[int, int]:
     root = {n: n for link in links for n in link}
     for _ in root:

@@ -150,6 +150,9 @@ def test_checksums_and_context_decide_on_added_kinds():
     spans = [(s.kind, text[s.start : s.end]) for s in find_spans(text) if s.kind in ("iban", "ssn")]
     assert spans == [("iban", "DE89 3704 0044 0532 0130 00"), ("ssn", "078-05-1120")]
     assert find_spans(None) == []
+    kinds = lambda text: [s.kind for s in find_spans(text)]
+    assert kinds("078-05-1120 is my SSN") == ["ssn"]
+    assert kinds("078-05-1120, my SSN") == kinds("078-05-1120 is the order for my SSN") == []
 
 
 def test_account_numbers_side_by_side_and_of_many_countries():
