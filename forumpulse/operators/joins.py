@@ -52,6 +52,15 @@ def title_weights(dim: DataFrame, key: str, title: str, distinct: bool = False)
     return pairs.groupBy("_dim_key", "_title").agg(F.count(F.lit(1)).alias("_weight"))
 
 
+def post_titles(posts: DataFrame, title: str = "subject", distinct: bool = False) -> DataFrame:
+    """:func:`title_weights` of every thread's posts, to be joined by sorting both sides.
+
+    Spark takes a parsed log for far smaller than it is and would send all its counts through
+    the driver to every executor. Neither they nor the posts of a large forum fit there.
+    """
+    return title_weights(posts, "tid", title, distinct).hint("merge")
+
+
 def attach_titles(counts: DataFrame, id_col: str, weights: DataFrame, title_col: str) -> DataFrame:
     """Join (…, id, sum) counts to (key, title, weight); ``sum`` becomes sum × weight."""
     keyed = counts.select("*", numeric_id(F.col(id_col)).alias("_key"))

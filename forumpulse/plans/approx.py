@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.functions.request import numeric_id
-from forumpulse.operators.joins import attach_titles, title_weights
+from forumpulse.operators.joins import THREAD_SALTS, attach_titles, post_titles
 from forumpulse.operators.ranking import top_k_per_window
 from forumpulse.operators.windows import window_time, with_window
 
@@ -46,7 +46,8 @@ def approx_hot_articles(article_visits: DataFrame, posts: DataFrame, length: str
 
     A pair's count is its article's visits ``v`` times the number ``w`` of that
     thread's posts with that subject. Visits are joined only to per-thread totals
-    (one row per thread, so no visit is multiplied), and articles are grouped into
+    (one row per thread, so no visit is multiplied; a hot thread's visits are dealt out over
+    several tasks, and no visits pass through the driver), and articles are grouped into
     classes of threads of similar size (post counts within a factor of two). One
     frequent-items sketch per window and class estimates ``v`` from above with an
     error of at most ε times the class's visits; times ``w`` that is at most 2ε times
@@ -56,10 +57,12 @@ def approx_hot_articles(article_visits: DataFrame, posts: DataFrame, length: str
     error as their count, fill places that would stay empty. Candidates are then expanded to
     (article_id, subject) pairs with exact post weights and ranked.
     """
-    weights = title_weights(posts, "tid", "subject")
-    totals = weights.groupBy("_dim_key").agg(F.sum("_weight").alias("_posts"))
-    keyed = article_visits.select("*", numeric_id(F.col("article_id")).alias("_key"))
-    sized = keyed.join(totals, F.col("_key") == F.col("_dim_key"), "inner").select(
+    copies = F.explode(F.sequence(F.lit(0), F.lit(THREAD_SALTS - 1))).alias("_copy")
+    totals = posts.groupBy(F.col("tid").alias("_tid")).agg(F.count(F.lit(1)).alias("_posts")).select("*", copies)
+    salt = F.pmod(F.xxhash64(*article_visits.columns), F.lit(THREAD_SALTS)).cast("int").alias("_salt")
+    keyed = article_visits.select("*", numeric_id(F.col("article_id")).alias("_key"), salt)
+    same_thread = (F.col("_key") == F.col("_tid")) & (F.col("_salt") == F.col("_copy"))
+    sized = keyed.join(totals.hint("merge"), same_thread, "inner").select(
         "event_ts", "article_id", F.floor(F.log2(F.col("_posts"))).cast("int").alias("_size_class")
     )
     sketch = F.expr(f"approx_top_k(article_id, {TRACKED_ITEMS}, {TRACKED_ITEMS})")
@@ -74,7 +77,7 @@ def approx_hot_articles(article_visits: DataFrame, posts: DataFrame, length: str
     candidates = per_class.select("window", F.inline(F.concat("top", rare))).select(
         "window", F.col("item").alias("article_id"), F.col("count").alias("visits")
     )
-    pairs = attach_titles(candidates.withColumnRenamed("visits", "sum"), "article_id", weights, "subject")
+    pairs = attach_titles(candidates.withColumnRenamed("visits", "sum"), "article_id", post_titles(posts), "subject")
     order = [F.col("sum").desc(), F.col("article_id").asc(), F.col("subject").asc()]
     ranked = top_k_per_window(pairs.select("*", window_time().alias("time")), k, "time", order)
     return ranked.select("article_id", "subject", F.col("sum").cast("bigint").alias("sum"), "time")

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from forumpulse import runs
 
 
@@ -59,3 +61,29 @@ def test_parse_to_partial_aggregate_is_one_codegen_stage(spark, sf01):
     lines = [line for line in plan.splitlines() if "Generate inline" in line or "partial_count" in line]
     stages = {line.split("*(")[1].split(")")[0] for line in lines if "*(" in line}
     assert len(lines) >= 4 and all("*(" in line for line in lines) and len(stages) == 1
+
+
+@pytest.fixture(scope="module")
+def four_threads(spark, tmp_path_factory):
+    """A folder with one made-up visit to each of four threads of one post."""
+    folder = str(tmp_path_factory.mktemp("forum"))
+    line = """'10.0.0.1 - - [02/Mar/2026:00:00:01 +0800] "GET /forum.php?tid=' || id || ' HTTP/1.1" 200 5 "-" "-"'"""
+    spark.range(1, 5).selectExpr(
+        "CAST(NULL AS BINARY) AS key", f"encode({line}, 'UTF-8') AS value", "'forum-access' AS topic", "0 AS partition",
+        "id AS offset", "TIMESTAMP '2026-03-01 16:00:02' AS timestamp", "0 AS timestampType",
+    ).write.parquet(f"{folder}/log_messages.parquet")
+    spark.range(1, 5).selectExpr("id AS pid", "id AS tid", "'title' AS subject").write.parquet(f"{folder}/forum_posts.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [
+        (runs.approx_hot_articles_job, 4),
+    ],
+)
+def test_titles_are_joined_without_the_driver(spark, four_threads, job, rows):
+    """Counts and posts may outgrow the driver's memory, so neither is broadcast."""
+    found = job(spark, four_threads)
+    assert "BroadcastExchange" not in plan_text(found)
+    assert [(r["subject"], r["sum"]) for r in found.collect()] == [("title", 1)] * rows
