@@ -68,7 +68,7 @@ class CountStore:
         facts = facts_from_lines(lines, tuple(MESSAGE_KEY), prefiltered=True).dropDuplicates(MESSAGE_KEY)
         counts = window_item_counts(with_window(facts, STORED_WINDOW))
         counts.select(F.col("window.start").alias("start"), "kind", "item", "sum").write.parquet(f"{self.root}/counts/version={version}")
-        offset_ranges(new).coalesce(1).write.parquet(f"{self.root}/offsets/version={version}")
+        offset_ranges(new).write.parquet(f"{self.root}/offsets/version={version}")
 
     def counts(self, spark: SparkSession) -> DataFrame:
         """Counts of all finished runs: (window, kind, item, sum), with a row per run that added to a window."""
@@ -79,13 +79,16 @@ class CountStore:
 
 
 def offset_ranges(messages: DataFrame) -> DataFrame:
-    """The offsets of the messages as ranges without gaps: (topic, partition, block, first, last)."""
+    """The offsets of the messages as ranges without gaps: (topic, partition, block, first, last).
+
+    Tasks find the ranges side by side; only the finished ranges come together, in one partition.
+    """
     block = ["topic", "partition", "block"]
     at = messages.select("topic", "partition", "offset", F.floor(F.col("offset") / OFFSETS_IN_BLOCK).alias("block"))
     # Offsets of one range differ from their rank by the same number.
     rank = F.dense_rank().over(Window.partitionBy(*block).orderBy("offset"))
     ranges = at.withColumn("_range", F.col("offset") - rank).groupBy(*block, "_range")
-    return ranges.agg(F.min("offset").alias("first"), F.max("offset").alias("last")).drop("_range")
+    return ranges.agg(F.min("offset").alias("first"), F.max("offset").alias("last")).drop("_range").repartition(1)
 
 
 def report_rollups(counts: DataFrame, sections: DataFrame, posts: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from forumpulse.operators.counts import window_item_counts
 from forumpulse.operators.windows import with_window
 from forumpulse.plans import delivery, requests, trends, visitors
 from forumpulse.plans.reports import ReportOptions, window_counts
-from forumpulse.plans.rollups import CountStore
+from forumpulse.plans.rollups import CountStore, offset_ranges
 from forumpulse.sources.tables import log_files, read_table
 from tests.compare import duckdb_for
 
@@ -56,6 +56,19 @@ def test_runs_count_every_message_once(spark, sf001, tmp_path):
     assert store.unread(messages).count() == 0
 
 
+def test_no_task_orders_all_offsets(spark):
+    """Offsets are ordered in many tasks; only the ranges found come together in one."""
+    ids = spark.range(0, 3_000_000, 100_000)
+    near = F.explode(F.array(*(F.col("id") + i for i in (0, 1, 2, 5)))).alias("offset")
+    ranges = offset_ranges(ids.select(F.lit("log").alias("topic"), F.lit(0).alias("partition"), near))
+    plan = ranges._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") < plan.index("Window")
+    assert ranges.rdd.getNumPartitions() == 1
+    found = {(r.block, r.first, r.last) for r in ranges.select("block", "first", "last").collect()}
+    starts = range(0, 3_000_000, 100_000)
+    assert found == {(n // 1_000_000, n + a, n + b) for n in starts for a, b in ((0, 2), (5, 5))}
+
+
 def test_empty_store(spark, tmp_path):
     assert CountStore(str(tmp_path / "none")).counts(spark).count() == 0
 
