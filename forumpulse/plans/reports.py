@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumpulse.operators.counts import ARTICLE, CLIENT, SECTION, merged_counts, window_item_counts
-from forumpulse.operators.joins import attach_titles, title_weights
+from forumpulse.operators.joins import attach_titles, post_titles, title_weights
 from forumpulse.operators.ranking import top_k_per_window
 from forumpulse.operators.windows import overlaps, pane_length, window_time, with_window
 from forumpulse.scratch import checkpointed
@@ -61,8 +61,8 @@ def section_counts_from(counts: DataFrame, sections: DataFrame) -> DataFrame:
 
 def article_counts_from(counts: DataFrame, posts: DataFrame, distinct_titles: bool = False) -> DataFrame:
     """(window, article_id, subject, sum) for every window and article with joined visits."""
-    weights = title_weights(posts, "tid", "subject", distinct=distinct_titles)
-    return attach_titles(_items(counts, ARTICLE, "article_id"), "article_id", weights, "subject")
+    titles = post_titles(posts, distinct=distinct_titles)
+    return attach_titles(_items(counts, ARTICLE, "article_id"), "article_id", titles, "subject")
 
 
 def client_counts_from(counts: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def hot_articles_per_section_from(counts: DataFrame, sections: DataFrame, posts:
 
     An article belongs to the section of each joined post; ``name`` is NULL for sections that are gone.
     """
-    placed = title_weights(posts.withColumn("place", F.struct("fid", "subject")), "tid", "place")
+    placed = post_titles(posts.withColumn("place", F.struct("fid", "subject")), "place")
     joined = attach_titles(_items(counts, ARTICLE, "article_id"), "article_id", placed, "place")
     listed = joined.select(F.struct(window_time().alias("time"), "place.fid").alias("board"), "article_id", "place.subject", "sum")
     top = top_k_per_window(listed, k, "board", [F.col("sum").desc(), F.col("article_id").asc(), F.col("subject").asc()])
