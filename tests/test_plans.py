@@ -82,6 +82,7 @@ def four_threads(spark, tmp_path_factory):
         (runs.approx_hot_articles_job, 4),
         (runs.article_counts_job, 4),
         (runs.hot_articles_job, 4),
+        (runs.hot_articles_distinct_titles_job, 4),
     ],
 )
 def test_titles_are_joined_without_the_driver(spark, four_threads, job, rows):
