@@ -83,6 +83,7 @@ def four_threads(spark, tmp_path_factory):
         (runs.article_counts_job, 4),
         (runs.hot_articles_job, 4),
         (runs.hot_articles_distinct_titles_job, 4),
+        (runs.top_k_per_window_job, 3),
     ],
 )
 def test_titles_are_joined_without_the_driver(spark, four_threads, job, rows):
